@@ -149,3 +149,136 @@ def cell_change_apply_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_table_roundtrip(spark, _cells(spark, folder), fresh_dir(spark, "cell_table_copy"))
+
+
+# --- reference SQL (DuckDB), over ``cells`` and the request tables ---------------------
+# Used by the tests to check the queries above; each names what it computes.
+
+_KEY = "row_key, family, qualifier"
+_LATEST = f"""
+SELECT row_key, family, qualifier, version, value
+FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY version DESC) AS rank FROM cells)
+WHERE rank = 1
+"""
+LATEST_CELLS_SQL = _LATEST
+
+ROWS_DELETED_SQL = """
+SELECT row_key, family, qualifier, version, value FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM cell_deletes d WHERE d.kind = 'row' AND d.row_key = c.row_key)
+"""
+FAMILIES_DELETED_SQL = """
+SELECT row_key, family, qualifier, version, value FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM cell_deletes d WHERE d.kind = 'family' AND d.row_key = c.row_key
+                  AND d.family = c.family)
+"""
+COLUMNS_DELETED_SQL = """
+SELECT row_key, family, qualifier, version, value FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM cell_deletes d WHERE d.kind = 'column' AND d.row_key = c.row_key
+                  AND d.family = c.family AND d.qualifier = c.qualifier)
+"""
+_LATEST_TARGETS = """
+SELECT c.row_key, c.family, c.qualifier, max(c.version) AS version FROM cells c
+WHERE EXISTS (SELECT 1 FROM cell_deletes d WHERE d.kind = 'latest' AND d.row_key = c.row_key
+              AND d.family = c.family AND d.qualifier = c.qualifier)
+GROUP BY 1, 2, 3
+"""
+LATEST_DELETED_SQL = f"""
+SELECT row_key, family, qualifier, version, value FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM ({_LATEST_TARGETS}) t WHERE t.row_key = c.row_key AND t.family = c.family
+                  AND t.qualifier = c.qualifier AND t.version = c.version)
+"""
+DELETES_APPLIED_SQL = f"""
+SELECT row_key, family, qualifier, version, value FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM cell_deletes d WHERE d.kind = 'row' AND d.row_key = c.row_key)
+  AND NOT EXISTS (SELECT 1 FROM cell_deletes d WHERE d.kind = 'family' AND d.row_key = c.row_key
+                  AND d.family = c.family)
+  AND NOT EXISTS (SELECT 1 FROM cell_deletes d WHERE d.kind = 'column' AND d.row_key = c.row_key
+                  AND d.family = c.family AND d.qualifier = c.qualifier)
+  AND NOT EXISTS (SELECT 1 FROM ({_LATEST_TARGETS}) t WHERE t.row_key = c.row_key AND t.family = c.family
+                  AND t.qualifier = c.qualifier AND t.version = c.version)
+"""
+
+
+def _upsert_sql(puts: str) -> str:
+    """Cells with a batch of puts ``(seq, cell columns)`` applied; the highest seq wins per cell version."""
+    return f"""
+WITH winners AS (
+  SELECT row_key, family, qualifier, version, value
+  FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY}, version ORDER BY seq DESC) AS rank
+        FROM ({puts})
+        WHERE row_key IS NOT NULL AND family IS NOT NULL AND qualifier IS NOT NULL
+          AND version IS NOT NULL AND value IS NOT NULL)
+  WHERE rank = 1)
+SELECT row_key, family, qualifier, version, value FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.row_key = c.row_key AND w.family = c.family
+                  AND w.qualifier = c.qualifier AND w.version = c.version)
+UNION ALL
+SELECT * FROM winners
+"""
+
+
+PUTS_APPLIED_SQL = _upsert_sql("SELECT seq, row_key, family, qualifier, version, value FROM cell_puts")
+PROFILE_PUTS_APPLIED_SQL = _upsert_sql("""
+SELECT update_id AS seq, row_key, 'info' AS family, qualifier, updated_ms AS version, value
+FROM (UNPIVOT (SELECT update_id, row_key, updated_ms, name, email, city, plan, locale, bio FROM profile_updates)
+      ON name, email, city, plan, locale, bio INTO NAME qualifier VALUE value)
+""")
+
+SYSTEM_CELL_SQL = f"""
+SELECT max(version) AS version, arg_max(value, version) AS value FROM cells
+WHERE row_key = '{SYSTEM_ROW}' AND family = '{SYSTEM_FAMILY}' AND qualifier = '{SYSTEM_QUALIFIER}'
+"""
+REQUESTED_ROWS_SQL = f"""
+SELECT * FROM ({_LATEST}) l WHERE l.row_key IN (SELECT row_key FROM cell_gets WHERE row_key IS NOT NULL)
+"""
+MULTI_GET_SQL = f"""
+SELECT g.request_id, g.row_key, g.family, g.qualifier, l.version, l.value
+FROM cell_gets g LEFT JOIN ({_LATEST}) l
+  ON g.row_key = l.row_key AND g.family = l.family AND g.qualifier = l.qualifier
+"""
+VERSION_COUNTS_SQL = f"""
+SELECT {_KEY}, CAST(count(*) AS BIGINT) AS n_versions, min(version) AS oldest_version,
+       max(version) AS newest_version
+FROM cells GROUP BY {_KEY}
+"""
+NEWEST_THREE_VERSIONS_SQL = f"""
+SELECT row_key, family, qualifier, version, value
+FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY version DESC) AS rank FROM cells)
+WHERE rank <= 3
+"""
+
+
+def _check_outcomes_sql(where: str) -> str:
+    return f"""
+SELECT k.seq,
+       CASE WHEN k.row_key <> k.check_row_key THEN 'rejected'
+            WHEN k.expected IS NULL AND (l.value IS NULL OR l.value = '') THEN 'applied'
+            WHEN k.expected IS NOT NULL AND l.value = k.expected THEN 'applied'
+            ELSE 'skipped' END AS status
+FROM cell_checks k LEFT JOIN ({_LATEST}) l
+  ON k.check_row_key = l.row_key AND k.check_family = l.family AND k.check_qualifier = l.qualifier
+WHERE {where}
+"""
+
+
+PUT_IF_ABSENT_SQL = _check_outcomes_sql("k.expected IS NULL")
+PUT_IF_EQUALS_SQL = _check_outcomes_sql("k.expected IS NOT NULL")
+
+_PUT_RESULT = f"({PUTS_APPLIED_SQL})"
+PUT_BATCH_READS_SQL = f"""
+SELECT g.request_id, l.version, l.value
+FROM cell_gets g LEFT JOIN (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY version DESC) AS rank
+                 FROM {_PUT_RESULT}) WHERE rank = 1) l
+  ON g.row_key = l.row_key AND g.family = l.family AND g.qualifier = l.qualifier
+"""
+READS_AROUND_PUT_BATCH_SQL = f"""
+SELECT g.request_id, b.value AS value_before, a.value AS value_after
+FROM cell_gets g
+LEFT JOIN ({_LATEST}) b ON g.row_key = b.row_key AND g.family = b.family AND g.qualifier = b.qualifier
+LEFT JOIN (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY version DESC) AS rank
+                 FROM {_PUT_RESULT}) WHERE rank = 1) a
+  ON g.row_key = a.row_key AND g.family = a.family AND g.qualifier = a.qualifier
+"""
+STORED_CELLS_SQL = "SELECT row_key, family, qualifier, version, value FROM cells"

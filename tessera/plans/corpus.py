@@ -135,3 +135,98 @@ def case_class_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def line_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every line written once per token under the token's case class."""
     return text_jobs.line_routing_job(_lines(spark, folder, "line_id", "line"), fresh_dir(spark, "line_routing"))
+
+
+# --- reference SQL (DuckDB), over the table ``corpus_lines`` --------------------------
+# Used by the tests to check the queries above; each names what it computes.
+
+_TOKENS = "regexp_extract_all(line, '[A-Za-z0-9_]+')"
+_TOKEN_ROWS = f"(SELECT file_name, line_id, unnest({_TOKENS}) AS word FROM corpus_lines)"
+_CASE_CLASS = ("CASE WHEN ascii(word) BETWEEN 97 AND 122 THEN 'lower' "
+               "WHEN ascii(word) BETWEEN 65 AND 90 THEN 'upper' ELSE 'other' END")
+
+TOKENIZE_SQL = f"""
+SELECT line_id, CAST(pos AS INTEGER) AS pos, word
+FROM (SELECT line_id, unnest(t) AS word, unnest(generate_series(1, len(t))) AS pos
+      FROM (SELECT line_id, {_TOKENS} AS t FROM corpus_lines))
+"""
+
+WORD_COUNT_SQL = f"SELECT word, CAST(count(*) AS BIGINT) AS n FROM {_TOKEN_ROWS} GROUP BY word"
+
+WORD_COUNT_FOLDED_SQL = f"SELECT upper(word) AS word, CAST(count(*) AS BIGINT) AS n FROM {_TOKEN_ROWS} GROUP BY 1"
+
+AVG_LENGTH_BY_INITIAL_SQL = f"""
+SELECT upper(left(word, 1)) AS initial, avg(length(word)) AS avg_length FROM {_TOKEN_ROWS} GROUP BY 1
+"""
+
+MACRO_AVG_LENGTH_SQL = f"""
+SELECT initial, avg(file_avg) AS avg_length
+FROM (SELECT file_name, upper(left(word, 1)) AS initial, avg(length(word)) AS file_avg
+      FROM {_TOKEN_ROWS} GROUP BY 1, 2)
+GROUP BY initial
+"""
+
+CASE_COUNTERS_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE ascii(word) BETWEEN 65 AND 90) AS BIGINT) AS n_upper,
+       CAST(count(*) FILTER (WHERE ascii(word) BETWEEN 97 AND 122) AS BIGINT) AS n_lower
+FROM {_TOKEN_ROWS}
+"""
+
+WORD_COUNT_SHARDED_SQL = f"""
+SELECT CAST(list_reduce(list_prepend(1, list_transform(string_split(word, ''), lambda ch: ascii(ch))),
+                        lambda h, c: (h * 31 + c) % 2147483648) % 3 AS INTEGER) AS shard,
+       word, n
+FROM ({WORD_COUNT_SQL})
+"""
+
+WORD_COUNT_BY_CASE_SQL = f"SELECT {_CASE_CLASS} AS case_class, word, n FROM ({WORD_COUNT_SQL})"
+
+ROUTE_LINES_COMPACT_SQL = f"""
+SELECT line_id, {_CASE_CLASS} AS case_class, CAST(count(*) AS BIGINT) AS copies
+FROM {_TOKEN_ROWS} GROUP BY 1, 2
+"""
+
+LINE_ROUTING_SQL = f"""
+SELECT line_id, {_CASE_CLASS} AS case_class, line
+FROM (SELECT line_id, line, unnest({_TOKENS}) AS word FROM corpus_lines)
+"""
+
+CORPUS_STATS_SQL = f"""
+SELECT file_name, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE len(t) = 0) AS BIGINT) AS n_blank,
+       CAST(sum(len(t)) AS BIGINT) AS n_tokens, CAST(sum(length(line)) AS BIGINT) AS n_chars
+FROM (SELECT file_name, line, {_TOKENS} AS t FROM corpus_lines)
+GROUP BY file_name
+"""
+
+WORD_COUNT_PER_FILE_SQL = f"""
+SELECT file_name, word, CAST(count(*) AS BIGINT) AS n FROM {_TOKEN_ROWS} GROUP BY 1, 2
+"""
+
+VOCABULARY_PER_FILE_SQL = f"""
+SELECT f.file_name, CAST(coalesce(count(DISTINCT w.word), 0) AS BIGINT) AS n_words,
+       CAST(count(w.word) AS BIGINT) AS n_tokens
+FROM (SELECT DISTINCT file_name FROM corpus_lines) f LEFT JOIN {_TOKEN_ROWS} w ON f.file_name = w.file_name
+GROUP BY f.file_name
+"""
+
+CASE_COUNTERS_BY_FILE_SQL = f"""
+SELECT f.file_name,
+       CAST(count(w.word) FILTER (WHERE ascii(w.word) BETWEEN 65 AND 90) AS BIGINT) AS n_upper,
+       CAST(count(w.word) FILTER (WHERE ascii(w.word) BETWEEN 97 AND 122) AS BIGINT) AS n_lower
+FROM (SELECT DISTINCT file_name FROM corpus_lines) f LEFT JOIN {_TOKEN_ROWS} w ON f.file_name = w.file_name
+GROUP BY f.file_name
+"""
+
+TOP_WORDS_SQL = f"SELECT word, n AS n_approx FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100"
+
+WORD_COUNT_TEXT_LINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY word) AS BIGINT) AS pos, word || chr(9) || CAST(n AS VARCHAR) AS line
+FROM ({WORD_COUNT_SQL})
+"""
+
+CORPUS_TEXT_LINES_SQL = """
+SELECT CASE WHEN suffix(t, chr(13)) THEN left(t, length(t) - 1) ELSE t END AS line
+FROM (SELECT CASE WHEN line_no = 1 AND prefix(line, chr(65279)) THEN substr(line, 2) ELSE line END AS t
+      FROM corpus_lines)
+"""

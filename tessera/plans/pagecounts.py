@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.functions.parsing import unicode_decimal_digits
 from tessera.operators import pageviews as pv
 from tessera.plans import inputs, pageview_jobs
 from tessera.session import fresh_dir
@@ -140,3 +141,121 @@ def language_popularity_job(spark: SparkSession, folder: str) -> DataFrame:
 def language_average_job(spark: SparkSession, folder: str) -> DataFrame:
     """Three-stage mean-visits report, written as sorted text."""
     return pageview_jobs.language_average_job(_raw(spark, folder, "line"), fresh_dir(spark, "language_average"))
+
+
+# --- reference SQL (DuckDB), over the table ``pageview_lines`` -------------------------
+# Used by the tests to check the queries above; each names what it computes.
+
+_ND_DIGITS, _ND_VALUES = unicode_decimal_digits()
+_WS = "[ \\t\\n\\v\\f\\r]"
+_FIELDS = f"regexp_split_to_array(regexp_replace(line, '{_WS}+$', ''), '{_WS}+')"
+_VISITS_TEXT = f"translate(f[3], '{_ND_DIGITS}', '{_ND_VALUES}')"
+_VISITS_INT = (f"CASE WHEN regexp_full_match({_VISITS_TEXT}, '[+-]?[0-9]+') "
+               f"THEN TRY_CAST({_VISITS_TEXT} AS INTEGER) END")
+
+
+def _parsed_sql(source: str) -> str:
+    return f"""
+SELECT file_name, line_no, file_hour, received_at, f[1] AS code, lower(split_part(f[1], '.', 1)) AS language,
+       f[2] AS title, CAST(coalesce({_VISITS_INT}, 0) AS BIGINT) AS visits
+FROM (SELECT *, {_FIELDS} AS f FROM {source})
+WHERE len(f) >= 4
+"""
+
+
+_EXCLUDED = "contains(code, '\\.')"
+PARSED_PAGEVIEWS_SQL = _parsed_sql("pageview_lines")
+CLEANED_PAGEVIEWS_SQL = f"SELECT * FROM ({PARSED_PAGEVIEWS_SQL}) WHERE NOT {_EXCLUDED}"
+MAIN_PROJECT_PAGEVIEWS_SQL = f"SELECT * FROM ({PARSED_PAGEVIEWS_SQL}) WHERE NOT contains(code, '.')"
+
+PARSE_PAGEVIEWS_SQL = f"""
+SELECT file_name, line_no, received_at, code, language, title, visits FROM ({PARSED_PAGEVIEWS_SQL})
+"""
+FILTER_PROJECTS_SQL = f"""
+SELECT file_name, line_no, received_at, code, language, title, visits FROM ({CLEANED_PAGEVIEWS_SQL})
+"""
+FILTER_PROJECTS_MAIN_ONLY_SQL = f"""
+SELECT file_name, line_no, received_at, code, language, title, visits FROM ({MAIN_PROJECT_PAGEVIEWS_SQL})
+"""
+
+
+def _totals_sql(rows: str) -> str:
+    return f"""
+SELECT language, title, CAST(count(*) AS BIGINT) AS n_records, CAST(sum(visits) AS BIGINT) AS visits
+FROM ({rows}) GROUP BY language, title
+"""
+
+
+PAGE_TOTALS_SQL = _totals_sql(CLEANED_PAGEVIEWS_SQL)
+MAIN_PROJECT_PAGE_TOTALS_SQL = _totals_sql(MAIN_PROJECT_PAGEVIEWS_SQL)
+
+TITLES_PER_LANGUAGE_SQL = f"""
+SELECT language, CAST(count(*) AS BIGINT) AS n_titles FROM ({PAGE_TOTALS_SQL}) GROUP BY language
+"""
+AVG_VISITS_PER_LANGUAGE_SQL = f"""
+SELECT language, CAST(sum(visits) AS DOUBLE) / count(*) AS avg_visits FROM ({PAGE_TOTALS_SQL}) GROUP BY language
+"""
+LANGUAGE_POPULARITY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_titles, language FROM ({PAGE_TOTALS_SQL})
+GROUP BY language ORDER BY n_titles DESC, language
+"""
+LANGUAGE_AVERAGE_RANKING_SQL = f"""
+SELECT CAST(sum(visits) AS DOUBLE) / count(*) AS avg_visits, language FROM ({PAGE_TOTALS_SQL})
+GROUP BY language ORDER BY avg_visits DESC, language
+"""
+LANGUAGE_POPULARITY_MAIN_ONLY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_titles, language FROM ({MAIN_PROJECT_PAGE_TOTALS_SQL})
+GROUP BY language ORDER BY n_titles DESC, language
+"""
+LANGUAGE_AVERAGE_RANKING_MAIN_ONLY_SQL = f"""
+SELECT CAST(sum(visits) AS DOUBLE) / count(*) AS avg_visits, language FROM ({MAIN_PROJECT_PAGE_TOTALS_SQL})
+GROUP BY language ORDER BY avg_visits DESC, language
+"""
+LANGUAGE_SUMMARY_SQL = f"""
+SELECT language, CAST(sum(n_records) AS BIGINT) AS n_records, CAST(count(*) AS BIGINT) AS n_titles,
+       CAST(sum(visits) AS BIGINT) AS visits, CAST(sum(visits) AS DOUBLE) / count(*) AS avg_visits
+FROM ({PAGE_TOTALS_SQL}) GROUP BY language
+"""
+PROJECT_POPULARITY_SQL = f"""
+SELECT language, project, CAST(count(DISTINCT title) AS BIGINT) AS n_titles, CAST(sum(visits) AS BIGINT) AS visits
+FROM (SELECT *, CASE WHEN strpos(code, '.') > 0 THEN lower(substr(code, strpos(code, '.') + 1)) ELSE '' END
+             AS project
+      FROM ({CLEANED_PAGEVIEWS_SQL}))
+GROUP BY language, project
+"""
+TOP_PAGES_PER_LANGUAGE_SQL = f"""
+SELECT language, CAST(rank AS INTEGER) AS rank, title, visits
+FROM (SELECT *, row_number() OVER (PARTITION BY language ORDER BY visits DESC, title) AS rank
+      FROM ({PAGE_TOTALS_SQL}))
+WHERE rank <= 10
+"""
+PAGEVIEW_LINE_STATUS_SQL = f"""
+SELECT file_name, line_no, received_at,
+       CASE WHEN len(f) < 4 THEN 'short' WHEN contains(f[1], '\\.') THEN 'excluded'
+            WHEN {_VISITS_INT} IS NULL THEN 'bad_visits' ELSE 'ok' END AS status
+FROM (SELECT *, {_FIELDS} AS f FROM pageview_lines)
+"""
+FIRST_ARRIVALS_SQL = """
+SELECT file_name, line_no, file_hour, received_at, line
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY received_at) AS arrival
+      FROM pageview_lines)
+WHERE arrival = 1
+"""
+_FIRST_PARSED = _parsed_sql(f"({FIRST_ARRIVALS_SQL})")
+HOURLY_PAGE_TOTALS_SQL = f"""
+SELECT file_hour, language, title, CAST(count(*) AS BIGINT) AS n_records, CAST(sum(visits) AS BIGINT) AS visits
+FROM ({_FIRST_PARSED}) WHERE file_hour IS NOT NULL AND NOT {_EXCLUDED}
+GROUP BY file_hour, language, title
+"""
+HOURLY_LANGUAGE_VISITS_SQL = f"""
+SELECT file_hour, language, CAST(sum(n_records) AS BIGINT) AS n_records, CAST(count(*) AS BIGINT) AS n_titles,
+       CAST(sum(visits) AS BIGINT) AS visits
+FROM ({HOURLY_PAGE_TOTALS_SQL}) GROUP BY file_hour, language
+"""
+FIRST_ARRIVAL_PAGE_TOTALS_SQL = _totals_sql(f"SELECT * FROM ({_FIRST_PARSED}) WHERE NOT {_EXCLUDED}")
+ON_TIME_HOURLY_PAGE_TOTALS_SQL = f"""
+SELECT file_hour, language, title, CAST(count(*) AS BIGINT) AS n_records, CAST(sum(visits) AS BIGINT) AS visits
+FROM ({_FIRST_PARSED})
+WHERE file_hour IS NOT NULL AND received_at <= file_hour + INTERVAL 25 HOURS AND NOT {_EXCLUDED}
+GROUP BY file_hour, language, title
+"""
