@@ -2,12 +2,18 @@
 
 Lines arrive in arrival order. A line is late, and left out, when it arrives
 more than ``lateness`` after the start of its hour (24 hours after the hour
-ends); lines of files without an hour are left out. The remaining lines are
-deduplicated on ``(file_name, line_no)`` by Spark's streaming deduplication,
-whose state is bounded by an event-time watermark on the file hour: once the
-watermark passes an hour, no on-time copy of its lines can still arrive, so
-their keys are dropped from the state. Each micro-batch's totals are added to
-the stored result.
+ends); lines of files without an hour are left out.
+
+Each log line ``(file_name, line_no)`` must count once, as its earliest
+copy. A streaming aggregation keyed on the line keeps that earliest copy in
+Spark's state store; an event-time watermark on the hour named in the file
+name bounds the state, since once the watermark passes an hour no on-time
+copy of its lines can still arrive. In update mode every micro-batch hands the sink the lines
+it touched with their earliest copy so far. The sink counts a line only when
+that copy arrived after the stored arrival horizon, which is the latest arrival
+already merged: as the stream is in arrival order, that is exactly the
+batch in which the line first appeared. The horizon is committed with the
+totals, so a restart resumes without double counting.
 """
 
 from __future__ import annotations
@@ -17,40 +23,92 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import pageviews as pv
-from tessera.streaming.sinks import run_to_end, versioned_sink
+from tessera.sources import fs, tables
+from tessera.streaming.sinks import batch_tag, open_or_empty, run_to_end
 
 HOURLY_TOTALS_SCHEMA = "file_hour timestamp_ntz, language string, title string, n_records bigint, visits bigint"
 KEY = ("file_hour", "language", "title")
+_HORIZON_FILE = "_ARRIVAL_HORIZON"
 
 
-def on_time_first_copies(lines: DataFrame, lateness_hours: int = 25) -> DataFrame:
-    """Streaming rows of on-time lines, each ``(file_name, line_no)`` once."""
-    on_time = lines.where(
-        F.col("file_hour").isNotNull()
-        & (F.col("received_at") <= F.col("file_hour") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-    ).withColumn("_event_hour", F.col("file_hour").cast("timestamp"))
-    return (
-        on_time.withWatermark("_event_hour", f"{lateness_hours} hours")
-        .dropDuplicates(["file_name", "line_no", "_event_hour"])
-        .drop("_event_hour")
-    )
+# The hour a log file covers, as written in its name: ``pagecounts-YYYYMMDD-HH0000.<host>.gz``.
+_NAME_HOUR_PATTERN = r"pagecounts-([0-9]{8}-[0-9]{2})"
+_NAME_HOUR_FORMAT = "yyyyMMdd-HH"
 
 
-def _add_hourly_totals(stored: DataFrame, batch: DataFrame):
-    parsed = pv.clean_pageviews(batch, keep=["file_hour"])
-    hourly = parsed.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_records"), F.sum("visits").cast("long").alias("visits")
+def earliest_copies(lines: DataFrame, lateness_hours: int = 25) -> DataFrame:
+    """Streaming rows: per log line, its earliest copy so far and its latest arrival.
+
+    All copies of a line are grouped on ``(file_name, line_no)`` and the hour
+    in the file name, which every copy shares even where a copy's
+    ``file_hour`` is missing. That hour only bounds the state through the
+    watermark; which lines count is decided on the earliest copy itself.
+    Files whose name carries no hour cannot count and are dropped first.
+    """
+    name_hour = F.try_to_timestamp(
+        F.regexp_extract("file_name", _NAME_HOUR_PATTERN, 1), F.lit(_NAME_HOUR_FORMAT)
     )
-    merged = stored.unionByName(hourly).groupBy(*KEY).agg(
-        F.sum("n_records").cast("long").alias("n_records"), F.sum("visits").cast("long").alias("visits")
+    return (
+        lines.withColumn("_name_hour", name_hour)
+        .where(F.col("_name_hour").isNotNull())
+        .withWatermark("_name_hour", f"{lateness_hours} hours")
+        .groupBy("file_name", "line_no", "_name_hour")
+        .agg(
+            F.min(F.struct("received_at", "file_hour", "line")).alias("first"),
+            F.max("received_at").alias("last_arrival"),
+        )
     )
-    return merged, {}
+
+
+def _read_horizon(spark, root):
+    version = tables.latest_version(spark, root)
+    if version is None:
+        return None
+    marker = f"{tables.version_path(spark, root, version)}/{_HORIZON_FILE}"
+    return fs.read_string(spark, marker) if fs.exists(spark, marker) else None
+
+
+def _hourly_sink(root: str, lateness_hours: int):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tag = batch_tag(batch_id)
+        if tables.find_tag(spark, root, tag) is not None:
+            return
+        horizon = _read_horizon(spark, root)
+        arrivals = batch.select("first.*", "last_arrival")
+        fresh = arrivals if horizon is None else arrivals.where(
+            F.col("received_at") > F.lit(horizon).cast("timestamp_ntz")
+        )
+        on_time = fresh.where(
+            F.col("file_hour").isNotNull()
+            & (F.col("received_at") <= F.col("file_hour") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+        )
+        parsed = pv.clean_pageviews(on_time, keep=["file_hour"])
+        hourly = parsed.groupBy(*KEY).agg(
+            F.count(F.lit(1)).alias("n_records"), F.sum("visits").cast("long").alias("visits")
+        )
+        stored = open_or_empty(spark, root, HOURLY_TOTALS_SCHEMA)
+        merged = stored.unionByName(hourly).groupBy(*KEY).agg(
+            F.sum("n_records").cast("long").alias("n_records"), F.sum("visits").cast("long").alias("visits")
+        )
+        # One value per batch: the latest arrival merged so far.
+        latest = batch.agg(F.max("last_arrival").cast("string")).first()[0]
+        new_horizon = max(x for x in (horizon, latest) if x is not None) if (horizon or latest) else None
+
+        def write(path: str) -> None:
+            merged.write.parquet(path)
+            if new_horizon is not None:
+                fs.write_string(spark, f"{path}/{_HORIZON_FILE}", new_horizon)
+
+        tables.commit_with(spark, root, write, tag=tag)
+
+    return handle
 
 
 def hourly_page_totals_stream(lines: DataFrame, table_root: str, checkpoint: str,
                               lateness_hours: int = 25) -> StreamingQuery:
     """Keep hourly page totals of a log-line stream in the table at ``table_root``."""
-    stream = on_time_first_copies(
+    stream = earliest_copies(
         lines.select("file_name", "line_no", "file_hour", "received_at", "line"), lateness_hours
     )
-    return run_to_end(stream, versioned_sink(table_root, HOURLY_TOTALS_SCHEMA, _add_hourly_totals), checkpoint)
+    return run_to_end(stream, _hourly_sink(table_root, lateness_hours), checkpoint, output_mode="update")

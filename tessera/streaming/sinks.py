@@ -63,12 +63,16 @@ def versioned_sink(root: str, schema: str, merge: Merge) -> Callable[[DataFrame,
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-               name: str | None = None) -> StreamingQuery:
+               name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Process everything available now through ``sink`` and stop.
 
     With the same ``checkpoint`` a later call resumes where this one ended.
     """
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.foreachBatch(sink)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+    )
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
