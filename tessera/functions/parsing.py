@@ -15,7 +15,9 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The whitespace class used to split log lines: space, \t, \n, \x0B, \f, \r.
+# The whitespace characters of log lines: space, tab, LF, VT, FF, CR.
+WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
+# The same characters as a regular-expression class.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
 
@@ -41,7 +43,7 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_trailing_whitespace(line: str | Column) -> Column:
-    return F.regexp_replace(_col(line), WHITESPACE_CLASS + r"+\z", "")
+    return F.rtrim(_col(line), F.lit(WHITESPACE_CHARS))
 
 
 def whitespace_fields(line: str | Column) -> Column:
@@ -54,6 +56,9 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
+
+
 def parse_int32(text: str | Column) -> Column:
     """Signed 32-bit decimal integer, or null.
 
@@ -61,8 +66,12 @@ def parse_int32(text: str | Column) -> Column:
     values outside the 32-bit range, decimals, blanks and other text are null.
     """
     nd, ascii_values = unicode_decimal_digits()
-    normal = F.translate(_col(text), nd, ascii_values)
-    return F.when(normal.rlike(r"^[+-]?[0-9]+\z"), normal.try_cast("int"))
+    raw = _col(text)
+    normal = F.translate(raw, nd, ascii_values)
+    # Plain ASCII numbers, by far the most common, skip the digit translation.
+    return F.when(raw.rlike(_INT_PATTERN), raw.try_cast("int")).when(
+        normal.rlike(_INT_PATTERN), normal.try_cast("int")
+    )
 
 
 def parse_int32_or_zero(text: str | Column) -> Column:

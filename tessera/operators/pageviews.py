@@ -45,8 +45,12 @@ def parse_pageviews(lines: DataFrame, line_col: str = "line", keep: list[str] |
     Lines with fewer than four fields are dropped; every other input row gives
     exactly one output row, repeats included. No project filter is applied.
     """
-    fields = lines.select(*keep, whitespace_fields(line_col).alias("f"))
-    return fields.where(F.size("f") >= 4).select(
+    # The split is wrapped in a zero-or-one element array and exploded, so it
+    # runs once per line: a plain filter on its size would be pushed below the
+    # projection and split every line again.
+    usable = F.filter(F.array(whitespace_fields(line_col)), lambda f: F.size(f) >= 4)
+    fields = lines.select(*keep, F.explode(usable).alias("f"))
+    return fields.select(
         *keep,
         field(F.col("f"), 0).alias("code"),
         _language(field(F.col("f"), 0)).alias("language"),
