@@ -15,7 +15,7 @@ from tessera.session import fresh_dir
 
 
 def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return inputs.corpus_lines(spark, folder, *columns)
+    return inputs.spread_narrow_scan(inputs.corpus_lines(spark, folder, *columns))
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ def _raw(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, folder: str, main_only: bool = False) -> DataFrame:
-    return pv.clean_pageviews(_raw(spark, folder, "line"), main_only=main_only)
+    return pv.clean_pageviews(inputs.spread_narrow_scan(_raw(spark, folder, "line")), main_only=main_only)
 
 
 def _totals(spark: SparkSession, folder: str, main_only: bool = False) -> DataFrame:
