@@ -14,6 +14,9 @@ the large table is filtered without being shuffled.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -320,70 +323,90 @@ def put_if_equals(cells: DataFrame, checks: DataFrame) -> DataFrame:
     return check_outcomes(cells, checks.where(F.col("expected").isNotNull()))
 
 
+_REPLAY_COLUMNS = ("row_key", "_kind", "seq", "family", "qualifier", "value", "check_family", "check_qualifier",
+                   "expected")
+_SEED, _REQUEST = 0, 1
+_ABSENT = object()
+
+
+def _is_null(x) -> bool:
+    return x is None or (isinstance(x, float) and math.isnan(x))
+
+
+def _replay_row_logs(batches):
+    """Replay sorted request streams: per row, seed values first, then requests in ``seq`` order.
+
+    Holds only the latest value of each column the current row's requests
+    touch, so memory does not grow with the length of a row's log.
+    """
+    current_row, state = _ABSENT, {}
+    for batch in batches:
+        seqs, statuses = [], []
+        for row, kind, seq, family, qualifier, value, check_family, check_qualifier, expected in zip(
+            *(batch[c] for c in _REPLAY_COLUMNS)
+        ):
+            if row != current_row:
+                current_row, state = row, {}
+            if kind == _SEED:
+                state[(family, qualifier)] = None if _is_null(value) else value
+                continue
+            guard = state.get((check_family, check_qualifier), _ABSENT)
+            if _is_null(expected):
+                ok = guard is _ABSENT or guard == ""
+            else:
+                ok = guard is not _ABSENT and guard == expected
+            if ok:
+                state[(family, qualifier)] = None if _is_null(value) else value
+            seqs.append(int(seq))
+            statuses.append(APPLIED if ok else SKIPPED)
+        yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "status": pd.Series(statuses, dtype=object)})
+
+
 def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
-    """Outcomes of an ordered log of conditional puts, each seeing earlier successes.
-
-    A put can only land on its guard's row (otherwise it is rejected), so rows
-    are independent: the requests of one row are folded in ``seq`` order over
-    a small state holding the latest value of each column the row's requests
-    touch, seeded from the stored table. The fold runs inside one task per row
-    as a built-in higher-order function; a row's state holds at most one entry
-    per column its requests name.
+    """Outcomes of an ordered log of conditional puts, each seeing earlier successes: ``(seq, status)``.
+
+    A put can only land on its guard's row (otherwise it is ``rejected``), so
+    rows are independent, but within a row every outcome depends on all
+    earlier successes. The requests are shuffled by row and sorted by
+    ``(row, seq)`` after the stored latest values of the row's guard
+    columns; one pass over each sorted partition replays them. Spark's sort
+    spills to disk, and the replay keeps one value per column the row
+    touches, so a row with a very long log streams through its task instead
+    of being gathered into memory.
     """
     rejected = checks.where(F.col("row_key") != F.col("check_row_key")).select(
-        "seq", F.lit(REJECTED).alias("status")
+        F.col("seq").cast("bigint").alias("seq"), F.lit(REJECTED).alias("status")
     )
     active = checks.where(F.col("row_key") == F.col("check_row_key"))
-
-    seeds = (
-        _guard_values(cells, active)
-        .groupBy(F.col("check_row_key").alias("row"))
-        .agg(
-            F.collect_list(
-                F.struct(
-                    F.col("check_family").alias("f"),
-                    F.col("check_qualifier").alias("q"),
-                    F.col("guard_value").alias("v"),
-                )
-            ).alias("seed")
-        )
+    none = F.lit(None).cast("string")
+    seeds = _guard_values(cells, active).select(
+        F.col("check_row_key").alias("row_key"),
+        F.lit(_SEED).alias("_kind"),
+        F.lit(None).cast("bigint").alias("seq"),
+        F.col("check_family").alias("family"),
+        F.col("check_qualifier").alias("qualifier"),
+        F.col("guard_value").alias("value"),
+        none.alias("check_family"),
+        none.alias("check_qualifier"),
+        none.alias("expected"),
     )
-    logs = active.groupBy(F.col("row_key").alias("row")).agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct("seq", "check_family", "check_qualifier", "expected", "family", "qualifier", "value")
-            )
-        ).alias("log")
+    requests = active.select(
+        "row_key",
+        F.lit(_REQUEST).alias("_kind"),
+        F.col("seq").cast("bigint").alias("seq"),
+        "family",
+        "qualifier",
+        "value",
+        "check_family",
+        "check_qualifier",
+        "expected",
     )
-    entry_type = "array<struct<f:string,q:string,v:string>>"
-    outcome_type = "array<struct<seq:bigint,status:string>>"
-    joined = logs.join(seeds, on="row", how="left").select(
-        "log", F.coalesce(F.col("seed"), F.array().cast(entry_type)).cast(entry_type).alias("seed")
+    streams = (
+        seeds.unionByName(requests)
+        .repartition("row_key")
+        .sortWithinPartitions("row_key", "_kind", "seq")
     )
-
-    def step(state, r):
-        entries = state["entries"]
-        hit = F.filter(entries, lambda e: (e["f"] == r["check_family"]) & (e["q"] == r["check_qualifier"]))
-        present = F.when(F.size(hit) > 0, F.lit(True))
-        current = F.get(hit, 0)["v"]
-        ok = _guard_passes(r["expected"], present, current)
-        written = F.concat(
-            F.filter(entries, lambda e: ~((e["f"] == r["family"]) & (e["q"] == r["qualifier"]))),
-            F.array(F.struct(r["family"].alias("f"), r["qualifier"].alias("q"), r["value"].alias("v"))),
-        ).cast(entry_type)
-        outcome = F.struct(
-            r["seq"].cast("bigint").alias("seq"),
-            F.when(ok, F.lit(APPLIED)).otherwise(F.lit(SKIPPED)).alias("status"),
-        )
-        return F.struct(
-            F.when(ok, written).otherwise(entries).cast(entry_type).alias("entries"),
-            F.concat(state["out"], F.array(outcome)).cast(outcome_type).alias("out"),
-        )
-
-    zero = F.struct(F.col("seed").alias("entries"), F.array().cast(outcome_type).alias("out"))
-    folded = joined.select(F.aggregate("log", zero, step)["out"].alias("out"))
-    ordered = folded.select(F.inline("out"))
-    return ordered.unionByName(rejected)
+    return streams.mapInPandas(_replay_row_logs, schema="seq bigint, status string").unionByName(rejected)
 
 
 def apply_conditional_puts(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:

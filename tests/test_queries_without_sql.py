@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import table_folders
 from support import assert_same_rows, duck
@@ -158,3 +159,25 @@ def test_approx_visit_quantiles_within_rank_error(spark, folder):
             ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
             assert ranks, (r["language"], q, got)
             assert min(abs(k - target) for k in ranks) <= 0.01 * m + 1, (r["language"], q, got)
+
+
+def test_conditional_puts_on_one_hot_row(spark):
+    """A single row holding a long log: a compare-and-set counter where every seventh guard is stale."""
+    n = 20000
+    stored = [("hot", "cf", "counter", 1, "0"), ("cold", "cf", "counter", 1, "0")]
+    checks = spark.range(1, n + 1).select(
+        F.col("id").alias("seq"),
+        F.lit("hot").alias("check_row_key"),
+        F.lit("cf").alias("check_family"),
+        F.lit("counter").alias("check_qualifier"),
+        F.when(F.col("id") % 7 == 0, F.lit("stale")).otherwise((F.col("id") - 1).cast("string")).alias("expected"),
+        F.lit("hot").alias("row_key"),
+        F.lit("cf").alias("family"),
+        F.lit("counter").alias("qualifier"),
+        (F.col("id") + 1).alias("version"),
+        F.col("id").cast("string").alias("value"),
+    )
+    outcomes = ops.conditional_put_outcomes(spark.createDataFrame(stored, CELLS), checks)
+    want, _ = replay_conditional_puts(stored, [tuple(r) for r in checks.collect()])
+    assert_same_rows([tuple(r) for r in outcomes.collect()], want)
+    assert sum(1 for _, status in want if status == ops.APPLIED) > 1
