@@ -18,7 +18,7 @@ totals, so a restart resumes without double counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,35 +74,44 @@ def _hourly_sink(root: str, lateness_hours: int):
         tag = batch_tag(batch_id)
         if tables.find_tag(spark, root, tag) is not None:
             return
-        horizon = _read_horizon(spark, root)
-        arrivals = batch.select("first.*", "last_arrival")
-        fresh = arrivals if horizon is None else arrivals.where(
-            F.col("received_at") > F.lit(horizon).cast("timestamp_ntz")
-        )
-        on_time = fresh.where(
-            F.col("file_hour").isNotNull()
-            & (F.col("received_at") <= F.col("file_hour") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-        )
-        parsed = pv.clean_pageviews(on_time, keep=["file_hour"])
-        hourly = parsed.groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("n_records"), F.sum("visits").cast("long").alias("visits")
-        )
-        stored = open_or_empty(spark, root, HOURLY_TOTALS_SCHEMA)
-        merged = stored.unionByName(hourly).groupBy(*KEY).agg(
-            F.sum("n_records").cast("long").alias("n_records"), F.sum("visits").cast("long").alias("visits")
-        )
-        # One value per batch: the latest arrival merged so far.
-        latest = batch.agg(F.max("last_arrival").cast("string")).first()[0]
-        new_horizon = max(x for x in (horizon, latest) if x is not None) if (horizon or latest) else None
+        _merge_batch(spark, batch, root, tag, lateness_hours)
 
-        def write(path: str) -> None:
-            merged.write.parquet(path)
-            if new_horizon is not None:
-                fs.write_string(spark, f"{path}/{_HORIZON_FILE}", new_horizon)
+    return handle
 
-        tables.commit_with(spark, root, write, tag=tag)
 
-    return handle
+def _merge_batch(spark, batch: DataFrame, root: str, tag: str, lateness_hours: int) -> None:
+    """Merge one batch of earliest copies into the stored hourly totals and commit it under ``tag``."""
+    horizon = _read_horizon(spark, root)
+    # The latest arrival in the batch is observed while the merge is written,
+    # so the stateful aggregation behind the batch runs once.
+    seen = Observation("arrivals")
+    arrivals = batch.select("first.*", "last_arrival").observe(
+        seen, F.max("last_arrival").cast("string").alias("latest")
+    )
+    fresh = arrivals if horizon is None else arrivals.where(
+        F.col("received_at") > F.lit(horizon).cast("timestamp_ntz")
+    )
+    on_time = fresh.where(
+        F.col("file_hour").isNotNull()
+        & (F.col("received_at") <= F.col("file_hour") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    )
+    parsed = pv.clean_pageviews(on_time, keep=["file_hour"])
+    hourly = parsed.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum("visits").cast("long").alias("visits")
+    )
+    stored = open_or_empty(spark, root, HOURLY_TOTALS_SCHEMA)
+    merged = stored.unionByName(hourly).groupBy(*KEY).agg(
+        F.sum("n_records").cast("long").alias("n_records"), F.sum("visits").cast("long").alias("visits")
+    )
+    def write(path: str) -> None:
+        merged.write.parquet(path)
+        # One value per batch: the latest arrival merged so far.
+        latest = seen.get.get("latest")
+        known = [x for x in (horizon, latest) if x is not None]
+        if known:
+            fs.write_string(spark, f"{path}/{_HORIZON_FILE}", max(known))
+
+    tables.commit_with(spark, root, write, tag=tag)
 
 
 def hourly_page_totals_stream(lines: DataFrame, table_root: str, checkpoint: str,
