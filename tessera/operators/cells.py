@@ -169,6 +169,27 @@ def multi_get(cells: DataFrame, gets: DataFrame, id_col: str = "request_id") ->
     )
 
 
+def get_versions(cells: DataFrame, gets: DataFrame, max_versions: int = 3, id_col: str = "request_id") -> DataFrame:
+    """Up to ``max_versions`` newest versions of each requested column, newest first.
+
+    One row per request and found version: ``(request_id, row_key, family,
+    qualifier, rank, version, value)`` with ``rank`` 1 for the latest. A
+    request for a column with no cells (or with a null part) gives no rows.
+    Spark keeps at most ``max_versions`` rows per column on the map side
+    before the shuffle, so a column with a long history adds little to it.
+    """
+    wanted = gets.select(*COLUMN_KEY).dropna().distinct()
+    w = Window.partitionBy(*COLUMN_KEY).orderBy(F.desc("version"))
+    newest = (
+        cells.join(wanted, on=list(COLUMN_KEY), how="left_semi")
+        .select(*CELL_COLUMNS, F.row_number().over(w).alias("rank"))
+        .where(F.col("rank") <= max_versions)
+    )
+    return gets.select(id_col, *COLUMN_KEY).join(newest, on=list(COLUMN_KEY), how="inner").select(
+        id_col, *COLUMN_KEY, F.col("rank").cast("int").alias("rank"), "version", "value"
+    )
+
+
 def rows_as_maps(cells: DataFrame) -> DataFrame:
     """One row per (row_key, family): a map from each qualifier to its latest value."""
     return latest(cells).groupBy("row_key", "family").agg(

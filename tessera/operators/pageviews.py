@@ -239,6 +239,24 @@ def hourly_language_visits(hourly_totals: DataFrame) -> DataFrame:
     )
 
 
+def hourly_language_ranking(hourly_visits: DataFrame) -> DataFrame:
+    """Per hour, languages ranked by mean visits per distinct title, highest first.
+
+    Takes :func:`hourly_language_visits` and returns ``(file_hour, rank,
+    language, avg_visits, n_titles)``; ties on the mean are broken by
+    language. Each hour's window holds one row per language of that hour.
+    """
+    avg = F.col("visits") / F.col("n_titles")
+    w = Window.partitionBy("file_hour").orderBy(avg.desc(), F.col("language").asc())
+    return hourly_visits.select(
+        "file_hour",
+        F.row_number().over(w).cast("int").alias("rank"),
+        "language",
+        avg.alias("avg_visits"),
+        "n_titles",
+    )
+
+
 def merge_page_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Add a batch of page totals to stored ones: counts add up, new pages are inserted."""
     both = stored.select(*PAGE_KEY, "n_records", "visits").unionByName(

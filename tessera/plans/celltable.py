@@ -73,6 +73,11 @@ def multi_get(spark: SparkSession, folder: str) -> DataFrame:
     return ops.multi_get(_cells(spark, folder), inputs.cell_gets(spark, folder))
 
 
+def get_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The three newest versions of each requested column, ranked newest first."""
+    return ops.get_versions(_cells(spark, folder), inputs.cell_gets(spark, folder), max_versions=3)
+
+
 def cell_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest(_cells(spark, folder))
 
@@ -282,3 +287,11 @@ LEFT JOIN (
   ON g.row_key = a.row_key AND g.family = a.family AND g.qualifier = a.qualifier
 """
 STORED_CELLS_SQL = "SELECT row_key, family, qualifier, version, value FROM cells"
+
+NEWEST_THREE_VERSIONS_PER_REQUEST_SQL = f"""
+SELECT g.request_id, g.row_key, g.family, g.qualifier, CAST(c.rank AS INTEGER) AS rank, c.version, c.value
+FROM cell_gets g
+JOIN (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY version DESC) AS rank FROM cells) c
+  ON g.row_key = c.row_key AND g.family = c.family AND g.qualifier = c.qualifier
+WHERE c.rank <= 3
+"""

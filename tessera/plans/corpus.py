@@ -73,6 +73,14 @@ def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_count_per_group(_lines(spark, folder, "file_name", "line"), "file_name")
 
 
+def word_count_per_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Case-sensitive token frequency within each collection: ``(collection, word, n)``.
+
+    Lines whose collection is unknown (null) form one group of their own.
+    """
+    return ops.word_count_per_group(_lines(spark, folder, "collection", "line"), "collection")
+
+
 def vocabulary_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct words and token occurrences per file, files without tokens included."""
     return ops.vocabulary_per_group(_lines(spark, folder, "file_name", "line"), "file_name")
@@ -230,3 +238,9 @@ SELECT CASE WHEN suffix(t, chr(13)) THEN left(t, length(t) - 1) ELSE t END AS li
 FROM (SELECT CASE WHEN line_no = 1 AND prefix(line, chr(65279)) THEN substr(line, 2) ELSE line END AS t
       FROM corpus_lines)
 """
+
+WORD_COUNT_PER_COLLECTION_SQL = f"""
+SELECT collection, word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT collection, unnest({_TOKENS}) AS word FROM corpus_lines)
+GROUP BY 1, 2
+"""

@@ -116,6 +116,12 @@ def hourly_language_visits(spark: SparkSession, folder: str) -> DataFrame:
     return pv.hourly_language_visits(pv.hourly_page_totals(pv.first_arrivals(_raw(spark, folder))))
 
 
+def hourly_language_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, languages ranked by mean visits per distinct title, each log line counted once."""
+    hourly = pv.hourly_language_visits(pv.hourly_page_totals(pv.first_arrivals(_raw(spark, folder))))
+    return pv.hourly_language_ranking(hourly)
+
+
 # --- jobs that stage text -------------------------------------------------------------
 
 def page_totals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,3 +265,10 @@ FROM ({_FIRST_PARSED})
 WHERE file_hour IS NOT NULL AND received_at <= file_hour + INTERVAL 25 HOURS AND NOT {_EXCLUDED}
 GROUP BY file_hour, language, title
 """
+
+HOURLY_LANGUAGE_RANKING_SQL = f"""
+SELECT file_hour,
+       CAST(row_number() OVER (PARTITION BY file_hour ORDER BY visits / n_titles DESC, language) AS INTEGER) AS rank,
+       language, visits / n_titles AS avg_visits, n_titles
+FROM ({HOURLY_LANGUAGE_VISITS_SQL})
+"""

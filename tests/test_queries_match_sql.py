@@ -34,6 +34,7 @@ CASES = {
     "put_cells": (c.put_cells, c.PUTS_APPLIED_SQL),
     "get_cell": (c.get_cell, c.SYSTEM_CELL_SQL),
     "get_rows": (c.get_rows, c.REQUESTED_ROWS_SQL),
+    "get_versions": (c.get_versions, c.NEWEST_THREE_VERSIONS_PER_REQUEST_SQL),
     "multi_get": (c.multi_get, c.MULTI_GET_SQL),
     "cell_latest_snapshot": (c.cell_latest_snapshot, c.LATEST_CELLS_SQL),
     "cell_version_counts": (c.cell_version_counts, c.VERSION_COUNTS_SQL),
@@ -52,6 +53,7 @@ CASES = {
     "pageview_redelivery_dedup": (p.pageview_redelivery_dedup, p.FIRST_ARRIVALS_SQL),
     "hourly_page_totals": (p.hourly_page_totals, p.HOURLY_PAGE_TOTALS_SQL),
     "hourly_language_visits": (p.hourly_language_visits, p.HOURLY_LANGUAGE_VISITS_SQL),
+    "hourly_language_ranking": (p.hourly_language_ranking, p.HOURLY_LANGUAGE_RANKING_SQL),
     "titles_per_language": (p.titles_per_language, p.TITLES_PER_LANGUAGE_SQL),
     "avg_visits_per_language": (p.avg_visits_per_language, p.AVG_VISITS_PER_LANGUAGE_SQL),
     "language_popularity": (p.language_popularity, p.LANGUAGE_POPULARITY_SQL),
@@ -73,6 +75,7 @@ CASES = {
     "corpus_stats": (t.corpus_stats, t.CORPUS_STATS_SQL),
     "word_count_per_file": (t.word_count_per_file, t.WORD_COUNT_PER_FILE_SQL),
     "vocabulary_per_file": (t.vocabulary_per_file, t.VOCABULARY_PER_FILE_SQL),
+    "word_count_per_collection": (t.word_count_per_collection, t.WORD_COUNT_PER_COLLECTION_SQL),
     "case_counters_by_file": (t.case_counters_by_file, t.CASE_COUNTERS_BY_FILE_SQL),
     "approx_top_words": (t.approx_top_words, t.TOP_WORDS_SQL),
     "write_kv_text": (t.write_kv_text, t.WORD_COUNT_TEXT_LINES_SQL),
