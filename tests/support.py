@@ -43,3 +43,34 @@ def assert_same_rows(got, want) -> None:
             f"{sum(a.values())} rows vs {sum(b.values())} expected; "
             f"unexpected {only_got}; missing {only_want}"
         )
+
+
+# Schemas of hand-made cell tables and conditional-put logs.
+CELLS = "row_key string, family string, qualifier string, version bigint, value string"
+CHECKS = ("seq bigint, check_row_key string, check_family string, check_qualifier string, expected string, "
+          "row_key string, family string, qualifier string, version bigint, value string")
+
+
+def replay_conditional_puts(cells, checks):
+    """Outcome of each conditional put, one request at a time in ``seq`` order."""
+    state = {}
+    for row_key, family, qualifier, version, value in sorted(cells, key=lambda r: (r[3] is None, r[3])):
+        key = (row_key, family, qualifier)
+        if key not in state or version >= state[key][0]:
+            state[key] = (version, value)
+    outcomes = []
+    applied = []
+    for seq, crk, cf, cq, expected, rk, f, q, version, value in sorted(checks, key=lambda r: r[0]):
+        if rk != crk:
+            outcomes.append((seq, "rejected"))
+            continue
+        guard = state.get((crk, cf, cq))
+        if expected is None:
+            ok = guard is None or guard[1] == ""
+        else:
+            ok = guard is not None and guard[1] == expected
+        if ok:
+            state[(rk, f, q)] = (version, value)
+            applied.append((rk, f, q, version, value))
+        outcomes.append((seq, "applied" if ok else "skipped"))
+    return outcomes, applied
