@@ -156,7 +156,7 @@ def cell_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_table_roundtrip(spark, _cells(spark, folder), fresh_dir(spark, "cell_table_copy"))
 
 
-# --- reference SQL (DuckDB), over ``cells`` and the request tables ---------------------
+# --- expected results as DuckDB SQL, over ``cells`` and the request tables -------------
 # Used by the tests to check the queries above; each names what it computes.
 
 _KEY = "row_key, family, qualifier"

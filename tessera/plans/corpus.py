@@ -145,7 +145,7 @@ def line_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     return text_jobs.line_routing_job(_lines(spark, folder, "line_id", "line"), fresh_dir(spark, "line_routing"))
 
 
-# --- reference SQL (DuckDB), over the table ``corpus_lines`` --------------------------
+# --- expected results as DuckDB SQL, over the table ``corpus_lines`` ------------------
 # Used by the tests to check the queries above; each names what it computes.
 
 _TOKENS = "regexp_extract_all(line, '[A-Za-z0-9_]+')"

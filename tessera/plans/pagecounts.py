@@ -149,7 +149,7 @@ def language_average_job(spark: SparkSession, folder: str) -> DataFrame:
     return pageview_jobs.language_average_job(_raw(spark, folder, "line"), fresh_dir(spark, "language_average"))
 
 
-# --- reference SQL (DuckDB), over the table ``pageview_lines`` -------------------------
+# --- expected results as DuckDB SQL, over the table ``pageview_lines`` -----------------
 # Used by the tests to check the queries above; each names what it computes.
 
 _ND_DIGITS, _ND_VALUES = unicode_decimal_digits()

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows DuckDB computes from the same tables.
+"""Every query with expected-result SQL returns exactly the rows DuckDB computes from the same tables.
 
 Rows are compared as multisets (order is not part of these results) and
 floating-point values to nine significant digits. Each query is checked on the
