@@ -85,8 +85,16 @@ def top_pages_per_language(spark: SparkSession, folder: str) -> DataFrame:
     return pv.top_pages_per_language(_totals(spark, folder), k=10)
 
 
+# Relative standard deviation asked of the distinct-title sketch. Spark sizes
+# the sketch from it: 0.0135 gives 2^13 registers, whose standard error is
+# about 1.15%, so an estimate stays within 5% of the exact count with more
+# than four standard errors to spare, at half the buffer of a 1% request.
+APPROX_TITLES_RSD = 0.0135
+
+
 def approx_titles_per_language(spark: SparkSession, folder: str) -> DataFrame:
-    return pv.approx_titles_per_language(_cleaned(spark, folder))
+    """Estimated distinct titles per language, within 5% of the exact count."""
+    return pv.approx_titles_per_language(_cleaned(spark, folder), rsd=APPROX_TITLES_RSD)
 
 
 def approx_visit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
