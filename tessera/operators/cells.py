@@ -190,6 +190,16 @@ def get_versions(cells: DataFrame, gets: DataFrame, max_versions: int = 3, id_co
     )
 
 
+def scan_row_range(cells: DataFrame, start_row: str, stop_row: str) -> DataFrame:
+    """Latest version of every column of the rows with ``start_row <= row_key < stop_row``, in key order.
+
+    The range is a plain filter on the row key, so it reaches the Parquet
+    scan and skips row groups outside it; keys compare as byte strings.
+    """
+    in_range = cells.where((F.col("row_key") >= F.lit(start_row)) & (F.col("row_key") < F.lit(stop_row)))
+    return latest(in_range).orderBy(*COLUMN_KEY)
+
+
 def rows_as_maps(cells: DataFrame) -> DataFrame:
     """One row per (row_key, family): a map from each qualifier to its latest value."""
     return latest(cells).groupBy("row_key", "family").agg(

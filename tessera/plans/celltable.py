@@ -78,6 +78,16 @@ def get_versions(spark: SparkSession, folder: str) -> DataFrame:
     return ops.get_versions(_cells(spark, folder), inputs.cell_gets(spark, folder), max_versions=3)
 
 
+# Row-key bounds of the range scan: a quarter of the salted key space.
+SCAN_START_ROW = "4000"
+SCAN_STOP_ROW = "8000"
+
+
+def scan_row_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest cells of every row whose key lies in the scan range, in key order."""
+    return ops.scan_row_range(_cells(spark, folder), SCAN_START_ROW, SCAN_STOP_ROW)
+
+
 def cell_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest(_cells(spark, folder))
 
@@ -295,3 +305,8 @@ JOIN (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY version DESC) AS
   ON g.row_key = c.row_key AND g.family = c.family AND g.qualifier = c.qualifier
 WHERE c.rank <= 3
 """
+
+ROW_RANGE_SCAN_SQL = f"""
+SELECT row_key, family, qualifier, version, value FROM ({_LATEST})
+WHERE row_key >= '4000' AND row_key < '8000'
+"""

@@ -56,6 +56,11 @@ def test_single_column_read_pushes_its_filters_to_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(row_key), IsNotNull(family), IsNotNull(qualifier), EqualTo(row_key," in plan
 
 
+def test_row_range_scan_pushes_its_bounds_to_the_scan(spark, small_dir):
+    plan = plan_text(c.scan_row_range(spark, small_dir))
+    assert "GreaterThanOrEqual(row_key,4000)" in plan and "LessThan(row_key,8000)" in plan, plan
+
+
 def test_page_totals_read_only_the_line_column(spark, small_dir):
     plan = plan_text(p.page_totals(spark, small_dir))
     assert "ReadSchema: struct<line:string>" in plan

@@ -35,6 +35,7 @@ CASES = {
     "get_cell": (c.get_cell, c.SYSTEM_CELL_SQL),
     "get_rows": (c.get_rows, c.REQUESTED_ROWS_SQL),
     "get_versions": (c.get_versions, c.NEWEST_THREE_VERSIONS_PER_REQUEST_SQL),
+    "scan_row_range": (c.scan_row_range, c.ROW_RANGE_SCAN_SQL),
     "multi_get": (c.multi_get, c.MULTI_GET_SQL),
     "cell_latest_snapshot": (c.cell_latest_snapshot, c.LATEST_CELLS_SQL),
     "cell_version_counts": (c.cell_version_counts, c.VERSION_COUNTS_SQL),
