@@ -354,8 +354,8 @@ def put_if_equals(cells: DataFrame, checks: DataFrame) -> DataFrame:
     return check_outcomes(cells, checks.where(F.col("expected").isNotNull()))
 
 
-_REPLAY_COLUMNS = ("row_key", "_kind", "seq", "family", "qualifier", "value", "check_family", "check_qualifier",
-                   "expected")
+_REPLAY_COLUMNS = ("row_key", "_group_family", "_group_qualifier", "_kind", "seq", "family", "qualifier", "value",
+                   "check_family", "check_qualifier", "expected")
 _SEED, _REQUEST = 0, 1
 _ABSENT = object()
 
@@ -364,20 +364,21 @@ def _is_null(x) -> bool:
     return x is None or (isinstance(x, float) and math.isnan(x))
 
 
-def _replay_row_logs(batches):
-    """Replay sorted request streams: per row, seed values first, then requests in ``seq`` order.
+def _replay_logs(batches):
+    """Replay sorted request streams: per group, seed values first, then requests in ``seq`` order.
 
-    Holds only the latest value of each column the current row's requests
-    touch, so memory does not grow with the length of a row's log.
+    Holds only the latest value of each column the current group's requests
+    touch, so memory does not grow with the length of a log.
     """
-    current_row, state = _ABSENT, {}
+    current, state = _ABSENT, {}
     for batch in batches:
         seqs, statuses = [], []
-        for row, kind, seq, family, qualifier, value, check_family, check_qualifier, expected in zip(
-            *(batch[c] for c in _REPLAY_COLUMNS)
-        ):
-            if row != current_row:
-                current_row, state = row, {}
+        for row, group_family, group_qualifier, kind, seq, family, qualifier, value, check_family, \
+                check_qualifier, expected in zip(*(batch[c] for c in _REPLAY_COLUMNS)):
+            group = (row, None if _is_null(group_family) else group_family,
+                     None if _is_null(group_qualifier) else group_qualifier)
+            if group != current:
+                current, state = group, {}
             if kind == _SEED:
                 state[(family, qualifier)] = None if _is_null(value) else value
                 continue
@@ -393,51 +394,89 @@ def _replay_row_logs(batches):
         yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "status": pd.Series(statuses, dtype=object)})
 
 
+def _independent_columns(active: DataFrame) -> DataFrame:
+    """Columns touched only by requests that guard and write that same column: ``(row_key, family, qualifier)``.
+
+    Such a column's requests depend on each other but on nothing else in the
+    row, so they can be replayed apart from the rest of the row. One
+    combinable aggregation per (row, column) decides it.
+    """
+    same = (F.col("check_family").eqNullSafe(F.col("family"))
+            & F.col("check_qualifier").eqNullSafe(F.col("qualifier"))).cast("int")
+    touches = active.select(
+        "row_key", F.col("check_family").alias("family"), F.col("check_qualifier").alias("qualifier"),
+        same.alias("_same"),
+    ).unionByName(active.select("row_key", "family", "qualifier", same.alias("_same")))
+    return (
+        touches.groupBy("row_key", "family", "qualifier")
+        .agg(F.min("_same").alias("_all_same"))
+        .where(F.col("_all_same") == 1)
+        .select("row_key", "family", "qualifier", F.lit(True).alias("_independent"))
+    )
+
+
 def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
     """Outcomes of an ordered log of conditional puts, each seeing earlier successes: ``(seq, status)``.
 
     A put can only land on its guard's row (otherwise it is ``rejected``), so
-    rows are independent, but within a row every outcome depends on all
-    earlier successes. The requests are shuffled by row and sorted by
-    ``(row, seq)`` after the stored latest values of the row's guard
-    columns; one pass over each sorted partition replays them. Spark's sort
-    spills to disk, and the replay keeps one value per column the row
-    touches, so a row with a very long log streams through its task instead
-    of being gathered into memory.
+    rows are independent, and within a row a column touched only by
+    requests that guard and write that same column (a compare-and-set log)
+    is independent of the rest of the row. Each such column is one replay
+    group, and the other requests of a row form another. Requests are
+    shuffled by group and sorted by ``seq`` after the stored latest values of
+    the group's guard columns; one pass over each sorted partition replays
+    them. Spark's sort spills to disk and the replay keeps one value per
+    column the group touches, so a long log streams through its task
+    instead of being gathered into memory, and a row with many independent
+    columns is spread over many tasks.
     """
     rejected = checks.where(F.col("row_key") != F.col("check_row_key")).select(
         F.col("seq").cast("bigint").alias("seq"), F.lit(REJECTED).alias("status")
     )
     active = checks.where(F.col("row_key") == F.col("check_row_key"))
+    independent = _independent_columns(active)
     none = F.lit(None).cast("string")
+
     seeds = _guard_values(cells, active).select(
         F.col("check_row_key").alias("row_key"),
-        F.lit(_SEED).alias("_kind"),
-        F.lit(None).cast("bigint").alias("seq"),
         F.col("check_family").alias("family"),
         F.col("check_qualifier").alias("qualifier"),
         F.col("guard_value").alias("value"),
+    ).join(independent, on=["row_key", "family", "qualifier"], how="left").select(
+        "row_key",
+        F.when(F.col("_independent"), F.col("family")).alias("_group_family"),
+        F.when(F.col("_independent"), F.col("qualifier")).alias("_group_qualifier"),
+        F.lit(_SEED).alias("_kind"),
+        F.lit(None).cast("bigint").alias("seq"),
+        "family",
+        "qualifier",
+        "value",
         none.alias("check_family"),
         none.alias("check_qualifier"),
         none.alias("expected"),
     )
-    requests = active.select(
-        "row_key",
+    guard_key = [F.col("r.row_key") == F.col("i.row_key"), F.col("r.check_family") == F.col("i.family"),
+                 F.col("r.check_qualifier") == F.col("i.qualifier")]
+    requests = active.alias("r").join(independent.alias("i"), on=guard_key, how="left").select(
+        F.col("r.row_key").alias("row_key"),
+        F.when(F.col("i._independent"), F.col("r.family")).alias("_group_family"),
+        F.when(F.col("i._independent"), F.col("r.qualifier")).alias("_group_qualifier"),
         F.lit(_REQUEST).alias("_kind"),
-        F.col("seq").cast("bigint").alias("seq"),
-        "family",
-        "qualifier",
-        "value",
-        "check_family",
-        "check_qualifier",
-        "expected",
+        F.col("r.seq").cast("bigint").alias("seq"),
+        F.col("r.family").alias("family"),
+        F.col("r.qualifier").alias("qualifier"),
+        F.col("r.value").alias("value"),
+        F.col("r.check_family").alias("check_family"),
+        F.col("r.check_qualifier").alias("check_qualifier"),
+        F.col("r.expected").alias("expected"),
     )
+    group = ["row_key", "_group_family", "_group_qualifier"]
     streams = (
         seeds.unionByName(requests)
-        .repartition("row_key")
-        .sortWithinPartitions("row_key", "_kind", "seq")
+        .repartition(*group)
+        .sortWithinPartitions(*group, "_kind", "seq")
     )
-    return streams.mapInPandas(_replay_row_logs, schema="seq bigint, status string").unionByName(rejected)
+    return streams.mapInPandas(_replay_logs, schema="seq bigint, status string").unionByName(rejected)
 
 
 def apply_conditional_puts(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:

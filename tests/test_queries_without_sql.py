@@ -151,3 +151,28 @@ def test_conditional_puts_on_one_hot_row(spark):
     want, _ = replay_conditional_puts(stored, [tuple(r) for r in checks.collect()])
     assert_same_rows([tuple(r) for r in outcomes.collect()], want)
     assert sum(1 for _, status in want if status == ops.APPLIED) > 1
+
+
+def test_conditional_puts_on_a_hot_row_of_independent_counters(spark):
+    """One row with 40 compare-and-set counters, plus one request that guards one counter and writes another."""
+    n = 8000
+    stored = [("hot", "cf", f"c{i}", 1, "0") for i in range(40)]
+    counter = F.concat(F.lit("c"), (F.col("id") % 40).cast("string"))
+    step = (F.col("id") / 40).cast("long")
+    checks = spark.range(1, n + 1).select(
+        F.col("id").alias("seq"),
+        F.lit("hot").alias("check_row_key"),
+        F.lit("cf").alias("check_family"),
+        counter.alias("check_qualifier"),
+        F.when(F.col("id") % 11 == 0, F.lit("stale")).otherwise(
+            F.when(step == 0, F.lit("0")).otherwise((step - 1).cast("string"))).alias("expected"),
+        F.lit("hot").alias("row_key"),
+        F.lit("cf").alias("family"),
+        F.when(F.col("id") == 777, F.lit("c5")).otherwise(counter).alias("qualifier"),
+        (F.col("id") + 1).alias("version"),
+        step.cast("string").alias("value"),
+    )
+    outcomes = ops.conditional_put_outcomes(spark.createDataFrame(stored, CELLS), checks)
+    want, _ = replay_conditional_puts(stored, [tuple(r) for r in checks.collect()])
+    assert_same_rows([tuple(r) for r in outcomes.collect()], want)
+    assert sum(1 for _, status in want if status == ops.APPLIED) > 40
