@@ -127,13 +127,21 @@ TOTALS_PART = "totals"
 MERGED_LINES_PART = "merged_lines"
 _TOTALS_SCHEMA = "language string, title string, n_records bigint, visits bigint"
 _LINES_SCHEMA = "file_name string, line_no bigint"
+# The ledger of merged lines is partitioned into this many buckets by a hash
+# of the file name; a batch reads only the buckets of its own files.
+LEDGER_BUCKETS = 1024
+
+
+def _ledger_bucket(file_name: str = "file_name") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(file_name)), F.lit(LEDGER_BUCKETS)).cast("int")
 
 
 def upsert_page_totals(batch: DataFrame, store_root: str, batch_tag: str, line_col: str = "line") -> int:
     """Merge one batch of newly arrived log lines into a stored page-totals table.
 
     The store is a versioned table; each version holds the full ``totals``
-    and the keys of the lines that batch merged. A line ``(file_name,
+    and the keys of the lines that batch merged, partitioned by a hash
+    bucket of the file name so that a batch reads only its files' buckets. A line ``(file_name,
     line_no)`` merged by any earlier version is skipped, so redelivered files
     and repeated rows count once; within the batch only the earliest copy of
     a line counts. The batch is committed under ``batch_tag``: rerunning a
@@ -148,14 +156,21 @@ def upsert_page_totals(batch: DataFrame, store_root: str, batch_tag: str, line_c
     if versions:
         current = tables.version_path(spark, store_root)
         stored = spark.read.schema(_TOTALS_SCHEMA).parquet(f"{current}/{TOTALS_PART}")
-        merged_before = spark.read.schema(_LINES_SCHEMA).parquet(f"{store_root}/v-*/{MERGED_LINES_PART}")
+        # At most LEDGER_BUCKETS values: the ledger buckets this batch's files fall in.
+        buckets = sorted(r[0] for r in batch.select(_ledger_bucket().alias("b")).distinct().collect())
+        pattern = f"{store_root}/v-*/{MERGED_LINES_PART}/bucket={{{','.join(map(str, buckets))}}}"
+        if buckets and fs.matches_any(spark, pattern):
+            merged_before = spark.read.schema(_LINES_SCHEMA).parquet(pattern)
+        else:
+            merged_before = spark.createDataFrame([], _LINES_SCHEMA)
     else:
         stored = spark.createDataFrame([], _TOTALS_SCHEMA)
         merged_before = spark.createDataFrame([], _LINES_SCHEMA)
 
     first = pv.first_arrivals(batch)
     keys = first.select(*pv.LINE_KEY)
-    # Look up only this batch's keys in the (large) ledger, then drop those seen before.
+    # Look up only this batch's keys in the ledger buckets of its files, then
+    # drop the lines seen before.
     seen = merged_before.join(keys, on=list(pv.LINE_KEY), how="left_semi")
     fresh = first.join(seen, on=list(pv.LINE_KEY), how="left_anti")
     batch_totals = pv.page_totals(pv.clean_pageviews(fresh, line_col))
@@ -163,7 +178,8 @@ def upsert_page_totals(batch: DataFrame, store_root: str, batch_tag: str, line_c
 
     def write(path: str) -> None:
         new_totals.write.parquet(f"{path}/{TOTALS_PART}")
-        fresh.select(*pv.LINE_KEY).write.parquet(f"{path}/{MERGED_LINES_PART}")
+        ledger = fresh.select(*pv.LINE_KEY, _ledger_bucket().alias("bucket"))
+        ledger.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{MERGED_LINES_PART}")
 
     return tables.commit_with(spark, store_root, write, tag=batch_tag)
 

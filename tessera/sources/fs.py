@@ -34,6 +34,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """True when a Hadoop glob pattern (``*``, ``{a,b}``, ...) matches at least one path."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files in a directory written by Spark (no markers or hidden files)."""
     fs, p = _fs_path(spark, path)
