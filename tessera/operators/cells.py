@@ -200,6 +200,16 @@ def scan_row_range(cells: DataFrame, start_row: str, stop_row: str) -> DataFrame
     return latest(in_range).orderBy(*COLUMN_KEY)
 
 
+def multi_get_as_of(cells: DataFrame, gets: DataFrame, as_of: int, id_col: str = "request_id") -> DataFrame:
+    """Answer read requests as the table stood before ``as_of``: each column's newest version below it.
+
+    One row per request, like :func:`multi_get`; a column with no version
+    below ``as_of`` (or a request with a null part) gives nulls. The version
+    bound is a plain filter, so it reaches the Parquet scan.
+    """
+    return multi_get(cells.where(F.col("version") < F.lit(as_of)), gets, id_col)
+
+
 def rows_as_maps(cells: DataFrame) -> DataFrame:
     """One row per (row_key, family): a map from each qualifier to its latest value."""
     return latest(cells).groupBy("row_key", "family").agg(

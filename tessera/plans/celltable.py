@@ -88,6 +88,15 @@ def scan_row_range(spark: SparkSession, folder: str) -> DataFrame:
     return ops.scan_row_range(_cells(spark, folder), SCAN_START_ROW, SCAN_STOP_ROW)
 
 
+# Point in time of the as-of reads, in the milliseconds of cell versions.
+AS_OF_VERSION = 1793847000000
+
+
+def multi_get_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The read batch answered as the cell table stood before the as-of time."""
+    return ops.multi_get_as_of(_cells(spark, folder), inputs.cell_gets(spark, folder), AS_OF_VERSION)
+
+
 def cell_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest(_cells(spark, folder))
 
@@ -310,3 +319,13 @@ ROW_RANGE_SCAN_SQL = f"""
 SELECT row_key, family, qualifier, version, value FROM ({_LATEST})
 WHERE row_key >= '4000' AND row_key < '8000'
 """
+
+READS_AS_OF_SQL = f"""
+SELECT g.request_id, g.row_key, g.family, g.qualifier, l.version, l.value
+FROM cell_gets g
+LEFT JOIN (SELECT row_key, family, qualifier, version, value
+           FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY version DESC) AS rank
+                 FROM cells WHERE version < {AS_OF_VERSION})
+           WHERE rank = 1) l
+  ON g.row_key = l.row_key AND g.family = l.family AND g.qualifier = l.qualifier
+"""

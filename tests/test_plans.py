@@ -28,7 +28,7 @@ PURE_QUERIES = {
     "pageview_redelivery_dedup": p.pageview_redelivery_dedup,
     "delete_rows": c.delete_rows, "apply_deletes": c.apply_deletes, "put_cells": c.put_cells,
     "put_rows": c.put_rows, "get_cell": c.get_cell, "get_rows": c.get_rows, "multi_get": c.multi_get,
-    "get_versions": c.get_versions, "cell_latest_snapshot": c.cell_latest_snapshot,
+    "get_versions": c.get_versions, "multi_get_as_of": c.multi_get_as_of, "cell_latest_snapshot": c.cell_latest_snapshot,
     "cell_rows_as_maps": c.cell_rows_as_maps, "cell_version_counts": c.cell_version_counts,
     "put_if_absent": c.put_if_absent, "put_if_equals": c.put_if_equals,
 }
@@ -61,6 +61,11 @@ def test_row_range_scan_pushes_its_bounds_to_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(row_key,4000)" in plan and "LessThan(row_key,8000)" in plan, plan
 
 
+def test_as_of_read_pushes_its_version_bound_to_the_scan(spark, small_dir):
+    plan = plan_text(c.multi_get_as_of(spark, small_dir))
+    assert f"LessThan(version,{c.AS_OF_VERSION})" in plan, plan
+
+
 def test_page_totals_read_only_the_line_column(spark, small_dir):
     plan = plan_text(p.page_totals(spark, small_dir))
     assert "ReadSchema: struct<line:string>" in plan

@@ -37,6 +37,7 @@ CASES = {
     "get_versions": (c.get_versions, c.NEWEST_THREE_VERSIONS_PER_REQUEST_SQL),
     "scan_row_range": (c.scan_row_range, c.ROW_RANGE_SCAN_SQL),
     "multi_get": (c.multi_get, c.MULTI_GET_SQL),
+    "multi_get_as_of": (c.multi_get_as_of, c.READS_AS_OF_SQL),
     "cell_latest_snapshot": (c.cell_latest_snapshot, c.LATEST_CELLS_SQL),
     "cell_version_counts": (c.cell_version_counts, c.VERSION_COUNTS_SQL),
     "cell_version_retention": (c.cell_version_retention, c.NEWEST_THREE_VERSIONS_SQL),
