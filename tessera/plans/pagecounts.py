@@ -97,8 +97,15 @@ def approx_titles_per_language(spark: SparkSession, folder: str) -> DataFrame:
     return pv.approx_titles_per_language(_cleaned(spark, folder), rsd=APPROX_TITLES_RSD)
 
 
+# Accuracy of the visit quantiles: the returned value's rank is within m/1000
+# of the exact rank for a language with m pages, ten times inside an
+# allowance of m/100 + 1, with a tenth of the sketch a 10000 request keeps.
+VISIT_QUANTILE_ACCURACY = 1000
+
+
 def approx_visit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return pv.approx_visit_quantiles(_totals(spark, folder))
+    """Per language: page count and approximate median and 99th percentile of page visits."""
+    return pv.approx_visit_quantiles(_totals(spark, folder), accuracy=VISIT_QUANTILE_ACCURACY)
 
 
 def pageview_line_validation(spark: SparkSession, folder: str) -> DataFrame:
