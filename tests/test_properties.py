@@ -1,6 +1,6 @@
 """Properties over generated inputs: totals agree, shards partition the counts, a single group's
-two-level mean is the plain mean, results do not depend on partitioning, and ordered conditional
-puts match a one-request-at-a-time replay."""
+two-level mean is the plain mean, results do not depend on partitioning, ordered conditional
+puts match a one-request-at-a-time replay, and log lines parse as a plain model of the rules says."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from support import CELLS, CHECKS, assert_same_rows, replay_conditional_puts
 from tessera.operators import cells as cell_ops
+from tessera.operators import pageviews as pv
 from tessera.operators import text as text_ops
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -100,3 +101,47 @@ def test_ordered_conditional_puts_match_a_sequential_replay(spark, stored_values
     want, applied = replay_conditional_puts(stored, checks)
     assert_same_rows([tuple(r) for r in outcomes.collect()], want)
     assert_same_rows([tuple(r) for r in table.collect()], stored + applied)
+
+
+_WS = " \t\n\x0b\x0c\r"
+_CODES = st.sampled_from(["en", "EN", "en.b", "de.m.q", "en\\.x", "", ".", "..", "fr"])
+_TITLES = st.sampled_from(["Main_Page", "Café", "A", "a", "Ж", "x.y"])
+_COUNTS = st.sampled_from(["0", "12", "-3", "+4", "٣٤", "2147483647", "2147483648", "1.5", "1e3", "1_000", "x", ""])
+_SEPS = st.sampled_from([" ", "\t", "  ", " \x0b"])
+
+
+@st.composite
+def _log_line(draw):
+    fields = [draw(_CODES), draw(_TITLES), draw(_COUNTS), draw(st.sampled_from(["100", "x", ""]))]
+    fields = fields[: draw(st.integers(min_value=1, max_value=4))] + draw(st.lists(_TITLES, max_size=2))
+    line = "".join(f + draw(_SEPS) for f in fields)
+    return draw(st.sampled_from(["", " "])) + line + draw(st.sampled_from(["", " ", "\r", "\t "]))
+
+
+def _python_parse(line):
+    fields = re.split("[" + re.escape(_WS) + "]+", line.rstrip(_WS))
+    if len(fields) < 4:
+        return None
+    text = fields[2]
+    value = 0
+    # \d matches decimal digits of every script, as the parser accepts.
+    if re.fullmatch(r"[+-]?\d+", text):
+        digits = "".join(str(int(ch)) if ch.isdigit() else ch for ch in text)
+        parsed = int(digits)
+        if -(2 ** 31) <= parsed < 2 ** 31:
+            value = parsed
+    return fields[0], fields[0].split(".")[0].lower(), fields[1], value
+
+
+@SETTINGS
+@given(lines=st.lists(_log_line(), max_size=30))
+def test_log_parsing_matches_a_plain_model(spark, lines):
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    want = [p for p in map(_python_parse, lines) if p is not None]
+    assert_same_rows([tuple(r) for r in pv.parse_pageviews(df).collect()], want)
+    kept = [p for p in want if "\\." not in p[0]]
+    statuses = [r["status"] for r in pv.validate_pageview_lines(df).collect()]
+    assert statuses.count("ok") + statuses.count("bad_visits") == len(kept)
+    totals = pv.page_totals(pv.clean_pageviews(df)).collect()
+    assert sum(r["n_records"] for r in totals) == len(kept)
+    assert sum(r["visits"] for r in totals) == sum(p[3] for p in kept)
