@@ -126,6 +126,30 @@ def language_summary(totals: DataFrame) -> DataFrame:
     )
 
 
+def language_visit_share(totals: DataFrame) -> DataFrame:
+    """Each language's share of all distinct titles and of all visits.
+
+    Returns ``(language, n_titles, visits, title_share, visit_share)``. The
+    grand totals are scalar subqueries over the per-language rows: each is
+    exactly one value, computed once and shared with every row, and the
+    subqueries read the same per-language shuffle as the main query, which
+    Spark reuses. A share is null when its grand total is 0.
+    """
+    per_language = totals.groupBy("language").agg(
+        F.count(F.lit(1)).alias("n_titles"),
+        F.sum("visits").cast("long").alias("visits"),
+    )
+    all_titles = per_language.agg(F.sum("n_titles").cast("double")).scalar()
+    all_visits = per_language.agg(F.sum("visits").cast("double")).scalar()
+    return per_language.select(
+        "language",
+        "n_titles",
+        "visits",
+        F.try_divide(F.col("n_titles").cast("double"), all_titles).alias("title_share"),
+        F.try_divide(F.col("visits").cast("double"), all_visits).alias("visit_share"),
+    )
+
+
 def project_of(code) -> F.Column:
     """The part of a code after its first dot, lower-cased; empty without a dot."""
     code = F.col(code) if isinstance(code, str) else code

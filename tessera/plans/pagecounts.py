@@ -77,6 +77,11 @@ def language_summary(spark: SparkSession, folder: str) -> DataFrame:
     return pv.language_summary(_totals(spark, folder))
 
 
+def language_visit_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's share of all distinct titles and of all visits, from one set of page totals."""
+    return pv.language_visit_share(_totals(spark, folder))
+
+
 def project_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return pv.project_popularity(_cleaned(spark, folder))
 
@@ -287,3 +292,11 @@ SELECT file_hour,
        language, visits / n_titles AS avg_visits, n_titles
 FROM ({HOURLY_LANGUAGE_VISITS_SQL})
 """
+
+LANGUAGE_VISIT_SHARE_SQL = f"""
+SELECT language, n_titles, visits,
+       n_titles / nullif(sum(n_titles) OVER (), 0) AS title_share,
+       visits / nullif(sum(visits) OVER (), 0) AS visit_share
+FROM (SELECT language, CAST(count(*) AS BIGINT) AS n_titles, CAST(sum(visits) AS BIGINT) AS visits
+      FROM ({PAGE_TOTALS_SQL}) GROUP BY language)
+"""
