@@ -210,6 +210,23 @@ def multi_get_as_of(cells: DataFrame, gets: DataFrame, as_of: int, id_col: str =
     return multi_get(cells.where(F.col("version") < F.lit(as_of)), gets, id_col)
 
 
+def row_sizes(cells: DataFrame) -> DataFrame:
+    """Per row key: columns, stored versions and value bytes (UTF-8), to find hot rows.
+
+    Returns ``(row_key, n_columns, n_versions, value_bytes)``. Aggregated per
+    column first, then per row; both steps combine on the map side, so a row
+    with very many cells adds little to either shuffle.
+    """
+    per_column = cells.groupBy(*COLUMN_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("value")).alias("b")
+    )
+    return per_column.groupBy("row_key").agg(
+        F.count(F.lit(1)).alias("n_columns"),
+        F.sum("n").cast("long").alias("n_versions"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("value_bytes"),
+    )
+
+
 def rows_as_maps(cells: DataFrame) -> DataFrame:
     """One row per (row_key, family): a map from each qualifier to its latest value."""
     return latest(cells).groupBy("row_key", "family").agg(

@@ -10,7 +10,7 @@ map task in the shuffle, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
@@ -182,6 +182,21 @@ def word_count_per_group(lines: DataFrame, group_col: str, line_col: str = "line
     )
 
 
+def top_words_per_group(lines: DataFrame, group_col: str, k: int = 20, line_col: str = "line") -> DataFrame:
+    """The ``k`` most frequent case-sensitive tokens of each group: ``(group, rank, word, n)``.
+
+    Ties on the count are broken by word. Spark keeps at most ``k`` words per
+    group on each map task before the shuffle.
+    """
+    w = Window.partitionBy(group_col).orderBy(F.desc("n"), F.asc("word"))
+    return (
+        word_count_per_group(lines, group_col, line_col)
+        .select(group_col, F.row_number().over(w).alias("rank"), "word", "n")
+        .where(F.col("rank") <= k)
+        .select(group_col, F.col("rank").cast("int").alias("rank"), "word", "n")
+    )
+
+
 def vocabulary_per_group(lines: DataFrame, group_col: str, line_col: str = "line") -> DataFrame:
     """Distinct words and token occurrences per group, groups without tokens included.
 

@@ -97,6 +97,11 @@ def multi_get_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return ops.multi_get_as_of(_cells(spark, folder), inputs.cell_gets(spark, folder), AS_OF_VERSION)
 
 
+def cell_row_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row key: columns, stored versions and value bytes."""
+    return ops.row_sizes(_cells(spark, folder))
+
+
 def cell_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest(_cells(spark, folder))
 
@@ -329,3 +334,9 @@ LEFT JOIN (SELECT row_key, family, qualifier, version, value
            WHERE rank = 1) l
   ON g.row_key = l.row_key AND g.family = l.family AND g.qualifier = l.qualifier
 """
+
+ROW_SIZES_SQL = """
+SELECT row_key, CAST(count(DISTINCT (family, qualifier)) AS BIGINT) AS n_columns,
+       CAST(count(*) AS BIGINT) AS n_versions, CAST(coalesce(sum(strlen(value)), 0) AS BIGINT) AS value_bytes
+FROM cells GROUP BY row_key
+"""

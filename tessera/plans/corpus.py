@@ -81,6 +81,11 @@ def word_count_per_collection(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_count_per_group(_lines(spark, folder, "collection", "line"), "collection")
 
 
+def top_words_per_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent case-sensitive tokens of each collection, ranked."""
+    return ops.top_words_per_group(_lines(spark, folder, "collection", "line"), "collection", k=20)
+
+
 def vocabulary_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct words and token occurrences per file, files without tokens included."""
     return ops.vocabulary_per_group(_lines(spark, folder, "file_name", "line"), "file_name")
@@ -244,3 +249,10 @@ SELECT collection, word, CAST(count(*) AS BIGINT) AS n
 FROM (SELECT collection, unnest({_TOKENS}) AS word FROM corpus_lines)
 GROUP BY 1, 2
 """
+
+TOP_WORDS_PER_COLLECTION_SQL = f"""
+SELECT collection, CAST(rank AS INTEGER) AS rank, word, n
+FROM (SELECT *, row_number() OVER (PARTITION BY collection ORDER BY n DESC, word) AS rank
+      FROM ({WORD_COUNT_PER_COLLECTION_SQL}))
+WHERE rank <= 20
+"""

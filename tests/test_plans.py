@@ -19,7 +19,8 @@ PURE_QUERIES = {
     "case_counters": t.case_counters, "word_count_sharded": t.word_count_sharded,
     "word_count_by_case": t.word_count_by_case, "route_lines_compact": t.route_lines_compact,
     "corpus_stats": t.corpus_stats, "word_count_per_file": t.word_count_per_file,
-    "word_count_per_collection": t.word_count_per_collection, "approx_top_words": t.approx_top_words,
+    "word_count_per_collection": t.word_count_per_collection,
+    "top_words_per_collection": t.top_words_per_collection, "cell_row_sizes": c.cell_row_sizes, "approx_top_words": t.approx_top_words,
     "parse_pageviews": p.parse_pageviews, "page_totals": p.page_totals,
     "language_popularity": p.language_popularity, "language_average_ranking": p.language_average_ranking,
     "language_summary": p.language_summary, "project_popularity": p.project_popularity,

@@ -40,6 +40,7 @@ CASES = {
     "multi_get_as_of": (c.multi_get_as_of, c.READS_AS_OF_SQL),
     "cell_latest_snapshot": (c.cell_latest_snapshot, c.LATEST_CELLS_SQL),
     "cell_version_counts": (c.cell_version_counts, c.VERSION_COUNTS_SQL),
+    "cell_row_sizes": (c.cell_row_sizes, c.ROW_SIZES_SQL),
     "cell_version_retention": (c.cell_version_retention, c.NEWEST_THREE_VERSIONS_SQL),
     # page-view logs
     "page_totals_job": (p.page_totals_job, p.PAGE_TOTALS_SQL),
@@ -79,6 +80,7 @@ CASES = {
     "word_count_per_file": (t.word_count_per_file, t.WORD_COUNT_PER_FILE_SQL),
     "vocabulary_per_file": (t.vocabulary_per_file, t.VOCABULARY_PER_FILE_SQL),
     "word_count_per_collection": (t.word_count_per_collection, t.WORD_COUNT_PER_COLLECTION_SQL),
+    "top_words_per_collection": (t.top_words_per_collection, t.TOP_WORDS_PER_COLLECTION_SQL),
     "case_counters_by_file": (t.case_counters_by_file, t.CASE_COUNTERS_BY_FILE_SQL),
     "approx_top_words": (t.approx_top_words, t.TOP_WORDS_SQL),
     "write_kv_text": (t.write_kv_text, t.WORD_COUNT_TEXT_LINES_SQL),
