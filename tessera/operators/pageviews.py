@@ -263,6 +263,21 @@ def hourly_language_visits(hourly_totals: DataFrame) -> DataFrame:
     )
 
 
+def hourly_top_pages(hourly_totals: DataFrame, k: int = 10) -> DataFrame:
+    """Per hour and language, the ``k`` most visited pages: ``(file_hour, language, rank, title, visits)``.
+
+    Takes :func:`hourly_page_totals`; ties on visits are broken by title.
+    Spark keeps at most ``k`` pages per hour and language on each map task
+    before the shuffle.
+    """
+    w = Window.partitionBy("file_hour", "language").orderBy(F.desc("visits"), F.asc("title"))
+    return (
+        hourly_totals.select("file_hour", "language", "title", "visits", F.row_number().over(w).alias("rank"))
+        .where(F.col("rank") <= k)
+        .select("file_hour", "language", F.col("rank").cast("int").alias("rank"), "title", "visits")
+    )
+
+
 def hourly_language_ranking(hourly_visits: DataFrame) -> DataFrame:
     """Per hour, languages ranked by mean visits per distinct title, highest first.
 

@@ -136,6 +136,11 @@ def hourly_language_visits(spark: SparkSession, folder: str) -> DataFrame:
     return pv.hourly_language_visits(pv.hourly_page_totals(pv.first_arrivals(_raw(spark, folder))))
 
 
+def hourly_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and language, the ten most visited pages, each log line counted once."""
+    return pv.hourly_top_pages(pv.hourly_page_totals(pv.first_arrivals(_raw(spark, folder))), k=10)
+
+
 def hourly_language_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour, languages ranked by mean visits per distinct title, each log line counted once."""
     hourly = pv.hourly_language_visits(pv.hourly_page_totals(pv.first_arrivals(_raw(spark, folder))))
@@ -300,3 +305,10 @@ SELECT language, n_titles, visits,
 FROM (SELECT language, CAST(count(*) AS BIGINT) AS n_titles, CAST(sum(visits) AS BIGINT) AS visits
       FROM ({PAGE_TOTALS_SQL}) GROUP BY language)
 """
+
+HOURLY_TOP_PAGES_SQL = f"""
+SELECT file_hour, language, CAST(rank AS INTEGER) AS rank, title, visits
+FROM (SELECT *, row_number() OVER (PARTITION BY file_hour, language ORDER BY visits DESC, title) AS rank
+      FROM ({HOURLY_PAGE_TOTALS_SQL}))
+WHERE rank <= 10
+"""

@@ -26,7 +26,8 @@ PURE_QUERIES = {
     "language_summary": p.language_summary, "project_popularity": p.project_popularity,
     "language_visit_share": p.language_visit_share,
     "top_pages_per_language": p.top_pages_per_language, "hourly_page_totals": p.hourly_page_totals,
-    "hourly_language_ranking": p.hourly_language_ranking, "approx_visit_quantiles": p.approx_visit_quantiles,
+    "hourly_language_ranking": p.hourly_language_ranking,
+    "hourly_top_pages": p.hourly_top_pages, "approx_visit_quantiles": p.approx_visit_quantiles,
     "pageview_redelivery_dedup": p.pageview_redelivery_dedup,
     "delete_rows": c.delete_rows, "apply_deletes": c.apply_deletes, "put_cells": c.put_cells,
     "put_rows": c.put_rows, "get_cell": c.get_cell, "get_rows": c.get_rows, "multi_get": c.multi_get,

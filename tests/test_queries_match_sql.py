@@ -57,6 +57,7 @@ CASES = {
     "hourly_page_totals": (p.hourly_page_totals, p.HOURLY_PAGE_TOTALS_SQL),
     "hourly_language_visits": (p.hourly_language_visits, p.HOURLY_LANGUAGE_VISITS_SQL),
     "hourly_language_ranking": (p.hourly_language_ranking, p.HOURLY_LANGUAGE_RANKING_SQL),
+    "hourly_top_pages": (p.hourly_top_pages, p.HOURLY_TOP_PAGES_SQL),
     "titles_per_language": (p.titles_per_language, p.TITLES_PER_LANGUAGE_SQL),
     "avg_visits_per_language": (p.avg_visits_per_language, p.AVG_VISITS_PER_LANGUAGE_SQL),
     "language_popularity": (p.language_popularity, p.LANGUAGE_POPULARITY_SQL),
