@@ -171,6 +171,22 @@ def project_popularity(pageviews: DataFrame) -> DataFrame:
     )
 
 
+def project_visit_share(projects: DataFrame) -> DataFrame:
+    """Each project's share of its language's visits, from :func:`project_popularity`.
+
+    Returns ``(language, project, visits, visit_share)``; the share is null
+    when the language's visits sum to 0. The window holds one row per project
+    of a language.
+    """
+    language_visits = F.sum("visits").over(Window.partitionBy("language"))
+    return projects.select(
+        "language",
+        "project",
+        "visits",
+        F.try_divide(F.col("visits").cast("double"), language_visits.cast("double")).alias("visit_share"),
+    )
+
+
 def top_pages_per_language(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most visited pages of each language: ``(language, rank, title, visits)``.
 

@@ -86,6 +86,11 @@ def project_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return pv.project_popularity(_cleaned(spark, folder))
 
 
+def project_visit_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each project's share of its language's visits, where the project is the dotted suffix of the code."""
+    return pv.project_visit_share(pv.project_popularity(_cleaned(spark, folder)))
+
+
 def top_pages_per_language(spark: SparkSession, folder: str) -> DataFrame:
     return pv.top_pages_per_language(_totals(spark, folder), k=10)
 
@@ -312,3 +317,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY file_hour, language ORDER BY vis
       FROM ({HOURLY_PAGE_TOTALS_SQL}))
 WHERE rank <= 10
 """
+
+PROJECT_VISIT_SHARE_SQL = f"""
+SELECT language, project, visits, visits / nullif(sum(visits) OVER (PARTITION BY language), 0) AS visit_share
+FROM ({PROJECT_POPULARITY_SQL})
+"""

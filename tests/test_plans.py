@@ -24,6 +24,7 @@ PURE_QUERIES = {
     "parse_pageviews": p.parse_pageviews, "page_totals": p.page_totals,
     "language_popularity": p.language_popularity, "language_average_ranking": p.language_average_ranking,
     "language_summary": p.language_summary, "project_popularity": p.project_popularity,
+    "project_visit_share": p.project_visit_share,
     "language_visit_share": p.language_visit_share,
     "top_pages_per_language": p.top_pages_per_language, "hourly_page_totals": p.hourly_page_totals,
     "hourly_language_ranking": p.hourly_language_ranking,

@@ -67,6 +67,7 @@ CASES = {
                                            p.LANGUAGE_AVERAGE_RANKING_MAIN_ONLY_SQL),
     "language_summary": (p.language_summary, p.LANGUAGE_SUMMARY_SQL),
     "project_popularity": (p.project_popularity, p.PROJECT_POPULARITY_SQL),
+    "project_visit_share": (p.project_visit_share, p.PROJECT_VISIT_SHARE_SQL),
     "language_visit_share": (p.language_visit_share, p.LANGUAGE_VISIT_SHARE_SQL),
     "top_pages_per_language": (p.top_pages_per_language, p.TOP_PAGES_PER_LANGUAGE_SQL),
     # text corpus
