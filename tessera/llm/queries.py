@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, token_table
+from tessera.llm import decontamination, mixing, token_table
+from tessera.llm.storage import saved
 from tessera.plans.inputs import read_table
 from tessera.session import fresh_dir
 
@@ -31,3 +32,11 @@ def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     token_table.write_tokens(read_table(spark, folder, "documents", "doc_id", "text"), path,
                              os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return token_table.with_checksum(token_table.read_tokens(spark, path))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words that a mix of one and a half times the corpus takes from it."""
+    documents = read_table(spark, folder, "documents", "doc_id", "source", "text")
+    sized = saved(documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    return mixing.with_copies(sized).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
