@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, mixing, token_table
+from tessera.llm import decontamination, mixing, quality, token_table
 from tessera.llm.storage import saved
 from tessera.plans.inputs import read_table
 from tessera.session import fresh_dir
@@ -40,3 +40,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = saved(documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
     return mixing.with_copies(sized).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four documents in five."""
+    measured = saved(quality.with_statistics(read_table(spark, folder, "documents", "doc_id", "text")), "statistics")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, folder, "labels", "doc_id", "quality")
+    model = quality.fit(measured.filter(~held_out).join(labels, "doc_id"), "quality")
+    return quality.with_score(measured, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
