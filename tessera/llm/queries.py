@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, mixing, quality, token_table
+from tessera.llm import decontamination, mixing, near_duplicates, quality, token_table
 from tessera.llm.storage import saved
 from tessera.plans.inputs import read_table
 from tessera.session import fresh_dir
@@ -50,3 +50,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(measured.filter(~held_out).join(labels, "doc_id"), "quality")
     return quality.with_score(measured, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by four fifths of their word pairs, with the one document that each group keeps."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"),
+                                           shingle_words=2, percent=80)
