@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, mixing, near_duplicates, quality, token_table
+from tessera.llm import decontamination, language_id, mixing, near_duplicates, quality, token_table
 from tessera.llm.storage import saved
 from tessera.plans.inputs import read_table
 from tessera.session import fresh_dir
@@ -56,3 +56,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by four fifths of their word pairs, with the one document that each group keeps."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"),
                                            shingle_words=2, percent=80)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled texts of two documents in three."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    learned = documents.filter(~held_out & F.col("lang").isNotNull())
+    model = language_id.calibrated(language_id.fit(learned), learned, F.col("doc_id"))
+    return language_id.with_language(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
