@@ -23,7 +23,7 @@ from tessera.llm.components import components
 from tessera.llm.storage import saved
 from tessera.llm.words import SPACED, WordHasher, mix, shingle_hashes, slices
 
-_SLICE = 1 << 20
+_SLICE = 1 << 17  # arrays of this size stay in the processor's cache
 
 
 def _distinct(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,6 +23,7 @@ STATISTICS = ("word_length", "upper", "digits", "marks", "stops", "symbols", "re
 #: words of such prose were added, so that a short text isn't judged by the chance of a few words.
 _USUAL_WORD_BYTES, _USUAL, _ADDED_WORDS = 6.0, (0.02, 0.002, 0.002, 0.12, 0.002, 0.005), 40.0
 
+_SLICE = 1 << 17  # arrays of this size stay in the processor's cache
 _BYTE = np.arange(256)
 _CLASSES = [  # upper-case letters, digits, ! and ?, other sentence marks, symbols rare in prose
     (_BYTE >= 0x41) & (_BYTE <= 0x5A), (_BYTE >= 0x30) & (_BYTE <= 0x39), np.isin(_BYTE, list(b"!?")),
@@ -59,7 +60,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text", into: str = "statis
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SPACED)
         for batch in batches:
-            for a, b in slices(batch.column(text_at), 2 << 20):
+            for a, b in slices(batch.column(text_at), _SLICE):
                 rows = batch.slice(a, b - a)
                 values = statistics(rows.column(text_at), hasher)
                 lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32),
@@ -151,7 +152,7 @@ def good_documents(docs: DataFrame, model: Discriminant, *, text_col: str = "tex
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SPACED)
         for batch in batches:
-            for a, b in slices(batch.column(text_at), 2 << 20):
+            for a, b in slices(batch.column(text_at), _SLICE):
                 rows = batch.slice(a, b - a)
                 yield rows.filter(pa.array(model.score(statistics(rows.column(text_at), hasher)) >= least))
 

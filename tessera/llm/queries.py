@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language_id, mixing, near_duplicates, quality, token_table
+from tessera.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    perspectives,
+    quality,
+    secret_scan,
+    token_table,
+)
 from tessera.llm.storage import saved
 from tessera.plans.inputs import read_table
 from tessera.session import fresh_dir
@@ -65,3 +74,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     learned = documents.filter(~held_out & F.col("lang").isNotNull())
     model = language_id.calibrated(language_id.fit(learned), learned, F.col("doc_id"))
     return language_id.with_language(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, a digest of their places, and all places."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    model = secret_scan.fit(secret_scan.labelled_strings(documents))
+    found = documents.select("doc_id", secret_scan.secret_spans(F.col("text"), model).alias("found"))
+    counts = [secret_scan.number_of(F.col("found"), kind).alias(f"n_{kind}") for kind, *_ in secret_scan.KNOWN_FORMS]
+    known = F.filter("found", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *counts, F.sha2(secret_scan.as_text(known), 256).alias("base_sha256"),
+                        secret_scan.as_text(F.col("found")).alias("spans"))
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training example for each of its participants."""
+    return perspectives.perspectives(read_table(spark, folder, "conversations", "conv_id", "turn", "role", "text"))
