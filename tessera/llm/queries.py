@@ -12,9 +12,11 @@ from tessera.llm import (
     language_id,
     mixing,
     near_duplicates,
+    neighbours,
     perspectives,
     quality,
     secret_scan,
+    surrogates,
     token_table,
 )
 from tessera.llm.storage import saved
@@ -90,3 +92,13 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training example for each of its participants."""
     return perspectives.perspectives(read_table(spark, folder, "conversations", "conv_id", "turn", "role", "text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings", "vec_id", "embedding"), F.col("id") % 20 == 0)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.pseudonymised(read_table(spark, folder, "documents", "doc_id", "text"), "corpus")

@@ -17,12 +17,12 @@ from tessera.llm.matches import matches
 
 #: Kind, pattern, the group that holds the secret, and how many characters that needs.
 KNOWN_FORMS = (
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", r"""(?i)(?=[aps-t])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
-    ("hex", r"[0-9a-f]{24,}", 0, 24),
+    ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
 )
 #: Strings that the models judge: long runs of the characters that keys, hashes and identifiers are written in.
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+_CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 
 
 def _pairs(token: Column) -> Column:
@@ -35,7 +35,9 @@ def _pairs(token: Column) -> Column:
 def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples for ``fit`` from a corpus itself: ``token`` and ``secret``, whether it is of a known form."""
     text = F.col(text_col)
-    secrets = F.concat(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for _, pattern, group, _ in KNOWN_FORMS))
+    none = F.expr("cast(array() as array<string>)")
+    secrets = F.concat(*(F.when(text.rlike(pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))).otherwise(none)
+                         for _, pattern, group, _ in KNOWN_FORMS))
     token = docs.select(F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0)).alias("tokens"), secrets.alias("secrets"))
     return token.select(F.explode("tokens").alias("token"), "secrets").select(
         "token", F.array_contains("secrets", F.col("token")).alias("secret"))
