@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, pattern: str, *, group: int = 0) -> Column:
+def matches(text: Column, pattern: str, has: Column, *, group: int = 0) -> Column:
     """All leftmost matches of ``pattern`` that don't overlap: an array of ``start``, ``end`` and ``found``.
 
     Positions count code points from 0, with the end exclusive; ``found`` is the text of ``group``. The pattern must
-    not match an empty string.
+    not match an empty string. Texts that fail the test ``has`` have no matches.
     """
     between = F.split(text, pattern, -1)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -23,4 +23,4 @@ def matches(text: Column, pattern: str, *, group: int = 0) -> Column:
         return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(part["whole"])).alias("end"),
                                                part["found"].alias("found"))))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, empty, add)).otherwise(empty)
+    return F.when(has, F.aggregate(parts, empty, add)).otherwise(empty)

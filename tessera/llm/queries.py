@@ -82,8 +82,8 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, a digest of their places, and all places."""
     documents = read_table(spark, folder, "documents", "doc_id", "text")
     model = secret_scan.fit(secret_scan.labelled_strings(documents))
-    found = documents.select("doc_id", secret_scan.secret_spans(F.col("text"), model).alias("found"))
-    counts = [secret_scan.number_of(F.col("found"), kind).alias(f"n_{kind}") for kind, *_ in secret_scan.KNOWN_FORMS]
+    found = secret_scan.with_secrets(documents, model, "found")
+    counts = [secret_scan.number_of(F.col("found"), kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]]
     known = F.filter("found", lambda s: s["kind"] != "random")
     return found.select("doc_id", *counts, F.sha2(secret_scan.as_text(known), 256).alias("base_sha256"),
                         secret_scan.as_text(F.col("found")).alias("spans"))

@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.matches import matches
+from tessera.llm.storage import free_name
 
-#: Kind, pattern, the group that holds the secret, and how many characters that needs.
-KNOWN_FORMS = (
-    ("assign", r"""(?i)(?=[aps-t])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
-    ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
-)
+#: An assigned secret: its second group, which needs this many characters.
+_ASSIGNED = r"""(?i)(?=[aps-t])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNED_LENGTH = 6
 #: Strings that the models judge: long runs of the characters that keys, hashes and identifiers are written in.
-_CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+_LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+#: Known forms that can only stand within such a string.
+_WITHIN_LONG = {"access": "AKIA[A-Z0-9]{16,}", "hex": "(?<![0-9a-f])[0-9a-f]{24,}+"}
+#: All kinds of spans, in the order in which those with one start are listed.
+KINDS = ("assign", "access", "hex", "random")
 
 
 def _pairs(token: Column) -> Column:
@@ -32,15 +35,22 @@ def _pairs(token: Column) -> Column:
                       lambda a, b: a * 128 + b)
 
 
+def _screened(docs: DataFrame, text_col: str) -> tuple[DataFrame, Column, Column, Column]:
+    """``docs`` with two notes per text, the text, and these notes: whether it has long strings and assigned secrets."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    long, assigned = free_name(docs, "has_long"), free_name(docs, "has_assigned")
+    screened = docs.withColumns({long: text.rlike(_LONG), assigned: text.rlike("[:=]") & text.rlike(_ASSIGNED)})
+    return screened, text, F.col(long), F.col(assigned)
+
+
 def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Samples for ``fit`` from a corpus itself: ``token`` and ``secret``, whether it is of a known form."""
-    text = F.col(text_col)
-    none = F.expr("cast(array() as array<string>)")
-    secrets = F.concat(*(F.when(text.rlike(pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))).otherwise(none)
-                         for _, pattern, group, _ in KNOWN_FORMS))
-    token = docs.select(F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0)).alias("tokens"), secrets.alias("secrets"))
-    return token.select(F.explode("tokens").alias("token"), "secrets").select(
-        "token", F.array_contains("secrets", F.col("token")).alias("secret"))
+    """Samples for ``fit`` from a corpus itself: ``token``, each long string, and ``secret``, whether it is of a known form."""
+    screened, text, long, assigned = _screened(docs.select(text_col), text_col)
+    values = F.when(assigned, F.regexp_extract_all(text, F.lit(_ASSIGNED), F.lit(2))).otherwise(F.expr("cast(array() as array<string>)"))
+    token = F.col("token")
+    return (screened.filter(long)
+            .select(F.explode(F.regexp_extract_all(text, F.lit(_LONG), F.lit(0))).alias("token"), values.alias("values"))
+            .select("token", (F.array_contains("values", token) | token.rlike("|".join(_WITHIN_LONG.values()))).alias("secret")))
 
 
 def fit(samples: DataFrame) -> list[float]:
@@ -61,35 +71,44 @@ def fit(samples: DataFrame) -> list[float]:
     return [a - b for a, b in zip(logs(counts[True]), logs(counts[False]), strict=True)]
 
 
-def _span(match: Column, order: int, kind: str) -> Column:
-    return F.struct(match["start"].alias("start"), F.lit(order).alias("order"), match["end"].alias("end"),
-                    F.lit(kind).alias("kind"))
+def _span(match: Column, kind: str, offset: Column | int = 0) -> Column:
+    return F.struct((match["start"] + offset).alias("start"), F.lit(KINDS.index(kind)).alias("order"),
+                    (match["end"] + offset).alias("end"), F.lit(kind).alias("kind"))
 
 
-def _known(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    long_enough = F.filter(matches(text, pattern, group=group), lambda m: F.length(m["found"]) >= least)
-    return F.transform(long_enough, lambda m: _span(m, order, kind))
+def _within(long: Column, kind: str) -> Column:
+    """Spans of a known form in all long strings."""
+    return F.flatten(F.transform(long, lambda string: F.transform(
+        matches(string["found"], _WITHIN_LONG[kind], string["found"].rlike(_WITHIN_LONG[kind])),
+        lambda m: _span(m, kind, string["start"]))))
 
 
-def secret_spans(text: Column, model: list[float], least: float = 0.7) -> Column:
-    """All secrets in a text: an array of ``start``, ``order``, ``end`` and ``kind``, by start and kind.
+def with_secrets(docs: DataFrame, model: list[float], into: str = "secrets", *, text_col: str = "text",
+                 least: float = 0.7) -> DataFrame:
+    """``docs`` with all secrets in each text: an array of ``start``, ``order``, ``end`` and ``kind``, by start and kind.
 
     Spans of the known forms are always there. A string counts as ``random`` where it overlaps none of those and its
-    log-likelihood ratio is at least ``least`` per pair of characters. A null text has no secrets.
+    log-likelihood ratio is at least ``least`` per pair of characters. A null text has no secrets. A column already
+    named ``into`` is replaced.
     """
-    text = F.coalesce(text, F.lit(""))
-
-    known = F.concat(*(_known(text, order, *form) for order, form in enumerate(KNOWN_FORMS)))
-    ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")
+    docs = docs.drop(into)
+    screened, text, has_long, has_assigned = _screened(docs, text_col)
+    ratios = F.lit(np.array(model))  # one constant of the plan
 
-    def random(match: Column) -> Column:
-        pairs = _pairs(match["found"])
+    def looks_random(string: Column) -> Column:
+        pairs = _pairs(string["found"])
         total = F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.element_at(ratios, pair + 1))
         return total >= F.size(pairs) * least
 
-    guessed = F.transform(F.filter(matches(text, _CANDIDATE), random), lambda m: _span(m, len(KNOWN_FORMS), "random"))
-    return F.array_sort(F.concat(known, F.filter(
-        guessed, lambda g: ~F.exists(known, lambda k: (k["start"] < g["end"]) & (g["start"] < k["end"])))))
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    long, known = free_name(screened, "long_strings"), free_name(screened, "known_forms")
+    found = screened.select("*", matches(text, _LONG, has_long).alias(long))
+    assigned = F.transform(F.filter(matches(text, _ASSIGNED, has_assigned, group=2), lambda m: F.length(m["found"]) >= _ASSIGNED_LENGTH),
+                           lambda m: _span(m, "assign"))
+    found = found.select("*", F.concat(assigned, *(_within(F.col(long), kind) for kind in _WITHIN_LONG)).alias(known))
+    others = F.filter(F.transform(F.filter(long, looks_random), lambda m: _span(m, "random")), lambda g: ~F.exists(
+        known, lambda k: (k["start"] < g["end"]) & (g["start"] < k["end"])))
+    return found.select(*own, F.array_sort(F.concat(known, others)).alias(into))
 
 
 def as_text(spans: Column) -> Column:
