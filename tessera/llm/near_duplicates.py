@@ -5,8 +5,8 @@ and one from the second is a table key, so ``keys`` squared tables cost only ``2
 that share a table key are candidates, and a candidate is linked only after comparing the full shingle sets.
 
 Copies don't multiply the work. Texts with equal shingle sets are one text from the start. Then each text is
-compared with only the first text of a few tables; what is linked by that needs no further comparison, and only
-table keys that still join different groups are searched for all their pairs.
+compared with only one head of its tables; what is linked by that needs no further comparison, and only table keys
+that still join different groups are searched for all their pairs.
 """
 
 from __future__ import annotations
@@ -84,10 +84,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _grouped(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """``texts`` (id, keys) with the smallest id of each one's linked group."""
+    """``texts`` with the smallest id of each one's linked ``group``."""
     found = components(links)
-    return texts.join(found, texts["id"] == found["node"], "left").select(
-        "id", "keys", F.coalesce("root", "id").alias("group"))
+    return saved(texts.drop("group").join(found, texts["id"] == found["node"], "left")
+                 .withColumn("group", F.coalesce("root", "id")).drop("node", "root"), "groups")
+
+
+def _open_pairs(grouped: DataFrame, keys: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts that share a table key but no group yet, each pair once.
+
+    Texts meet on the keys of the first collection. A pair counts at the first key they share there, and only if they
+    share one of the second collection too.
+    """
+    key = grouped.select("id", "group", "keys", F.posexplode(F.slice("keys", 1, keys)).alias("place", "key"))
+    mixed = key.groupBy("place", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    one = key.join(mixed.select("place", "key"), ["place", "key"])
+    other = one.select("place", "key", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "keys")))
+    same = F.zip_with("keys", "other_keys", lambda x, y: x == y)
+    return one.join(other, ["place", "key"]).filter(
+        (F.col("group") < F.col("other_group")) & (F.array_position(same, True) == F.col("place") + 1)
+        & F.array_contains(F.slice(same, keys + 1, keys), True)).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -122,35 +138,23 @@ def _linked_groups(texts: DataFrame, source: DataFrame, shingle_words: int, perc
     """Groups of linked texts: ``id`` and ``group`` for each of ``texts`` (id, keys)."""
     # Only a text that shares keys of both collections can share a table key; all others are done.
     key = texts.select("id", F.posexplode("keys").alias("place", "key"))
-    shared = key.groupBy("place", "key").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    shared = key.groupBy("place", "key").agg(F.count("*").alias("n")).filter("n > 1")
     candidates = (key.join(shared, ["place", "key"]).groupBy("id")
-                  .agg(F.min("place").alias("low"), F.max("place").alias("high"))
-                  .filter((F.col("low") < keys) & (F.col("high") >= keys)).select("id"))
+                  .agg(F.min("place").alias("low"), F.max("place").alias("high"), F.sum("n").alias("weight"))
+                  .filter((F.col("low") < keys) & (F.col("high") >= keys)).select("id", "weight"))
     texts = saved(texts.join(candidates, "id"), "candidates")
     sets = saved(_shingle_sets(source.join(texts.select("id"), "id", "left_semi").dropDuplicates(["id"]), shingle_words),
                  "shingles")
 
-    # First each text meets the first text of the tables that pair equal places of both collections.
-    table = texts.select("id", F.explode(F.transform(F.sequence(F.lit(1), F.lit(keys)), lambda k: F.xxhash64(
+    # First each text meets one head of the tables that pair equal places of both collections: the text of most weight.
+    # The text that others were copied from shares more keys than its copies do among themselves, so it is their head.
+    table = texts.select("id", "weight", F.explode(F.transform(F.sequence(F.lit(1), F.lit(keys)), lambda k: F.xxhash64(
         k, F.element_at("keys", k), F.element_at("keys", k + keys)))).alias("table_key"))
-    heads = table.groupBy("table_key").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    met = (table.join(heads, "table_key").filter("id <> head").groupBy("id", "head").agg(F.count("*").alias("times"))
-           .groupBy("id").agg(F.max(F.struct("times", F.negative("head").alias("order"), "head")).alias("best")))
-    links = saved(_linked(met.select(F.col("id").alias("a"), F.col("best.head").alias("b")), sets, percent), "links")
-    grouped = saved(_grouped(texts, links), "groups")
-
-    # Then all tables, but only for keys that texts of different groups share.
-    key = grouped.select("id", "group", F.posexplode("keys").alias("place", "key"))
-    mixed = key.groupBy("place", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    parts = (key.join(mixed.select("place", "key"), ["place", "key"]).groupBy("id", "group")
-             .agg(F.collect_list(F.when(F.col("place") < keys, F.struct("place", "key"))).alias("first"),
-                  F.collect_list(F.when(F.col("place") >= keys, F.struct("place", "key"))).alias("second")))
-    table = parts.select("id", "group", F.explode("first").alias("x"), "second").select(
-        "id", "group", "x", F.explode("second").alias("y")).select("id", "group", F.xxhash64("x", "y").alias("table_key"))
-    open_keys = table.groupBy("table_key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    table = saved(table.join(open_keys.select("table_key"), "table_key"), "tables")
-    other = table.select("table_key", F.col("id").alias("b"), F.col("group").alias("group_b"))
-    pairs = (table.withColumnRenamed("id", "a").join(other, "table_key").filter(F.col("group") < F.col("group_b"))
-             .select("a", "b").distinct())
-    links = links.unionByName(_linked(pairs, sets, percent))
-    return _grouped(texts, links).select("id", "group")
+    heads = table.groupBy("table_key").agg(F.max(F.struct("weight", "id")).alias("head"), F.count("*").alias("n")).filter("n > 1")
+    met = (table.join(heads, "table_key").filter("id <> head.id").groupBy("id")
+           .agg(F.max("head").alias("head")).select(F.col("id").alias("a"), F.col("head.id").alias("b")))
+    links = saved(_linked(met, sets, percent), "links")
+
+    # Then all pairs in what the tables still join across groups.
+    pairs = saved(_open_pairs(_grouped(texts, links), keys), "pairs")
+    return _grouped(texts, links.unionByName(_linked(pairs, sets, percent))).select("id", "group")
