@@ -345,6 +345,7 @@ def _guard_values(cells: DataFrame, checks: DataFrame) -> DataFrame:
     return latest(cells.join(guards, on=list(COLUMN_KEY), how="left_semi")).select(
         *[F.col(c).alias(g) for g, c in zip(_GUARD_KEY, COLUMN_KEY)],
         F.col("value").alias("guard_value"),
+        F.col("version").alias("guard_version"),
         F.lit(True).alias("guard_present"),
     )
 
@@ -381,7 +382,7 @@ def put_if_equals(cells: DataFrame, checks: DataFrame) -> DataFrame:
     return check_outcomes(cells, checks.where(F.col("expected").isNotNull()))
 
 
-_REPLAY_COLUMNS = ("row_key", "_group_family", "_group_qualifier", "_kind", "seq", "family", "qualifier", "value",
+_REPLAY_COLUMNS = ("row_key", "_group_family", "_group_qualifier", "_kind", "seq", "family", "qualifier", "version", "value",
                    "check_family", "check_qualifier", "expected")
 _SEED, _REQUEST = 0, 1
 _ABSENT = object()
@@ -400,22 +401,23 @@ def _replay_logs(batches):
     current, state = _ABSENT, {}
     for batch in batches:
         seqs, statuses = [], []
-        for row, group_family, group_qualifier, kind, seq, family, qualifier, value, check_family, \
+        for row, group_family, group_qualifier, kind, seq, family, qualifier, version, value, check_family, \
                 check_qualifier, expected in zip(*(batch[c] for c in _REPLAY_COLUMNS)):
             group = (row, None if _is_null(group_family) else group_family,
                      None if _is_null(group_qualifier) else group_qualifier)
             if group != current:
                 current, state = group, {}
+            put = (version, None if _is_null(value) else value)
             if kind == _SEED:
-                state[(family, qualifier)] = None if _is_null(value) else value
+                state[(family, qualifier)] = put
                 continue
-            guard = state.get((check_family, check_qualifier), _ABSENT)
+            _, guard = state.get((check_family, check_qualifier), (None, _ABSENT))
             if _is_null(expected):
                 ok = guard is _ABSENT or guard == ""
             else:
                 ok = guard is not _ABSENT and guard == expected
-            if ok:
-                state[(family, qualifier)] = None if _is_null(value) else value
+            if ok and ((family, qualifier) not in state or version >= state[(family, qualifier)][0]):
+                state[(family, qualifier)] = put
             seqs.append(int(seq))
             statuses.append(APPLIED if ok else SKIPPED)
         yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "status": pd.Series(statuses, dtype=object)})
@@ -468,15 +470,17 @@ def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
         F.col("check_row_key").alias("row_key"),
         F.col("check_family").alias("family"),
         F.col("check_qualifier").alias("qualifier"),
+        F.col("guard_version").alias("version"),
         F.col("guard_value").alias("value"),
     ).join(independent, on=["row_key", "family", "qualifier"], how="left").select(
         "row_key",
         F.when(F.col("_independent"), F.col("family")).alias("_group_family"),
         F.when(F.col("_independent"), F.col("qualifier")).alias("_group_qualifier"),
         F.lit(_SEED).alias("_kind"),
-        F.lit(None).cast("bigint").alias("seq"),
+        F.lit(0).cast("bigint").alias("seq"),  # not null, so that pandas keeps whole numbers
         "family",
         "qualifier",
+        "version",
         "value",
         none.alias("check_family"),
         none.alias("check_qualifier"),
@@ -492,6 +496,7 @@ def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
         F.col("r.seq").cast("bigint").alias("seq"),
         F.col("r.family").alias("family"),
         F.col("r.qualifier").alias("qualifier"),
+        F.col("r.version").cast("bigint").alias("version"),
         F.col("r.value").alias("value"),
         F.col("r.check_family").alias("check_family"),
         F.col("r.check_qualifier").alias("check_qualifier"),
@@ -509,10 +514,12 @@ def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
 def apply_conditional_puts(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply an ordered log of conditional puts: ``(new table, outcomes)``.
 
-    The new table is every stored cell plus every applied put. Versions of
-    the log's puts rise with ``seq`` and exceed the stored ones, so an
-    applied put becomes its column's latest version.
+    The new table is every stored cell plus every applied put; a put with the
+    key and version of a stored cell or of an earlier put replaces it.
     """
     outcomes = conditional_put_outcomes(cells, checks)
     applied = checks.join(outcomes.where(F.col("status") == APPLIED).select("seq"), on="seq", how="left_semi")
-    return cells_only(cells).unionByName(cells_only(applied)), outcomes
+    version = [*COLUMN_KEY, "version"]
+    last = applied.groupBy(*version).agg(F.max_by("value", "seq").alias("value"))
+    kept = cells_only(cells).join(last.select(*version), on=version, how="left_anti")
+    return cells_only(kept).unionByName(cells_only(last)), outcomes

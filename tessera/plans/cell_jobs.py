@@ -39,6 +39,7 @@ def read_report(spark: SparkSession, root: str, name: str, version: int | None =
 
 
 def _step(spark: SparkSession, root: str, tag: str, build: Callable[[], tuple[DataFrame, dict]]) -> int:
+    """Commit one step of a job. ``tag`` names the job's batch: the same batch again changes nothing, another one is applied."""
     done = tables.find_tag(spark, root, tag)
     if done is not None:
         return done
@@ -47,14 +48,14 @@ def _step(spark: SparkSession, root: str, tag: str, build: Callable[[], tuple[Da
 
 
 def cell_put_job(spark: SparkSession, cells_path: str, updates: DataFrame, out_root: str,
-                 job_id: str = "put-rows") -> DataFrame:
+                 job_id: str) -> DataFrame:
     """Store wide profile rows as ``info`` cells and commit the merged table."""
     v = _step(spark, out_root, job_id, lambda: (ops.put_rows(read_cells(spark, cells_path), updates), {}))
     return read_cells(spark, out_root, v)
 
 
 def cell_put_list_job(spark: SparkSession, cells_path: str, puts: DataFrame, out_root: str,
-                      job_id: str = "put-list") -> DataFrame:
+                      job_id: str) -> DataFrame:
     """Validate and commit a batch of single-cell puts; invalid puts are reported, not applied."""
     v = _step(
         spark, out_root, job_id,
@@ -69,7 +70,7 @@ def cell_get_job(spark: SparkSession, cells_path: str, row_key: str, family: str
 
 
 def cell_batch_job(spark: SparkSession, cells_path: str, puts: DataFrame, gets: DataFrame, deletes: DataFrame,
-                   out_root: str, job_id: str = "batch") -> DataFrame:
+                   out_root: str, job_id: str) -> DataFrame:
     """Puts, then reads against the put result, then deletes; commits after each write step.
 
     Returns the read answers ``(request_id, version, value)`` as stored in the
@@ -93,7 +94,7 @@ def cell_batch_job(spark: SparkSession, cells_path: str, puts: DataFrame, gets:
 
 
 def cell_buffered_put_job(spark: SparkSession, cells_path: str, puts: DataFrame, gets: DataFrame, out_root: str,
-                          job_id: str = "buffered") -> DataFrame:
+                          job_id: str) -> DataFrame:
     """Read, commit a put batch, read again from storage: ``(request_id, value_before, value_after)``.
 
     The first read is written out before the commit, so it sees only the
@@ -115,7 +116,7 @@ def cell_buffered_put_job(spark: SparkSession, cells_path: str, puts: DataFrame,
 
 
 def cell_conditional_put_job(spark: SparkSession, cells_path: str, checks: DataFrame, out_root: str,
-                             job_id: str = "check-and-put") -> DataFrame:
+                             job_id: str) -> DataFrame:
     """Apply an ordered log of conditional puts and commit; outcomes go to the reports."""
     def build():
         table, outcomes = ops.apply_conditional_puts(read_cells(spark, cells_path), checks)
@@ -126,7 +127,7 @@ def cell_conditional_put_job(spark: SparkSession, cells_path: str, checks: DataF
 
 
 def cell_change_apply_job(spark: SparkSession, cells_path: str, puts: DataFrame, deletes: DataFrame,
-                          checks: DataFrame, out_root: str, job_id: str = "changes") -> DataFrame:
+                          checks: DataFrame, out_root: str, job_id: str) -> DataFrame:
     """Puts, then deletes, then conditional puts, each step committed; returns the final table."""
     v1 = _step(
         spark, out_root, f"{job_id}/puts",
@@ -146,14 +147,14 @@ def cell_change_apply_job(spark: SparkSession, cells_path: str, puts: DataFrame,
     return read_cells(spark, out_root, v3)
 
 
-def cell_table_roundtrip(spark: SparkSession, cells: DataFrame, out_root: str, job_id: str = "copy") -> DataFrame:
+def cell_table_roundtrip(spark: SparkSession, cells: DataFrame, out_root: str, job_id: str) -> DataFrame:
     """Commit a cell table to a new path, ordered by row key, and open it again."""
     v = _step(spark, out_root, job_id, lambda: (cells, {}))
     return read_cells(spark, out_root, v)
 
 
-def cell_version_retention_job(spark: SparkSession, cells_path: str, out_root: str, max_versions: int = 3,
-                               job_id: str = "retention") -> DataFrame:
+def cell_version_retention_job(spark: SparkSession, cells_path: str, out_root: str, max_versions: int,
+                               job_id: str) -> DataFrame:
     """Prune every column to its newest ``max_versions`` versions and commit the result."""
     v = _step(spark, out_root, f"{job_id}-{max_versions}",
               lambda: (ops.retain_versions(read_cells(spark, cells_path), max_versions), {}))

@@ -53,7 +53,7 @@ def apply_deletes(spark: SparkSession, folder: str) -> DataFrame:
 def put_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the put batch; invalid puts are reported, not applied."""
     return cell_jobs.cell_put_list_job(spark, inputs.cells_path(folder), inputs.cell_puts(spark, folder),
-                                       fresh_dir(spark, "put_cells"))
+                                       fresh_dir(spark, "put_cells"), "put_cells")
 
 
 def put_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +116,8 @@ def cell_version_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_version_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The newest three versions of each column, committed as a new table version."""
-    return cell_jobs.cell_version_retention_job(spark, inputs.cells_path(folder), fresh_dir(spark, "retention"), 3)
+    return cell_jobs.cell_version_retention_job(spark, inputs.cells_path(folder), fresh_dir(spark, "retention"), 3,
+                                                "newest-three")
 
 
 def put_if_absent(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +131,8 @@ def put_if_equals(spark: SparkSession, folder: str) -> DataFrame:
 def apply_conditional_puts(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes of the ordered conditional-put log; the updated table is committed beside them."""
     root = fresh_dir(spark, "conditional_puts")
-    cell_jobs.cell_conditional_put_job(spark, inputs.cells_path(folder), inputs.cell_checks(spark, folder), root)
+    cell_jobs.cell_conditional_put_job(spark, inputs.cells_path(folder), inputs.cell_checks(spark, folder), root,
+                                       "conditional_puts")
     return cell_jobs.read_report(spark, root, "outcomes")
 
 
@@ -138,12 +140,12 @@ def apply_conditional_puts(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_put_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_put_job(spark, inputs.cells_path(folder), inputs.profile_updates(spark, folder),
-                                  fresh_dir(spark, "cell_put_job"))
+                                  fresh_dir(spark, "cell_put_job"), "cell_put_job")
 
 
 def cell_put_list_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_put_list_job(spark, inputs.cells_path(folder), inputs.cell_puts(spark, folder),
-                                       fresh_dir(spark, "cell_put_list_job"))
+                                       fresh_dir(spark, "cell_put_list_job"), "cell_put_list_job")
 
 
 def cell_get_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,31 +155,31 @@ def cell_get_job(spark: SparkSession, folder: str) -> DataFrame:
 def cell_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_batch_job(
         spark, inputs.cells_path(folder), inputs.cell_puts(spark, folder), inputs.cell_gets(spark, folder),
-        inputs.cell_deletes(spark, folder), fresh_dir(spark, "cell_batch_job"),
+        inputs.cell_deletes(spark, folder), fresh_dir(spark, "cell_batch_job"), "cell_batch_job",
     )
 
 
 def cell_buffered_put_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_buffered_put_job(
         spark, inputs.cells_path(folder), inputs.cell_puts(spark, folder), inputs.cell_gets(spark, folder),
-        fresh_dir(spark, "cell_buffered_put_job"),
+        fresh_dir(spark, "cell_buffered_put_job"), "cell_buffered_put_job",
     )
 
 
 def cell_conditional_put_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_conditional_put_job(spark, inputs.cells_path(folder), inputs.cell_checks(spark, folder),
-                                              fresh_dir(spark, "cell_conditional_put_job"))
+                                              fresh_dir(spark, "cell_conditional_put_job"), "cell_conditional_put_job")
 
 
 def cell_change_apply_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_change_apply_job(
         spark, inputs.cells_path(folder), inputs.cell_puts(spark, folder), inputs.cell_deletes(spark, folder),
-        inputs.cell_checks(spark, folder), fresh_dir(spark, "cell_change_apply_job"),
+        inputs.cell_checks(spark, folder), fresh_dir(spark, "cell_change_apply_job"), "cell_change_apply_job",
     )
 
 
 def cell_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    return cell_jobs.cell_table_roundtrip(spark, _cells(spark, folder), fresh_dir(spark, "cell_table_copy"))
+    return cell_jobs.cell_table_roundtrip(spark, _cells(spark, folder), fresh_dir(spark, "cell_table_copy"), "cell_table_copy")
 
 
 # --- expected results as DuckDB SQL, over ``cells`` and the request tables -------------

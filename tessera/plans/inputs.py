@@ -10,21 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """``df``, spread round-robin over the session's cores when its scan yields fewer tasks than that.
-
-    Parsing and tokenizing cost CPU per line. A table stored as a few large
-    row groups scans in a few tasks, which would leave most cores idle; here
-    those rows are spread before the expensive expressions. A large table
-    scans in far more tasks than there are cores, so it is returned as it is
-    and no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 

@@ -22,7 +22,7 @@ def _raw(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, folder: str, main_only: bool = False) -> DataFrame:
-    return pv.clean_pageviews(inputs.spread_narrow_scan(_raw(spark, folder, "line")), main_only=main_only)
+    return pv.clean_pageviews(_raw(spark, folder, "line"), main_only=main_only)
 
 
 def _totals(spark: SparkSession, folder: str, main_only: bool = False) -> DataFrame:
@@ -156,12 +156,12 @@ def hourly_language_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Page totals staged as ``language title<TAB>n_records visits`` text and read back."""
-    return pageview_jobs.page_totals_job(_raw(spark, folder, "line"), fresh_dir(spark, "page_totals_job"))
+    return pageview_jobs.page_totals_job(_raw(spark, folder, "line"), fresh_dir(spark, "page_totals_job"), "page_totals_job")
 
 
 def page_totals_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Page totals written as staged text lines and loaded back into typed rows."""
-    return pageview_jobs.page_totals_job(_raw(spark, folder, "line"), fresh_dir(spark, "page_totals_text"))
+    return pageview_jobs.page_totals_job(_raw(spark, folder, "line"), fresh_dir(spark, "page_totals_text"), "page_totals_text")
 
 
 def named_output_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,12 +171,12 @@ def named_output_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_popularity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Three-stage distinct-title report, written as sorted text."""
-    return pageview_jobs.language_popularity_job(_raw(spark, folder, "line"), fresh_dir(spark, "language_popularity"))
+    return pageview_jobs.language_popularity_job(_raw(spark, folder, "line"), fresh_dir(spark, "language_popularity"), "language_popularity")
 
 
 def language_average_job(spark: SparkSession, folder: str) -> DataFrame:
     """Three-stage mean-visits report, written as sorted text."""
-    return pageview_jobs.language_average_job(_raw(spark, folder, "line"), fresh_dir(spark, "language_average"))
+    return pageview_jobs.language_average_job(_raw(spark, folder, "line"), fresh_dir(spark, "language_average"), "language_average")
 
 
 # --- expected results as DuckDB SQL, over the table ``pageview_lines`` -----------------

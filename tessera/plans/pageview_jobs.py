@@ -23,36 +23,39 @@ from tessera.sources.text import kv_line, read_lines_in_order, write_sorted_text
 TOTALS_STAGE = "page_totals"
 METRIC_STAGE = "per_language"
 REPORT_STAGE = "report"
+_RUN_FILE = "_RUN"
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+def publish(spark: SparkSession, path: str, run_id: str, write: Callable[[str], None]) -> str:
     """Run ``write`` into a staging folder beside ``path`` and rename it to ``path``.
 
-    When ``path`` already holds a finished output (a ``_SUCCESS`` marker), it
-    is kept and nothing is written.
+    When ``path`` already holds the finished output of ``run_id``, it is kept
+    and nothing is written. The output of another run is never reused.
     """
-    if fs.exists(spark, f"{path}/_SUCCESS"):
-        return path
     if fs.exists(spark, path):
-        raise FileExistsError(f"{path} exists but holds no finished output")
+        marker = f"{path}/{_RUN_FILE}"
+        if fs.exists(spark, marker) and fs.read_string(spark, marker) == run_id:
+            return path
+        raise FileExistsError(f"{path} exists but holds no finished output of run {run_id}")
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     write(staging)
+    fs.write_string(spark, f"{staging}/{_RUN_FILE}", run_id)
     fs.rename(spark, staging, path)
     return path
 
 
-def page_totals_job(lines: DataFrame, out_path: str, line_col: str = "line") -> DataFrame:
+def page_totals_job(lines: DataFrame, out_path: str, run_id: str, line_col: str = "line") -> DataFrame:
     """Clean raw log lines, total them per page and stage the totals as text at ``out_path``.
 
     Returns the totals read back from the staged text.
     """
     spark = lines.sparkSession
     totals = pv.page_totals(pv.clean_pageviews(lines, line_col))
-    publish(spark, out_path, lambda p: write_page_totals(totals, p))
+    publish(spark, out_path, run_id, lambda p: write_page_totals(totals, p))
     return read_page_totals(spark, out_path)
 
 
-def _report(lines: DataFrame, work_dir: str, name: str, metric_of: Callable[[DataFrame], DataFrame],
+def _report(lines: DataFrame, work_dir: str, run_id: str, name: str, metric_of: Callable[[DataFrame], DataFrame],
             metric: str, metric_type: str, line_col: str) -> DataFrame:
     spark = lines.sparkSession
     totals_path = f"{work_dir}/{TOTALS_STAGE}"
@@ -60,14 +63,14 @@ def _report(lines: DataFrame, work_dir: str, name: str, metric_of: Callable[[Dat
     report_path = f"{work_dir}/{REPORT_STAGE}"
 
     # Stage 1: page totals staged as text.
-    totals = page_totals_job(lines, totals_path, line_col)
+    totals = page_totals_job(lines, totals_path, run_id, line_col)
     # Stage 2: the per-language metric saved under its name.
     per_language = metric_of(totals)
-    publish(spark, named_path, lambda p: write_named({name: (per_language, "language", metric)}, p))
+    publish(spark, named_path, run_id, lambda p: write_named({name: (per_language, "language", metric)}, p))
     # Stage 3: read back only that name and write the ranked report.
     ranked = read_named(spark, named_path, name, "language", metric, metric_type)
     order = [F.col(metric).desc(), F.col("language").asc()]
-    publish(spark, report_path, lambda p: write_sorted_text(ranked, kv_line(metric, "language"), order, p))
+    publish(spark, report_path, run_id, lambda p: write_sorted_text(ranked, kv_line(metric, "language"), order, p))
 
     in_order = read_lines_in_order(spark, report_path)
     f = in_order.select("pos", whitespace_fields("line").alias("f"))
@@ -78,22 +81,22 @@ def _report(lines: DataFrame, work_dir: str, name: str, metric_of: Callable[[Dat
     ).drop("pos")
 
 
-def language_popularity_job(lines: DataFrame, work_dir: str, line_col: str = "line") -> DataFrame:
+def language_popularity_job(lines: DataFrame, work_dir: str, run_id: str, line_col: str = "line") -> DataFrame:
     """Three-stage report of distinct titles per language: ``(n_titles, language)`` in report order.
 
     Stages: page totals as text; per-language counts under the name
     ``titles``; the report as ``n_titles<TAB>language`` lines.
     """
-    return _report(lines, work_dir, "titles", pv.titles_per_language, "n_titles", "long", line_col)
+    return _report(lines, work_dir, run_id, "titles", pv.titles_per_language, "n_titles", "long", line_col)
 
 
-def language_average_job(lines: DataFrame, work_dir: str, line_col: str = "line") -> DataFrame:
+def language_average_job(lines: DataFrame, work_dir: str, run_id: str, line_col: str = "line") -> DataFrame:
     """Three-stage report of mean visits per distinct title: ``(avg_visits, language)`` in report order.
 
     Stages: page totals as text; per-language means under the name
     ``average``; the report as ``avg_visits<TAB>language`` lines.
     """
-    return _report(lines, work_dir, "average", pv.avg_visits_per_language, "avg_visits", "double", line_col)
+    return _report(lines, work_dir, run_id, "average", pv.avg_visits_per_language, "avg_visits", "double", line_col)
 
 
 def named_output_roundtrip(totals: DataFrame, out_path: str) -> DataFrame:
@@ -117,7 +120,7 @@ def validation_job(lines: DataFrame, quarantine_path: str, line_col: str = "line
     """
     statuses = pv.validate_pageview_lines(lines, line_col, keep=[*keep, line_col])
     rejected = statuses.where(F.col("status").isin(pv.STATUS_SHORT, pv.STATUS_EXCLUDED))
-    publish(lines.sparkSession, quarantine_path, lambda p: rejected.write.parquet(p))
+    publish(lines.sparkSession, quarantine_path, "quarantine", lambda p: rejected.write.parquet(p))
     return statuses.select(*keep, "status")
 
 

@@ -8,27 +8,26 @@ Each log line ``(file_name, line_no)`` must count once, as its earliest
 copy. A streaming aggregation keyed on the line keeps that earliest copy in
 Spark's state store; an event-time watermark on the hour named in the file
 name bounds the state, since once the watermark passes an hour no on-time
-copy of its lines can still arrive. In update mode every micro-batch hands the sink the lines
-it touched with their earliest copy so far. The sink counts a line only when
-that copy arrived after the stored arrival horizon, which is the latest arrival
-already merged: as the stream is in arrival order, that is exactly the
-batch in which the line first appeared. The horizon is committed with the
-totals, so a restart resumes without double counting.
+copy of its lines can still arrive. In update mode every
+micro-batch hands the sink the lines it touched, with the times of the first
+and the last micro-batch that saw them. The sink counts a line only when both
+are the same, which is exactly in the batch in which the line first appeared.
+A batch that runs again after a stop keeps its time, so nothing is counted
+twice or left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import pageviews as pv
-from tessera.sources import fs, tables
+from tessera.sources import tables
 from tessera.streaming.sinks import batch_tag, open_or_empty, run_to_end
 
 HOURLY_TOTALS_SCHEMA = "file_hour timestamp_ntz, language string, title string, n_records bigint, visits bigint"
 KEY = ("file_hour", "language", "title")
-_HORIZON_FILE = "_ARRIVAL_HORIZON"
 
 
 # The hour a log file covers, as written in its name: ``pagecounts-YYYYMMDD-HH0000.<host>.gz``.
@@ -37,7 +36,7 @@ _NAME_HOUR_FORMAT = "yyyyMMdd-HH"
 
 
 def earliest_copies(lines: DataFrame, lateness_hours: int = 25) -> DataFrame:
-    """Streaming rows: per log line, its earliest copy so far and its latest arrival.
+    """Streaming rows: per log line, its earliest copy so far and the batches that saw it.
 
     All copies of a line are grouped on ``(file_name, line_no)`` and the hour
     in the file name, which every copy shares even where a copy's
@@ -50,24 +49,18 @@ def earliest_copies(lines: DataFrame, lateness_hours: int = 25) -> DataFrame:
     )
     return (
         lines.withColumn("_name_hour", name_hour)
+        .withColumn("_batch_time", F.current_timestamp())
         .where(F.col("_name_hour").isNotNull())
         .withWatermark("_name_hour", f"{lateness_hours} hours")
         .groupBy("file_name", "line_no", "_name_hour")
         .agg(
             F.min(F.struct("received_at", "file_hour", "line")).alias("first"),
-            F.max("received_at").alias("last_arrival"),
+            F.min("_batch_time").alias("first_batch"),
+            F.max("_batch_time").alias("last_batch"),
         )
     )
 
 
-def _read_horizon(spark, root):
-    version = tables.latest_version(spark, root)
-    if version is None:
-        return None
-    marker = f"{tables.version_path(spark, root, version)}/{_HORIZON_FILE}"
-    return fs.read_string(spark, marker) if fs.exists(spark, marker) else None
-
-
 def _hourly_sink(root: str, lateness_hours: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -81,16 +74,7 @@ def _hourly_sink(root: str, lateness_hours: int):
 
 def _merge_batch(spark, batch: DataFrame, root: str, tag: str, lateness_hours: int) -> None:
     """Merge one batch of earliest copies into the stored hourly totals and commit it under ``tag``."""
-    horizon = _read_horizon(spark, root)
-    # The latest arrival in the batch is observed while the merge is written,
-    # so the stateful aggregation behind the batch runs once.
-    seen = Observation("arrivals")
-    arrivals = batch.select("first.*", "last_arrival").observe(
-        seen, F.max("last_arrival").cast("string").alias("latest")
-    )
-    fresh = arrivals if horizon is None else arrivals.where(
-        F.col("received_at") > F.lit(horizon).cast("timestamp_ntz")
-    )
+    fresh = batch.where(F.col("first_batch") == F.col("last_batch")).select("first.*")
     on_time = fresh.where(
         F.col("file_hour").isNotNull()
         & (F.col("received_at") <= F.col("file_hour") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
@@ -103,15 +87,7 @@ def _merge_batch(spark, batch: DataFrame, root: str, tag: str, lateness_hours: i
     merged = stored.unionByName(hourly).groupBy(*KEY).agg(
         F.sum("n_records").cast("long").alias("n_records"), F.sum("visits").cast("long").alias("visits")
     )
-    def write(path: str) -> None:
-        merged.write.parquet(path)
-        # One value per batch: the latest arrival merged so far.
-        latest = seen.get.get("latest")
-        known = [x for x in (horizon, latest) if x is not None]
-        if known:
-            fs.write_string(spark, f"{path}/{_HORIZON_FILE}", max(known))
-
-    tables.commit_with(spark, root, write, tag=tag)
+    tables.commit_with(spark, root, merged.write.parquet, tag=tag)
 
 
 def hourly_page_totals_stream(lines: DataFrame, table_root: str, checkpoint: str,

@@ -39,10 +39,3 @@ def _data_root() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(_data_root(), "sf0.001")
-
-
-def table_folders() -> list[str]:
-    """The folders every query is checked on: the smallest scale and the odd copy."""
-    root = _data_root()
-    names = ["sf0.001", "odd"]
-    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]

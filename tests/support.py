@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -70,7 +71,15 @@ def replay_conditional_puts(cells, checks):
         else:
             ok = guard is not None and guard[1] == expected
         if ok:
-            state[(rk, f, q)] = (version, value)
+            if (rk, f, q) not in state or version >= state[(rk, f, q)][0]:
+                state[(rk, f, q)] = (version, value)
             applied.append((rk, f, q, version, value))
         outcomes.append((seq, "applied" if ok else "skipped"))
     return outcomes, applied
+
+
+def table_folders() -> list[str]:
+    """The folders every query is checked on: the smallest scale and the odd copy."""
+    root = os.environ["TEST_DATA_DIR"]
+    names = ["sf0.001", "odd"]
+    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]

@@ -87,15 +87,15 @@ def test_sharded_outputs_are_disjoint_sorted_and_complete(spark, small_dir):
 def test_cell_job_rerun_finds_its_commit(spark, small_dir):
     root = os.path.join(_scratch(), "cells")
     puts = inputs.cell_puts(spark, small_dir)
-    first = cell_put_list_job(spark, inputs.cells_path(small_dir), puts, root)
-    again = cell_put_list_job(spark, inputs.cells_path(small_dir), puts, root)
+    first = cell_put_list_job(spark, inputs.cells_path(small_dir), puts, root, "monday")
+    again = cell_put_list_job(spark, inputs.cells_path(small_dir), puts, root, "monday")
     assert tables.committed_versions(spark, root) == [1]
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
 
 
 def test_stored_cell_table_is_sorted_by_key(spark, small_dir):
     root = os.path.join(_scratch(), "stored")
-    stored = cell_table_roundtrip(spark, inputs.read_table(spark, small_dir, "cells"), root)
+    stored = cell_table_roundtrip(spark, inputs.read_table(spark, small_dir, "cells"), root, "copy")
     key = ["row_key", "family", "qualifier", "version"]
     ordered = stored.withColumn("_file", F.input_file_name())
     for path in {r["_file"] for r in ordered.select("_file").distinct().collect()}:

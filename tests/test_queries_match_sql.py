@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import table_folders
 from support import assert_same_rows, duck
+from support import table_folders
 from tessera.plans import celltable as c
 from tessera.plans import corpus as t
 from tessera.plans import pagecounts as p

@@ -13,8 +13,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_folders
 from support import CELLS, CHECKS, assert_same_rows, duck, replay_conditional_puts
+from support import table_folders
 from tessera.operators import cells as ops
 from tessera.plans import celltable as c
 from tessera.plans import pagecounts as p
