@@ -6,7 +6,8 @@ that share a table key are candidates, and a candidate is linked only after comp
 
 Copies don't multiply the work. Texts with equal shingle sets are one text from the start. Then each text is
 compared with only one head of its tables; what is linked by that needs no further comparison, and only table keys
-that still join different groups are searched for all their pairs.
+that still join different groups are searched for all their pairs. There, two texts meet only if a short bitmap of
+each leaves it possible that they are similar enough, which never rules out a link.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tessera.llm.storage import saved
 from tessera.llm.words import SPACED, WordHasher, mix, shingle_hashes, slices
 
 _SLICE = 1 << 17  # arrays of this size stay in the processor's cache
+_PARITY_WORDS = 8  # 64-bit words in the bitmap of a text
 
 
 def _distinct(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,8 +34,22 @@ def _distinct(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([*sets, shingles[:0]]), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
+def _parities(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A bitmap per text: each bit tells whether an odd number of its shingles fall on that bit."""
+    bits = np.zeros(len(sizes) * _PARITY_WORDS, np.uint64)
+    at = mix(members + np.uint64(3)) % np.uint64(64 * _PARITY_WORDS)
+    word = np.repeat(np.arange(len(sizes)) * _PARITY_WORDS, sizes) + (at >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (at & np.uint64(63)))
+    return bits
+
+
+def _lists(values: np.ndarray, size: int) -> pa.ListArray:
+    """Lists of ``size`` integers each."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, size, dtype=np.int32), pa.array(values.view(np.int64)))
+
+
 def _signatures(docs: DataFrame, shingle_words: int, keys: int, hashes: int) -> DataFrame:
-    """Per row of ``docs`` (id, text): the size of its shingle set, a 128-bit print of it, and 2 * ``keys`` keys."""
+    """Per row of ``docs`` (id, text): the size of its shingle set, a 128-bit print, a bitmap and 2 * ``keys`` keys of it."""
     factors = mix(np.arange(1, 2 * keys * hashes + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,15 +68,14 @@ def _signatures(docs: DataFrame, shingle_words: int, keys: int, hashes: int) ->
                         for factor in factors[k * hashes:(k + 1) * hashes]:
                             least = np.minimum.reduceat(members * factor, starts)
                             signed[k, full] = mix(signed[k, full] + least + np.uint64(k))
-                lists = pa.ListArray.from_arrays(np.arange(0, signed.size + 1, 2 * keys, dtype=np.int32),
-                                                 pa.array(signed.T.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints), lists],
-                    names=["id", "n_shingles", "print_a", "print_b", "keys"])
+                    [batch.column(0)[a:b], pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints),
+                     _lists(_parities(members, sizes), _PARITY_WORDS), _lists(signed.T.ravel(), 2 * keys)],
+                    names=["id", "n_shingles", "print_a", "print_b", "parity", "keys"])
 
     return docs.mapInArrow(sign, T.StructType([
         docs.schema["id"], *(T.StructField(n, T.LongType()) for n in ("n_shingles", "print_a", "print_b")),
-        T.StructField("keys", T.ArrayType(T.LongType()))]))
+        *(T.StructField(n, T.ArrayType(T.LongType())) for n in ("parity", "keys"))]))
 
 
 def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -90,19 +105,24 @@ def _grouped(texts: DataFrame, links: DataFrame) -> DataFrame:
                  .withColumn("group", F.coalesce("root", "id")).drop("node", "root"), "groups")
 
 
-def _open_pairs(grouped: DataFrame, keys: int) -> DataFrame:
-    """All pairs ``a``, ``b`` of texts that share a table key but no group yet, each pair once.
+def _open_pairs(grouped: DataFrame, keys: int, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts that share a table key but no group yet and may be similar enough, each pair once.
 
     Texts meet on the keys of the first collection. A pair counts at the first key they share there, and only if they
-    share one of the second collection too.
+    share one of the second collection too. Every bit in which two bitmaps differ stands for at least one shingle that
+    only one of the texts has, so pairs with too many such bits are no links.
     """
-    key = grouped.select("id", "group", "keys", F.posexplode(F.slice("keys", 1, keys)).alias("place", "key"))
+    own = ["id", "group", "n_shingles", "parity", "keys"]
+    key = grouped.select(*own, F.posexplode(F.slice("keys", 1, keys)).alias("place", "key"))
     mixed = key.groupBy("place", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     one = key.join(mixed.select("place", "key"), ["place", "key"])
-    other = one.select("place", "key", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "keys")))
+    other = one.select("place", "key", *(F.col(c).alias(f"other_{c}") for c in own))
+    differing = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(_PARITY_WORDS))
     same = F.zip_with("keys", "other_keys", lambda x, y: x == y)
     return one.join(other, ["place", "key"]).filter(
-        (F.col("group") < F.col("other_group")) & (F.array_position(same, True) == F.col("place") + 1)
+        (F.col("group") < F.col("other_group"))
+        & (differing * (100 + percent) <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent))
+        & (F.array_position(same, True) == F.col("place") + 1)
         & F.array_contains(F.slice(same, keys + 1, keys), True)).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
 
 
@@ -124,7 +144,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     classes = saved(signed.filter("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("class")),
                     "classes")
     alone = signed.join(classes, (signed["id"] == classes["class"]) & (signed["print_a"] == classes["print_a"]),
-                        "left_semi").dropDuplicates(["id"]).select("id", "keys")
+                        "left_semi").dropDuplicates(["id"]).select("id", "n_shingles", "parity", "keys")
     groups = _linked_groups(saved(alone, "texts"), source, shingle_words, percent, keys)
     named = classes.join(groups, classes["class"] == groups["id"], "left").select(
         *same, F.coalesce("group", "class").alias("component_id"))
@@ -135,7 +155,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 
 def _linked_groups(texts: DataFrame, source: DataFrame, shingle_words: int, percent: int, keys: int) -> DataFrame:
-    """Groups of linked texts: ``id`` and ``group`` for each of ``texts`` (id, keys)."""
+    """Groups of linked texts: ``id`` and ``group`` for each of ``texts`` (id, n_shingles, parity, keys)."""
     # Only a text that shares keys of both collections can share a table key; all others are done.
     key = texts.select("id", F.posexplode("keys").alias("place", "key"))
     shared = key.groupBy("place", "key").agg(F.count("*").alias("n")).filter("n > 1")
@@ -156,5 +176,5 @@ def _linked_groups(texts: DataFrame, source: DataFrame, shingle_words: int, perc
     links = saved(_linked(met, sets, percent), "links")
 
     # Then all pairs in what the tables still join across groups.
-    pairs = saved(_open_pairs(_grouped(texts, links), keys), "pairs")
+    pairs = saved(_open_pairs(_grouped(texts, links), keys, percent), "pairs")
     return _grouped(texts, links.unionByName(_linked(pairs, sets, percent))).select("id", "group")
