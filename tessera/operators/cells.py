@@ -324,14 +324,27 @@ def apply_deletes(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     Every request resolves against the same starting table, so repeats count
     once and missing targets do nothing; invalid requests are ignored (see
     :func:`ignored_deletes`).
+
+    Row and family requests share one anti-join on the row key, where a null
+    family stands for all of them; column and latest requests share one on the
+    column key, where a null version stands for all versions.
     """
     start = cells_only(cells)
-    return (
-        start.join(_row_targets(deletes), on="row_key", how="left_anti")
-        .join(_family_targets(deletes), on=["row_key", "family"], how="left_anti")
-        .join(_column_targets(deletes), on=list(COLUMN_KEY), how="left_anti")
-        .join(_latest_targets(start, deletes), on=[*COLUMN_KEY, "version"], how="left_anti")
+    whole = (
+        _row_targets(deletes).withColumn("family", F.lit(None).cast("string"))
+        .unionByName(_family_targets(deletes))
+        .select(F.col("row_key").alias("gone_row_key"), F.col("family").alias("gone_family"))
+    )
+    single = (
+        _column_targets(deletes).withColumn("version", F.lit(None).cast("bigint"))
+        .unionByName(_latest_targets(start, deletes))
+        .select(*[F.col(c).alias(f"gone_column_{c}") for c in (*COLUMN_KEY, "version")])
     )
+    in_row = (F.col("row_key") == F.col("gone_row_key")) & (
+        F.col("gone_family").isNull() | (F.col("gone_family") == F.col("family")))
+    in_column = [F.col(c) == F.col(f"gone_column_{c}") for c in COLUMN_KEY]
+    in_version = F.col("gone_column_version").isNull() | (F.col("gone_column_version") == F.col("version"))
+    return start.join(whole, in_row, "left_anti").join(single, [*in_column, in_version], "left_anti")
 
 
 # --- conditional puts -----------------------------------------------------------------
@@ -382,6 +395,31 @@ def put_if_equals(cells: DataFrame, checks: DataFrame) -> DataFrame:
     return check_outcomes(cells, checks.where(F.col("expected").isNotNull()))
 
 
+def with_applied_puts(cells: DataFrame, checks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every stored cell plus every put of ``checks`` whose outcome is ``applied``.
+
+    A put with the key and version of a stored cell replaces it; of several
+    such puts the one with the highest ``seq`` stays.
+    """
+    applied = checks.join(outcomes.where(F.col("status") == APPLIED).select("seq"), on="seq", how="left_semi")
+    version = [*COLUMN_KEY, "version"]
+    last = applied.groupBy(*version).agg(F.max_by("value", "seq").alias("value"))
+    kept = cells_only(cells).join(last.select(*version), on=version, how="left_anti")
+    return cells_only(kept).unionByName(cells_only(last))
+
+
+def write_if_absent(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the puts whose guard column is absent or empty: ``(new table, outcomes)``, each put judged alone."""
+    outcomes = put_if_absent(cells, checks)
+    return with_applied_puts(cells, checks, outcomes), outcomes
+
+
+def write_if_equals(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the puts whose guard column equals ``expected``: ``(new table, outcomes)``, each put judged alone."""
+    outcomes = put_if_equals(cells, checks)
+    return with_applied_puts(cells, checks, outcomes), outcomes
+
+
 _REPLAY_COLUMNS = ("row_key", "_group_family", "_group_qualifier", "_kind", "seq", "family", "qualifier", "version", "value",
                    "check_family", "check_qualifier", "expected")
 _SEED, _REQUEST = 0, 1
@@ -514,12 +552,8 @@ def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
 def apply_conditional_puts(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply an ordered log of conditional puts: ``(new table, outcomes)``.
 
-    The new table is every stored cell plus every applied put; a put with the
-    key and version of a stored cell or of an earlier put replaces it.
+    Both results replay the log when they are computed. To replay it once,
+    store the outcomes and give them to :func:`with_applied_puts`.
     """
     outcomes = conditional_put_outcomes(cells, checks)
-    applied = checks.join(outcomes.where(F.col("status") == APPLIED).select("seq"), on="seq", how="left_semi")
-    version = [*COLUMN_KEY, "version"]
-    last = applied.groupBy(*version).agg(F.max_by("value", "seq").alias("value"))
-    kept = cells_only(cells).join(last.select(*version), on=version, how="left_anti")
-    return cells_only(kept).unionByName(cells_only(last)), outcomes
+    return with_applied_puts(cells, checks, outcomes), outcomes

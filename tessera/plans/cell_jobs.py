@@ -97,17 +97,22 @@ def cell_buffered_put_job(spark: SparkSession, cells_path: str, puts: DataFrame,
                           job_id: str) -> DataFrame:
     """Read, commit a put batch, read again from storage: ``(request_id, value_before, value_after)``.
 
-    The first read is written out before the commit, so it sees only the
-    stored table; the second opens the committed version.
+    The stored cells are the first version of the output table, and the batch
+    is committed to that same table. The first read opens the table as any
+    reader would while the batch is written but not yet committed; the second
+    opens the committed version.
     """
+    _step(spark, out_root, f"{job_id}/stored", lambda: (read_cells(spark, cells_path), {}))
     done = tables.find_tag(spark, out_root, job_id)
     if done is None:
-        before = ops.multi_get(read_cells(spark, cells_path), gets).select(
-            "request_id", F.col("value").alias("value_before")
-        )
-        table = ops.put_cells(read_cells(spark, cells_path), puts)
-        done = commit_cells(table, out_root, job_id, {"reads_before": before,
-                                                      "invalid_puts": ops.invalid_puts(puts)})
+        def write(path: str) -> None:
+            store_order(ops.put_cells(read_cells(spark, out_root), puts)).write.parquet(path)
+            ops.invalid_puts(puts).write.parquet(f"{path}/{REPORTS}/invalid_puts")
+            ops.multi_get(read_cells(spark, out_root), gets).select(
+                "request_id", F.col("value").alias("value_before")
+            ).write.parquet(f"{path}/{REPORTS}/reads_before")
+
+        done = tables.commit_with(spark, out_root, write, tag=job_id)
     before = read_report(spark, out_root, "reads_before", done)
     after = ops.multi_get(read_cells(spark, out_root, done), gets).select(
         "request_id", F.col("value").alias("value_after")
@@ -118,14 +123,26 @@ def cell_buffered_put_job(spark: SparkSession, cells_path: str, puts: DataFrame,
 def cell_conditional_put_job(spark: SparkSession, cells_path: str, checks: DataFrame, out_root: str,
                              job_id: str) -> DataFrame:
     """Apply an ordered log of conditional puts and commit; outcomes go to the reports."""
-    def build():
-        table, outcomes = ops.apply_conditional_puts(read_cells(spark, cells_path), checks)
-        return table, {"outcomes": outcomes}
-
-    v = _step(spark, out_root, job_id, build)
+    v = _commit_conditional_puts(spark, lambda: read_cells(spark, cells_path), checks, out_root, job_id)
     return read_cells(spark, out_root, v)
 
 
+def _commit_conditional_puts(spark: SparkSession, open_cells: Callable[[], DataFrame], checks: DataFrame, root: str,
+                             tag: str) -> int:
+    """Commit the table after an ordered log of conditional puts.
+
+    The outcomes are written first and the table is built from them as read
+    back, so the log is replayed once.
+    """
+    def write(path: str) -> None:
+        cells, report = open_cells(), f"{path}/{REPORTS}/outcomes"
+        ops.conditional_put_outcomes(cells, checks).write.parquet(report)
+        outcomes = spark.read.schema("seq bigint, status string").parquet(report)
+        store_order(ops.with_applied_puts(cells, checks, outcomes)).write.mode("append").parquet(path)
+
+    return tables.commit_with(spark, root, write, tag=tag)
+
+
 def cell_change_apply_job(spark: SparkSession, cells_path: str, puts: DataFrame, deletes: DataFrame,
                           checks: DataFrame, out_root: str, job_id: str) -> DataFrame:
     """Puts, then deletes, then conditional puts, each step committed; returns the final table."""
@@ -139,11 +156,7 @@ def cell_change_apply_job(spark: SparkSession, cells_path: str, puts: DataFrame,
                  {"ignored_deletes": ops.ignored_deletes(deletes)}),
     )
 
-    def checks_step():
-        table, outcomes = ops.apply_conditional_puts(read_cells(spark, out_root, v2), checks)
-        return table, {"outcomes": outcomes}
-
-    v3 = _step(spark, out_root, f"{job_id}/checks", checks_step)
+    v3 = _commit_conditional_puts(spark, lambda: read_cells(spark, out_root, v2), checks, out_root, f"{job_id}/checks")
     return read_cells(spark, out_root, v3)
 
 

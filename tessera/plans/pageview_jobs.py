@@ -18,7 +18,7 @@ from tessera.functions.parsing import field, parse_double_or_zero, parse_int64_o
 from tessera.operators import pageviews as pv
 from tessera.sources import fs, tables
 from tessera.sources.staged import read_named, read_page_totals, write_named, write_page_totals
-from tessera.sources.text import kv_line, read_lines_in_order, write_sorted_text
+from tessera.sources.text import kv_line, read_lines, write_sorted_text
 
 TOTALS_STAGE = "page_totals"
 METRIC_STAGE = "per_language"
@@ -72,13 +72,10 @@ def _report(lines: DataFrame, work_dir: str, run_id: str, name: str, metric_of:
     order = [F.col(metric).desc(), F.col("language").asc()]
     publish(spark, report_path, run_id, lambda p: write_sorted_text(ranked, kv_line(metric, "language"), order, p))
 
-    in_order = read_lines_in_order(spark, report_path)
-    f = in_order.select("pos", whitespace_fields("line").alias("f"))
+    f = read_lines(spark, report_path).select(whitespace_fields("line").alias("f"))
     value = field(F.col("f"), 0)
     parsed = parse_double_or_zero(value) if metric_type == "double" else parse_int64_or_zero(value)
-    return f.select("pos", parsed.alias(metric), F.coalesce(field(F.col("f"), 1), F.lit("")).alias("language")).orderBy(
-        "pos"
-    ).drop("pos")
+    return f.select(parsed.alias(metric), F.coalesce(field(F.col("f"), 1), F.lit("")).alias("language")).orderBy(*order)
 
 
 def language_popularity_job(lines: DataFrame, work_dir: str, run_id: str, line_col: str = "line") -> DataFrame:
