@@ -38,6 +38,8 @@ _FAMILY = {"latin": ("Ba Be Bo Da De Do Fa Fe Ga Ha Ka Ke La Le Ma Me", "ber der
            "cyrillic": ("Ба Бе Бо Ва Ве Га Го Да До За Ка Ко Ла Ма Ме Но", "бер вар гор дер зар кар лен мар нар пол ран сам тар фор хар шан",
                         "баев вский дин ев енко ин кин лев лин нов ович рин ров син тин цов")}
 
+_SAME_LENGTH = 8  # tries in which addresses and phone numbers keep their length
+
 
 def _kind(value: Column) -> Column:
     """The kind of a match, tried in the order in which the joint pattern tries them."""
@@ -85,11 +87,18 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(F.substr(digits, F.lit(1), F.length(digits) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
-def _draw(kind: Column, entity: Column, digest: Column) -> Column:
-    """One candidate replacement for a canonical entity."""
+def _draw(kind: Column, entity: Column, digest: Column, tries: Column) -> Column:
+    """One candidate replacement for a canonical entity.
+
+    There are more to draw from on each further try, so any number of entities get different ones: names gain a syllable,
+    and addresses and phone numbers, which can be very short, gain characters after ``_SAME_LENGTH`` tries.
+    """
     person = F.lit(None).cast("string")
     for (script, gender), given in _GIVEN.items():
-        family = F.concat(*(_pick(part, _number(digest, 5 + 4 * i)) for i, part in enumerate(_FAMILY[script])))
+        first, middle, last = _FAMILY[script]
+        more = F.array(*(_pick(middle, _number(digest, place)) for place in range(17, 62, 4)))
+        family = F.concat(_pick(first, _number(digest, 5)), _pick(middle, _number(digest, 9)),
+                          F.array_join(F.slice(more, F.lit(1), F.least(tries, F.size(more))), ""), _pick(last, _number(digest, 13)))
         ending = F.when(family.rlike("(ев|ин|ов)$"), F.lit("а")).otherwise("") if (script, gender) == ("cyrillic", "female") else F.lit("")
         titles = _FEMALE if gender == "female" else _MALE
         own = F.concat(F.substring_index(entity, " ", 1), F.lit(" "),
@@ -100,10 +109,11 @@ def _draw(kind: Column, entity: Column, digest: Column) -> Column:
     octets = F.concat_ws(".", *((_number(digest, 1 + 4 * i) % 254 + 1).cast("string") for i in range(4)))
     changed = _same_form(entity, digest)
     host = F.substring_index(entity, ".", -1)
+    longer = F.substr(digest, F.lit(1), F.greatest(tries - _SAME_LENGTH, F.lit(0)))
     return (F.when(kind == "ip", octets).when(kind == "name", person)
             .when(kind == "card", _with_check_digit(F.concat(F.substring(entity, 1, 1), F.substring(changed, 2, 30))))
-            .when(kind == "phone", F.concat(F.substring(entity, 1, 1), F.substring(changed, 2, 30)))
-            .otherwise(F.concat(F.substr(changed, F.lit(1), F.length(entity) - F.length(host)), host)))
+            .when(kind == "phone", F.concat(F.substring(entity, 1, 1), F.substring(changed, 2, 30), F.translate(longer, "abcdef", "012345")))
+            .otherwise(F.concat(longer, F.substr(changed, F.lit(1), F.length(entity) - F.length(host)), host)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -111,7 +121,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     drawn = entities.select("kind", "entity").distinct().withColumn("tries", F.lit(0))
     while True:
         digest = F.sha2(F.concat_ws("\0", F.lit(key), "kind", "entity", F.col("tries").cast("string")), 256)
-        drawn = saved(drawn.withColumn("surrogate", _draw(F.col("kind"), F.col("entity"), digest)), "surrogates")
+        drawn = saved(drawn.withColumn("surrogate", _draw(F.col("kind"), F.col("entity"), digest, F.col("tries"))), "surrogates")
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("tries", "entity")).alias("first"))
         real = drawn.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
         judged = drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left").withColumn(
@@ -122,11 +132,11 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _in_form_of(value: Column, surrogate: Column) -> Column:
-    """``surrogate``'s digits in the places of ``value``'s."""
+    """``surrogate``'s digits in the places of ``value``'s, and any further ones at the end."""
     start = F.struct(F.lit("").alias("done"), F.lit(1).alias("at"))
     return F.aggregate(F.filter(F.split(value, ""), lambda c: c != ""), start, lambda s, c: F.when(
         c.rlike(r"^\d$"), F.struct(F.concat(s["done"], F.substr(surrogate, s["at"], F.lit(1))).alias("done"), (s["at"] + 1).alias("at")))
-        .otherwise(F.struct(F.concat(s["done"], c).alias("done"), s["at"].alias("at"))), lambda s: s["done"])
+        .otherwise(F.struct(F.concat(s["done"], c).alias("done"), s["at"].alias("at"))), lambda s: F.concat(s["done"], F.substr(surrogate, s["at"], F.length(surrogate))))
 
 
 def pseudonymised(docs: DataFrame, key: str, *, text_col: str = "text", count_col: str = "n_entities") -> DataFrame:
