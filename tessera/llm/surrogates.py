@@ -2,7 +2,9 @@
 
 Detected entities are e-mail addresses, IPv4 addresses, phone numbers, payment card numbers and people named after a
 title. Each gets a replacement derived from a secret key and the entity itself, so the same entity gets the same one
-everywhere, however it is punctuated. Replacements keep the type's rules and look: digits stay digits in the same places,
+everywhere, however it is punctuated. Given and family names are entities of their own, so a person keeps both however
+they are named, and names found after a title are also replaced where they stand without one in the same text.
+Replacements keep the type's rules and look: digits stay digits in the same places,
 card numbers keep a valid check digit, names keep the gender that their title tells and their script. Replacements of
 different entities are compared before use, and drawn again where two agree or where one is itself in the texts.
 Everything runs in built-in column functions.
@@ -24,7 +26,9 @@ _KINDS = {
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "name": rf"(?=[MFHSг])(?<!\p{{L}})(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
-_ENTITY = "|".join(_KINDS.values())
+_NUMBERS = "|".join(pattern for kind, pattern in _KINDS.items() if kind != "name")  # all of these hold a digit or an @
+_WORD = r"(?<!\p{L})\p{Lu}\p{Ll}+"  # what a name consists of
+_NAMES = ("family", "female", "male")  # kinds of name words: family names, and given names by gender
 
 #: Names to draw from: by script and gender, then family names by script.
 _GIVEN = {
@@ -42,17 +46,17 @@ _SAME_LENGTH = 8  # tries in which addresses and phone numbers keep their length
 
 
 def _kind(value: Column) -> Column:
-    """The kind of a match, tried in the order in which the joint pattern tries them."""
-    kind = F.lit(None)
-    for name in reversed(_KINDS):
+    """The kind of a match, tried in the order in which the joint pattern tries them; ``word`` for what may be a name."""
+    kind = F.lit("word")
+    for name in reversed([k for k in _KINDS if k != "name"]):
         kind = F.when(value.rlike(f"^(?:{_KINDS[name]})$"), F.lit(name)).otherwise(kind)
     return kind
 
 
 def _canonical(kind: Column, value: Column) -> Column:
-    """The entity without the punctuation and case of one mention."""
+    """The entity without the punctuation, case and grammatical gender of one mention."""
     return (F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", ""))
-            .when(kind == "email", F.lower(value)).when(kind == "name", F.regexp_replace(value, r"^(\S+?)\.? ", "$1 "))
+            .when(kind == "email", F.lower(value)).when(kind == "family", F.regexp_replace(value, "(ев|ёв|ин|ов)а$", "$1"))
             .otherwise(value))
 
 
@@ -93,39 +97,42 @@ def _draw(kind: Column, entity: Column, digest: Column, tries: Column) -> Column
     There are more to draw from on each further try, so any number of entities get different ones: names gain a syllable,
     and addresses and phone numbers, which can be very short, gain characters after ``_SAME_LENGTH`` tries.
     """
-    person = F.lit(None).cast("string")
-    for (script, gender), given in _GIVEN.items():
-        first, middle, last = _FAMILY[script]
-        more = F.array(*(_pick(middle, _number(digest, place)) for place in range(17, 62, 4)))
-        family = F.concat(_pick(first, _number(digest, 5)), _pick(middle, _number(digest, 9)),
-                          F.array_join(F.slice(more, F.lit(1), F.least(tries, F.size(more))), ""), _pick(last, _number(digest, 13)))
-        ending = F.when(family.rlike("(ев|ин|ов)$"), F.lit("а")).otherwise("") if (script, gender) == ("cyrillic", "female") else F.lit("")
-        titles = _FEMALE if gender == "female" else _MALE
-        own = F.concat(F.substring_index(entity, " ", 1), F.lit(" "),
-                       F.when(F.size(F.split(entity, " ")) > 2, F.concat(_pick(given, _number(digest, 1)), F.lit(" "))).otherwise(""),
-                       family, ending)
-        cyrillic = entity.rlike(r" \p{IsCyrillic}")
-        person = F.when(entity.rlike(f"^(?:{titles}) ") & (cyrillic if script == "cyrillic" else ~cyrillic), own).otherwise(person)
+    cyrillic = entity.rlike(r"^\p{IsCyrillic}")
+    name = F.lit(None).cast("string")
+    for script, (first, middle, last) in _FAMILY.items():
+        start, end = _pick(first, _number(digest, 5)), _pick(last, _number(digest, 13))
+        more = F.array(*(_pick(middle, _number(digest, place)) for place in (9, *range(17, 62, 4))))
+        syllables = lambda n, more=more: F.array_join(F.slice(more, F.lit(1), F.least(n, F.size(more))), "")
+        own = F.when(kind == "family", F.concat(start, syllables(tries + 1), end))
+        for gender in ("female", "male"):
+            given = _pick(_GIVEN[script, gender], _number(digest, 1))
+            # A longer given name keeps the ending that tells its gender.
+            own = own.when(kind == gender, F.when(tries == 0, given).otherwise(F.concat(start, syllables(tries - 1), F.lower(given))))
+        name = F.when(cyrillic if script == "cyrillic" else ~cyrillic, own).otherwise(name)
     octets = F.concat_ws(".", *((_number(digest, 1 + 4 * i) % 254 + 1).cast("string") for i in range(4)))
     changed = _same_form(entity, digest)
     host = F.substring_index(entity, ".", -1)
     longer = F.substr(digest, F.lit(1), F.greatest(tries - _SAME_LENGTH, F.lit(0)))
-    return (F.when(kind == "ip", octets).when(kind == "name", person)
+    return (F.when(kind == "ip", octets).when(kind.isin(*_NAMES), name)
             .when(kind == "card", _with_check_digit(F.concat(F.substring(entity, 1, 1), F.substring(changed, 2, 30))))
             .when(kind == "phone", F.concat(F.substring(entity, 1, 1), F.substring(changed, 2, 30), F.translate(longer, "abcdef", "012345")))
             .otherwise(F.concat(longer, F.substr(changed, F.lit(1), F.length(entity) - F.length(host)), host)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """For each distinct (kind, entity) its ``surrogate``: no two alike, and none that is itself an entity."""
+    """For each distinct (kind, entity) its ``surrogate``: no two alike, and none that is itself an entity.
+
+    All kinds of name words count as one kind in this, since a word can be a given name here and a family name there.
+    """
+    space = F.when(F.col("kind").isin(*_NAMES), F.lit("name")).otherwise(F.col("kind")).alias("space")
     drawn = entities.select("kind", "entity").distinct().withColumn("tries", F.lit(0))
     while True:
         digest = F.sha2(F.concat_ws("\0", F.lit(key), "kind", "entity", F.col("tries").cast("string")), 256)
         drawn = saved(drawn.withColumn("surrogate", _draw(F.col("kind"), F.col("entity"), digest, F.col("tries"))), "surrogates")
-        first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("tries", "entity")).alias("first"))
-        real = drawn.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-        judged = drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left").withColumn(
-            "again", (F.col("first.entity") != F.col("entity")) | F.col("real").isNotNull())
+        first = drawn.groupBy(space, "surrogate").agg(F.min(F.struct("tries", "kind", "entity")).alias("first"))
+        real = drawn.select(space, F.col("entity").alias("surrogate"), F.lit(True).alias("real")).distinct()
+        judged = drawn.select("*", space).join(first, ["space", "surrogate"]).join(real, ["space", "surrogate"], "left").withColumn(
+            "again", (F.col("first.entity") != F.col("entity")) | (F.col("first.kind") != F.col("kind")) | F.col("real").isNotNull())
         if judged.filter("again").isEmpty():
             return drawn.select("kind", "entity", "surrogate")
         drawn = judged.select("kind", "entity", (F.col("tries") + F.col("again").cast("int")).alias("tries"))
@@ -139,29 +146,67 @@ def _in_form_of(value: Column, surrogate: Column) -> Column:
         .otherwise(F.struct(F.concat(s["done"], c).alias("done"), s["at"].alias("at"))), lambda s: F.concat(s["done"], F.substr(surrogate, s["at"], F.length(surrogate))))
 
 
+def _name_words(texts: DataFrame, text: Column) -> DataFrame:
+    """Each word of the names that follow a title in ``texts``: ``value``, its ``kind``, ``entity``, and whether it names a woman."""
+    names = F.explode(F.regexp_extract_all(text, F.lit(_KINDS["name"]), F.lit(0)))
+    found = texts.select("print_a", "print_b", names.alias("name")).withColumn("words", F.split("name", " ")).withColumn("female", F.col("words")[0].rlike(rf"^(?:{_FEMALE})\.?$"))
+    family = F.struct(F.element_at("words", -1).alias("value"), F.lit("family").alias("kind"))
+    given = F.struct(F.col("words")[1].alias("value"), F.when(F.col("female"), F.lit("female")).otherwise("male").alias("kind"))
+    each = F.explode(F.when(F.size("words") > 2, F.array(given, family)).otherwise(F.array(family)))
+    return (found.select("print_a", "print_b", "female", each.alias("word")).select("print_a", "print_b", "female", "word.*").distinct()
+            .withColumn("entity", _canonical(F.col("kind"), F.col("value"))))
+
+
+def _name_surrogates(words: DataFrame, table: DataFrame) -> DataFrame:
+    """What stands for each name word of a text (``value``) as a ``given`` and as a ``family`` name, null where it isn't one."""
+    # Family names that tell a gender keep it; others take it from the title.
+    ending = F.when(F.col("entity").rlike("(ев|ёв|ин|ов)$"), F.col("value") != F.col("entity")).otherwise(F.col("female"))
+    gendered = F.concat("surrogate", F.when(ending & F.col("surrogate").rlike("(ев|ин|ов)$"), F.lit("а")).otherwise(""))
+    return words.join(table, ["kind", "entity"]).groupBy("print_a", "print_b", "value").agg(
+        F.min(F.when(F.col("kind") != "family", F.col("surrogate"))).alias("given"),
+        F.min(F.when(F.col("kind") == "family", gendered)).alias("family"))
+
+
 def pseudonymised(docs: DataFrame, key: str, *, text_col: str = "text", count_col: str = "n_entities") -> DataFrame:
     """``docs`` with every entity in the text replaced, and ``count_col``, the number of mentions replaced.
 
     Nothing else in a text changes. A null text stays null, with no mentions. Rows with equal texts get equal results;
-    a column already named ``count_col`` is replaced.
+    a column already named ``count_col`` is replaced. A given name right before a family name is one mention with it.
     """
     docs = docs.drop(count_col)
     text = F.col(text_col)
     # All kinds but names hold a digit or an @, which is quick to rule out.
-    has = F.coalesce((text.rlike("[0-9@]") & text.rlike(_ENTITY)) | text.rlike(_KINDS["name"]), F.lit(False))
+    named = F.coalesce(text.rlike(_KINDS["name"]), F.lit(False))
+    has = F.coalesce(text.rlike("[0-9@]") & text.rlike(_NUMBERS), F.lit(False)) | named
     # Texts are told apart by two hashes, 128 bits together, so that no id is needed and copies share their work.
     prints = [F.xxhash64(text).alias("print_a"), F.xxhash64(F.lit(1), text).alias("print_b")]
-    mentions = saved(docs.filter(has).select(*prints, F.posexplode(F.regexp_extract_all(text, F.lit(_ENTITY), F.lit(0))).alias("place", "value"))
+    # Only in texts with names, each capitalised word may be one.
+    both = f"{_NUMBERS}|{_WORD}"
+    values = F.when(named, F.regexp_extract_all(text, F.lit(both), F.lit(0))).otherwise(F.regexp_extract_all(text, F.lit(_NUMBERS), F.lit(0)))
+    gaps = F.when(named, F.split(text, both, -1)).otherwise(F.split(text, _NUMBERS, -1))
+    mentions = saved(docs.filter(has).select(*prints, F.posexplode(values).alias("place", "value"))
                      .distinct().withColumn("kind", _kind(F.col("value")))
                      .withColumn("entity", _canonical(F.col("kind"), F.col("value"))), "mentions")
-    table = surrogate_table(mentions, key)
-    replaced = (F.when(F.col("kind").isin("phone", "card"), _in_form_of(F.col("value"), F.col("surrogate")))
-                .when(F.col("kind") == "name", F.concat(F.regexp_extract("value", r"^\S+ ", 0), F.regexp_extract("surrogate", r" (.*)", 1)))
-                .otherwise(F.col("surrogate")))
-    fills = (mentions.join(table, ["kind", "entity"]).groupBy("print_a", "print_b")
-             .agg(F.array_sort(F.collect_list(F.struct("place", replaced.alias("with")))).alias("fills")))
-    touched = docs.filter(has).select("*", *prints).join(fills, ["print_a", "print_b"])
-    whole = F.array_join(F.zip_with(F.split(text, _ENTITY, -1), "fills", lambda gap, fill: F.concat(gap, F.coalesce(fill["with"], F.lit("")))), "")
+    words = saved(_name_words(docs.filter(named).select(text, *prints), text), "names")
+    table = surrogate_table(mentions.filter("kind <> 'word'").select("kind", "entity").union(words.select("kind", "entity")), key)
+    other = F.when(F.col("kind").isin("phone", "card"), _in_form_of(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
+    none = F.lit(None).cast("string")
+    filled = (mentions.filter("kind <> 'word'").join(table, ["kind", "entity"])
+              .select("print_a", "print_b", "place", "value", none.alias("given"), none.alias("family"), other.alias("other"))
+              .unionByName(mentions.filter("kind = 'word'").join(_name_surrogates(words, table), ["print_a", "print_b", "value"], "left")
+                           .select("print_a", "print_b", "place", "value", "given", "family", none.alias("other"))))
+    fills = filled.groupBy("print_a", "print_b").agg(
+        F.array_sort(F.collect_list(F.struct("place", "value", "given", "family", "other"))).alias("fills"))
+    touched = docs.filter(has).select("*", *prints).join(fills, ["print_a", "print_b"]).withColumn("gaps", gaps)
+
+    def before_family(fill: Column, at: Column) -> Column:
+        """Whether a word is a given name with its family name right after it."""
+        return F.coalesce(fill["given"].isNotNull() & (F.get("gaps", at + 1) == " ") & F.get("fills", at + 1)["family"].isNotNull(), F.lit(False))
+
+    chosen = F.transform("fills", lambda fill, at: F.coalesce(
+        fill["other"], F.when(before_family(fill, at), fill["given"]), fill["family"], fill["given"], fill["value"]))
+    counted = F.filter("fills", lambda fill, at: F.coalesce(fill["other"], fill["family"], fill["given"]).isNotNull() & ~before_family(fill, at))
+    whole = F.array_join(F.zip_with("gaps", chosen, lambda gap, fill: F.concat(gap, F.coalesce(fill, F.lit("")))), "")
     columns = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    return (touched.select(*columns, whole.alias(text_col), F.size("fills").alias(count_col))
+    return (touched.select(*columns, whole.alias(text_col), F.size(counted).alias(count_col))
             .unionByName(docs.filter(~has).select(*columns, text, F.lit(0).alias(count_col))))
