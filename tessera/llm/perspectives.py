@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import with_global_position
+
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 
 
@@ -42,6 +44,14 @@ def _masks(turns: Column) -> Column:
     return F.aggregate(turns, start, add, lambda done: done["masks"])
 
 
+def _in_parts(said: DataFrame, part_turns: int) -> DataFrame:
+    """``said`` with the ``part`` of its conversation that each turn falls in by its position."""
+    ordered = with_global_position(said, ["conv_id", "turn", "speaker", "text"], "place")
+    first = ordered.groupBy(F.col("conv_id").alias("of")).agg(F.min("place").alias("first"))
+    return (ordered.join(first, F.col("conv_id").eqNullSafe(F.col("of")))
+            .withColumn("part", F.floor((F.col("place") - F.col("first")) / part_turns)).drop("of", "first", "place"))
+
+
 def perspectives(turns: DataFrame, *, conversation_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
                  text_col: str = "text", instructions: tuple[str, ...] = ("system",), part_turns: int = 512) -> DataFrame:
     """One row per conversation, part and participant: ``speaker``, ``n_turns``, ``text`` and ``masks``.
@@ -51,17 +61,22 @@ def perspectives(turns: DataFrame, *, conversation_col: str = "conv_id", turn_co
     called unknown. A missing text is an empty turn; missing conversation ids form one conversation, and turns without a
     number come first.
 
-    A conversation is cut into parts of ``part_turns`` turn numbers, so one of any length spreads over many tasks. A part
-    is rendered for each participant who speaks in it; for the others it holds nothing to learn.
+    A conversation of more than ``part_turns`` turns is cut into parts of that many, numbered from 0, so one of any length
+    spreads over many tasks. Each participant gets every part, also those in which they say nothing.
     """
-    part = F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(0)).cast("long")
-    said = F.struct(F.col(turn_col).alias("turn"), F.col(speaker_col).alias("speaker"), F.col(text_col).alias("text"))
-    parts = turns.groupBy(F.col(conversation_col).alias("conv_id"), part.alias("part")).agg(
-        F.array_sort(F.collect_list(said)).alias("turns"))
-    participants = F.array_distinct(F.transform(
-        F.filter("turns", lambda t: ~F.coalesce(t["speaker"].isin(*instructions), F.lit(False))), lambda t: t["speaker"]))
-    each = parts.withColumn("speaker", F.explode(participants)).withColumn(
-        "rendered", _rendered(F.col("turns"), F.col("speaker"), instructions))
+    said = turns.select(F.col(conversation_col).alias("conv_id"), F.col(turn_col).alias("turn"),
+                        F.col(speaker_col).alias("speaker"), F.col(text_col).alias("text"))
+    takes_part = lambda speaker: ~F.coalesce(speaker.isin(*instructions), F.lit(False))
+    cut = not said.groupBy("conv_id").count().filter(F.col("count") > part_turns).isEmpty()
+    placed = _in_parts(said, part_turns) if cut else said.withColumn("part", F.lit(0).cast("long"))
+    parts = placed.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    if cut:
+        participants = said.filter(takes_part(F.col("speaker"))).select(F.col("conv_id").alias("of"), "speaker").distinct()
+        each = parts.join(participants, F.col("conv_id").eqNullSafe(F.col("of")))
+    else:  # whole conversations hold all their participants
+        each = parts.withColumn("speaker", F.explode(F.array_distinct(F.transform(
+            F.filter("turns", lambda t: takes_part(t["speaker"])), lambda t: t["speaker"]))))
+    each = each.withColumn("rendered", _rendered(F.col("turns"), F.col("speaker"), instructions))
     return each.select(
         "conv_id", "part", F.coalesce("speaker", F.lit("unknown")).alias("speaker"), F.size("turns").alias("n_turns"),
         F.array_join(F.transform("rendered", lambda t: F.concat(t["head"], t["body"])), "\n").alias("text"),
