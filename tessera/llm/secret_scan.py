@@ -8,14 +8,15 @@ column functions.
 
 from __future__ import annotations
 
-import math
+import string
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.matches import matches
-from tessera.llm.storage import free_name
+from tessera.llm.storage import free_name, saved
 
 #: An assigned secret: its second group, which needs this many characters.
 _ASSIGNED = r"""(?i)(?=[aps-t])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -24,6 +25,9 @@ _ASSIGNED_LENGTH = 6
 _LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 #: Known forms that can only stand within such a string.
 _WITHIN_LONG = {"access": "AKIA[A-Z0-9]{16,}", "hex": "(?<![0-9a-f])[0-9a-f]{24,}+"}
+#: What random keys are written in.
+_ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_",
+              string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, string.digits + "ABCDEF")
 #: All kinds of spans, in the order in which those with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -53,22 +57,56 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .select("token", (F.array_contains("values", token) | token.rlike("|".join(_WITHIN_LONG.values()))).alias("secret")))
 
 
-def fit(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each character after each other, secret against ordinary, from every sample.
+def _score(token: Column, ratios: Column) -> Column:
+    """Log-likelihood ratio of a string per pair of its characters."""
+    pairs = _pairs(token)
+    return F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.element_at(ratios, pair + 1)) / F.size(pairs)
 
-    At most 2 * 128 * 128 counts reach the driver. Without samples of a kind all characters are equally likely in it.
+
+@dataclass
+class SecretModel:
+    ratios: list[float]  # of each character after each other, secret against ordinary
+    least: float  # what a string must score per pair of characters to look random
+
+
+def _usual_score(ratios: np.ndarray) -> float:
+    """What 99 of 100 random strings of 32 characters reach, whichever of the alphabets they are written in."""
+    random = np.random.default_rng(0)
+    drawn = (random.choice([ord(c) for c in alphabet], (10_000, 32)) for alphabet in _ALPHABETS)
+    return min(float(np.quantile(ratios[codes[:, :-1] * 128 + codes[:, 1:]].mean(1), 0.01)) for codes in drawn)
+
+
+def fit(samples: DataFrame) -> SecretModel:
+    """A model of secrets against ordinary strings, from every sample (token, secret) and random strings of several alphabets.
+
+    Random strings of each alphabet weigh as much as all secrets among the samples, so keys in a form that the samples
+    lack are found too. The least score lies halfway between what random strings and what ordinary samples usually score,
+    or at the first where that is lower. At most 2 * 128 * 128 counts reach the driver.
     """
-    counted = (samples.filter(F.col("token").isNotNull() & F.col("secret").isNotNull())
-               .select("secret", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("secret", "pair").count().collect())
-    counts = {True: [0] * 128 * 128, False: [0] * 128 * 128}
-    for secret, pair, n in counted:
+    samples = saved(samples.filter(F.col("token").isNotNull() & F.col("secret").isNotNull()).select("token", "secret"), "strings")
+    counts = {True: np.zeros(128 * 128), False: np.zeros(128 * 128)}
+    for secret, pair, n in samples.select("secret", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("secret", "pair").count().collect():
         counts[secret][pair] = n
+    random = np.zeros(128 * 128)
+    for alphabet in _ALPHABETS:
+        codes = np.array([ord(c) for c in alphabet])
+        random[(codes[:, None] * 128 + codes).ravel()] += 1 / len(codes) ** 2
+    counts[True] += random * max(counts[True].sum(), 1 << 16)
+
+    def by_first(n: np.ndarray) -> np.ndarray:
+        return np.repeat(n.reshape(128, 128).sum(1), 128)
+
+    # Where few samples tell, both kinds are taken to be random, which favours neither.
+    prior = (random + 1e-5) / by_first(random + 1e-5)
 
-    def logs(n: list[int]) -> list[float]:
-        totals = [sum(n[a * 128:(a + 1) * 128]) for a in range(128)]
-        return [math.log((x + 0.5) / (totals[k // 128] + 32)) for k, x in enumerate(n)]
+    def logs(n: np.ndarray) -> np.ndarray:
+        return np.log((n + 32 * prior) / (by_first(n) + 32))
 
-    return [a - b for a, b in zip(logs(counts[True]), logs(counts[False]), strict=True)]
+    ratios = logs(counts[True]) - logs(counts[False])
+    usual = _usual_score(ratios)
+    ordinary = samples.filter(~F.col("secret") & (F.length("token") > 1)).agg(
+        F.percentile_approx(_score(F.col("token"), F.lit(ratios)), 0.999, 10_000)).first()[0]
+    return SecretModel(ratios.tolist(), usual if ordinary is None else min(usual, (usual + ordinary) / 2))
 
 
 def _span(match: Column, kind: str, offset: Column | int = 0) -> Column:
@@ -78,27 +116,26 @@ def _span(match: Column, kind: str, offset: Column | int = 0) -> Column:
 
 def _within(long: Column, kind: str) -> Column:
     """Spans of a known form in all long strings."""
-    return F.flatten(F.transform(long, lambda string: F.transform(
-        matches(string["found"], _WITHIN_LONG[kind], string["found"].rlike(_WITHIN_LONG[kind])),
-        lambda m: _span(m, kind, string["start"]))))
+    return F.flatten(F.transform(long, lambda outer: F.transform(
+        matches(outer["found"], _WITHIN_LONG[kind], outer["found"].rlike(_WITHIN_LONG[kind])),
+        lambda m: _span(m, kind, outer["start"]))))
 
 
-def with_secrets(docs: DataFrame, model: list[float], into: str = "secrets", *, text_col: str = "text",
-                 least: float = 0.7) -> DataFrame:
+def with_secrets(docs: DataFrame, model: SecretModel, into: str = "secrets", *, text_col: str = "text",
+                 least: float | None = None) -> DataFrame:
     """``docs`` with all secrets in each text: an array of ``start``, ``order``, ``end`` and ``kind``, by start and kind.
 
     Spans of the known forms are always there. A string counts as ``random`` where it overlaps none of those and its
-    log-likelihood ratio is at least ``least`` per pair of characters. A null text has no secrets. A column already
+    log-likelihood ratio is at least ``least`` per pair of characters, by default the model's own limit. A null text has no secrets. A column already
     named ``into`` is replaced.
     """
     docs = docs.drop(into)
     screened, text, has_long, has_assigned = _screened(docs, text_col)
-    ratios = F.lit(np.array(model))  # one constant of the plan
+    ratios = F.lit(np.array(model.ratios))  # one constant of the plan
+    limit = model.least if least is None else least
 
-    def looks_random(string: Column) -> Column:
-        pairs = _pairs(string["found"])
-        total = F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.element_at(ratios, pair + 1))
-        return total >= F.size(pairs) * least
+    def looks_random(long: Column) -> Column:
+        return _score(long["found"], ratios) >= limit
 
     own = [F.col(f"`{c}`") for c in docs.columns]
     long, known = free_name(screened, "long_strings"), free_name(screened, "known_forms")
