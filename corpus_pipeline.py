@@ -25,10 +25,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs, shingle_words=5, percent=80)
-    dropped = groups.filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group that shares four fifths of its five-word shingles: the one with the smallest id.
+
+    Repeated rows and rows without an id are in groups like all others. Texts without words are a group where id and text
+    are the same.
+    """
+    rows = saved(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(rows, id_col="row", shingle_words=5, percent=80)
+    worded = F.col("n_shingles") > 0
+    known = rows.select("row", "doc_id", F.xxhash64("text").alias("print"), F.col("text").isNull().alias("missing"))
+    kept = (known.join(groups, "row")
+            .groupBy(F.when(worded, F.col("component_id")), *(F.when(~worded, F.col(c)) for c in ("doc_id", "print", "missing")))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print", "row")).alias("first")))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
