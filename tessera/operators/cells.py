@@ -24,6 +24,12 @@ COLUMN_KEY = ("row_key", "family", "qualifier")
 CELL_COLUMNS = ("row_key", "family", "qualifier", "version", "value")
 CELL_SCHEMA = "row_key string, family string, qualifier string, version bigint, value string"
 
+
+def cell_schema(value_type: str = "string") -> str:
+    """Schema of a cell table whose values have a type other than text, such as ``binary``."""
+    return CELL_SCHEMA.removesuffix("string") + value_type
+
+
 # Kinds of delete request: a whole row, a family of a row, every version of a
 # column, or only the newest version of a column.
 DELETE_KINDS = ("row", "family", "column", "latest")
@@ -253,6 +259,60 @@ def retain_versions(cells: DataFrame, max_versions: int = 3) -> DataFrame:
     )
 
 
+def value_history(cells: DataFrame) -> DataFrame:
+    """Stored versions as periods: ``(row_key, family, qualifier, valid_from, valid_to, value)``.
+
+    Neighbouring versions of a column with the same value form one period,
+    which ends where the next one starts; a column's last period has no end.
+    Both steps walk each column's sorted versions once, so a long history is
+    never held in memory.
+    """
+    w = Window.partitionBy(*COLUMN_KEY).orderBy("version")
+    before = F.lag(F.struct("value")).over(w)
+    return (
+        cells.select(*CELL_COLUMNS, (before.isNull() | ~before["value"].eqNullSafe(F.col("value"))).alias("_starts"))
+        .where(F.col("_starts"))
+        .select(*COLUMN_KEY, F.col("version").alias("valid_from"), F.lead("version").over(w).alias("valid_to"), "value")
+    )
+
+
+# --- comparing two tables -------------------------------------------------------------
+
+def range_digests(cells: DataFrame, prefix: int = 2) -> DataFrame:
+    """One row per key range, the row keys that share their first ``prefix`` characters: ``(range, n, a, b)``.
+
+    ``a`` and ``b`` combine two 64-bit hashes of every cell in any order, so
+    equal ranges have equal digests wherever and however they are stored.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *CELL_COLUMNS)).alias(name) for name, seed in (("a", 1), ("b", 2))]
+    return cells.groupBy(F.substring("row_key", 1, prefix).alias("range")).agg(F.count(F.lit(1)).alias("n"), *hashes)
+
+
+def differing_cells(main: DataFrame, copy: DataFrame, prefix: int = 2) -> DataFrame:
+    """Cells that differ between a table and its copy, with a ``status`` and both values.
+
+    ``missing`` cells are only in ``main``, ``extra`` ones only in ``copy``;
+    ``changed`` ones hold different values. The digests of all key ranges are
+    compared first (see :func:`range_digests`), and only ranges that differ are
+    compared cell by cell.
+    """
+    digest = ["range", "n", "a", "b"]
+    ours, theirs = range_digests(main, prefix), range_digests(copy, prefix)
+    differing = (ours.unionByName(theirs).groupBy(*digest).agg(F.count(F.lit(1)).alias("sides"))
+                 .where(F.col("sides") == 1).select("range").distinct())
+
+    def cells_in_doubt(cells: DataFrame, name: str) -> DataFrame:
+        ranged = cells.select(*CELL_COLUMNS, F.substring("row_key", 1, prefix).alias("range"))
+        return ranged.join(differing, on="range", how="left_semi").select(
+            *COLUMN_KEY, "version", F.struct("value").alias(name))
+
+    both = cells_in_doubt(main, "main").join(cells_in_doubt(copy, "copy"), on=[*COLUMN_KEY, "version"], how="full")
+    status = (F.when(F.col("copy").isNull(), F.lit("missing")).when(F.col("main").isNull(), F.lit("extra"))
+              .when(~F.col("main").eqNullSafe(F.col("copy")), F.lit("changed")))
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        *COLUMN_KEY, "version", "status", F.col("main.value").alias("main_value"), F.col("copy.value").alias("copy_value"))
+
+
 # --- deletes ------------------------------------------------------------------------
 
 def _delete_problem():
@@ -330,21 +390,64 @@ def apply_deletes(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     column key, where a null version stands for all versions.
     """
     start = cells_only(cells)
-    whole = (
-        _row_targets(deletes).withColumn("family", F.lit(None).cast("string"))
-        .unionByName(_family_targets(deletes))
-        .select(F.col("row_key").alias("gone_row_key"), F.col("family").alias("gone_family"))
-    )
-    single = (
-        _column_targets(deletes).withColumn("version", F.lit(None).cast("bigint"))
-        .unionByName(_latest_targets(start, deletes))
-        .select(*[F.col(c).alias(f"gone_column_{c}") for c in (*COLUMN_KEY, "version")])
-    )
-    in_row = (F.col("row_key") == F.col("gone_row_key")) & (
-        F.col("gone_family").isNull() | (F.col("gone_family") == F.col("family")))
-    in_column = [F.col(c) == F.col(f"gone_column_{c}") for c in COLUMN_KEY]
-    in_version = F.col("gone_column_version").isNull() | (F.col("gone_column_version") == F.col("version"))
-    return start.join(whole, in_row, "left_anti").join(single, [*in_column, in_version], "left_anti")
+    whole = _row_targets(deletes).withColumn("family", F.lit(None).cast("string")).unionByName(_family_targets(deletes))
+    single = (_column_targets(deletes).withColumn("version", F.lit(None).cast("bigint"))
+              .unionByName(_latest_targets(start, deletes)))
+    return _without(start, whole, single)
+
+
+def _without(cells: DataFrame, whole: DataFrame, single: DataFrame) -> DataFrame:
+    """``cells`` without the rows and families of ``whole`` and the columns and versions of ``single``.
+
+    A null family or version stands for all of them. Where the cells and marks carry a ``commit``, a mark
+    removes only cells of earlier commits.
+    """
+    for marks, key, optional in ((whole, ["row_key"], "family"), (single, list(COLUMN_KEY), "version")):
+        gone = marks.select(*[F.col(c).alias(f"gone_{c}") for c in marks.columns])
+        match = [F.col(c) == F.col(f"gone_{c}") for c in key]
+        match.append(F.col(f"gone_{optional}").isNull() | (F.col(f"gone_{optional}") == F.col(optional)))
+        if "commit" in cells.columns:
+            match.append(F.col("commit") < F.col("gone_commit"))
+        cells = cells.join(gone, match, "left_anti")
+    return cells
+
+
+# --- changes ------------------------------------------------------------------------
+
+def as_put_changes(winners: DataFrame) -> DataFrame:
+    """Winning puts as a change set: their cells, with ``deleted`` false."""
+    return winners.select(*CELL_COLUMNS, F.lit(False).alias("deleted"))
+
+
+def delete_changes(cells: DataFrame, deletes: DataFrame) -> DataFrame:
+    """A batch of delete requests as a change set: marks with ``deleted`` true, where a null part stands for all.
+
+    Only ``latest`` requests look into ``cells``, for the version that they remove.
+    """
+    marks = (_row_targets(deletes), _family_targets(deletes), _column_targets(deletes), _latest_targets(cells, deletes))
+    empty = cells_only(cells).limit(0)
+    found = empty
+    for mark in marks:
+        found = found.unionByName(mark, allowMissingColumns=True)
+    return found.withColumn("deleted", F.lit(True))
+
+
+def with_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
+    """``cells`` after change sets, each numbered by ``commit``.
+
+    Of puts to one cell version the latest commit's stays. A delete mark removes
+    the cells that it covers and that an earlier commit left, not later ones.
+    Changes are few beside the cells, so the joins can broadcast them and leave
+    the stored cells where they are.
+    """
+    version = [*COLUMN_KEY, "version"]
+    puts = (changes.where(~F.col("deleted")).groupBy(*version)
+            .agg(F.max_by("value", "commit").alias("value"), F.max("commit").alias("commit")))
+    kept = cells_only(cells).join(puts.select(*version), on=version, how="left_anti").withColumn("commit", F.lit(0).cast("bigint"))
+    marks = changes.where(F.col("deleted"))
+    whole = marks.where(F.col("qualifier").isNull()).groupBy("row_key", "family").agg(F.max("commit").alias("commit"))
+    single = marks.where(F.col("qualifier").isNotNull()).groupBy(*version).agg(F.max("commit").alias("commit"))
+    return _without(kept.unionByName(puts), whole, single).select(*CELL_COLUMNS)
 
 
 # --- conditional puts -----------------------------------------------------------------
@@ -395,17 +498,21 @@ def put_if_equals(cells: DataFrame, checks: DataFrame) -> DataFrame:
     return check_outcomes(cells, checks.where(F.col("expected").isNotNull()))
 
 
+def applied_puts(checks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The cells of the puts whose outcome is ``applied``, one per cell version: the one with the highest ``seq``."""
+    applied = checks.join(outcomes.where(F.col("status") == APPLIED).select("seq"), on="seq", how="left_semi")
+    return cells_only(applied.groupBy(*COLUMN_KEY, "version").agg(F.max_by("value", "seq").alias("value")))
+
+
 def with_applied_puts(cells: DataFrame, checks: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every stored cell plus every put of ``checks`` whose outcome is ``applied``.
 
     A put with the key and version of a stored cell replaces it; of several
     such puts the one with the highest ``seq`` stays.
     """
-    applied = checks.join(outcomes.where(F.col("status") == APPLIED).select("seq"), on="seq", how="left_semi")
+    last = applied_puts(checks, outcomes)
     version = [*COLUMN_KEY, "version"]
-    last = applied.groupBy(*version).agg(F.max_by("value", "seq").alias("value"))
-    kept = cells_only(cells).join(last.select(*version), on=version, how="left_anti")
-    return cells_only(kept).unionByName(cells_only(last))
+    return cells_only(cells).join(last.select(*version), on=version, how="left_anti").select(*CELL_COLUMNS).unionByName(last)
 
 
 def write_if_absent(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -312,12 +312,82 @@ def hourly_language_ranking(hourly_visits: DataFrame) -> DataFrame:
     )
 
 
-def merge_page_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch of page totals to stored ones: counts add up, new pages are inserted."""
-    both = stored.select(*PAGE_KEY, "n_records", "visits").unionByName(
-        batch.select(*PAGE_KEY, "n_records", "visits")
+def hourly_visit_trend(hourly_visits: DataFrame) -> DataFrame:
+    """Visits per hour and language with their change from the hour before: ``(file_hour, language, visits, change)``.
+
+    Takes :func:`hourly_language_visits`. The change compares with exactly one
+    hour earlier, so it is null after a gap. Each row is also sent to the hour
+    after its own, where it meets that hour's row.
+    """
+    visits = F.col("visits")
+    both = F.array(
+        F.struct("file_hour", visits.alias("visits"), F.lit(None).cast("long").alias("before")),
+        F.struct((F.col("file_hour") + F.expr("INTERVAL 1 HOUR")).alias("file_hour"),
+                 F.lit(None).cast("long").alias("visits"), visits.alias("before")),
     )
-    return both.groupBy(*PAGE_KEY).agg(
-        F.sum("n_records").cast("long").alias("n_records"),
-        F.sum("visits").cast("long").alias("visits"),
+    return (
+        hourly_visits.select("language", F.inline(both))
+        .groupBy("file_hour", "language")
+        .agg(F.max("visits").alias("visits"), F.max("before").alias("before"))
+        .where(F.col("visits").isNotNull())
+        .select("file_hour", "language", "visits", (F.col("visits") - F.col("before")).alias("change"))
     )
+
+
+def daily_page_visits(first: DataFrame, line_col: str = "line") -> DataFrame:
+    """Visits per day and page: ``(day, language, title, visits)``.
+
+    ``first`` holds one row per log line (see :func:`first_arrivals`); lines
+    whose file carries no hour are left out.
+    """
+    dated = first.where(F.col("file_hour").isNotNull()).withColumn("day", F.to_date("file_hour"))
+    return clean_pageviews(dated, line_col, keep=["day"]).groupBy("day", *PAGE_KEY).agg(
+        F.sum("visits").cast("long").alias("visits"))
+
+
+def trending_pages(daily_visits: DataFrame, k: int = 10) -> DataFrame:
+    """Per day and language, the ``k`` pages whose visits rose most over the calendar day before.
+
+    Takes :func:`daily_page_visits` and returns ``(day, language, rank, title,
+    visits, rise)``; ties are broken by title. A page new to its language rises
+    from 0, but a day is only reported when the language had lines the day
+    before, so that the first day after a gap does not list every page. Each row
+    is also sent to the next day, where it meets that day's row, and Spark keeps
+    at most ``k`` pages per day and language on each map task before ranking.
+    """
+    visits = F.col("visits")
+    both = F.array(
+        F.struct("day", visits.alias("visits"), F.lit(0).cast("long").alias("before")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(None).cast("long").alias("visits"), visits.alias("before")),
+    )
+    reported = daily_visits.select(F.date_add("day", 1).alias("day"), "language").distinct()
+    w = Window.partitionBy("day", "language").orderBy(F.desc("rise"), F.asc("title"))
+    return (
+        daily_visits.select(*PAGE_KEY, F.inline(both))
+        .groupBy("day", *PAGE_KEY)
+        .agg(F.sum("visits").alias("visits"), F.sum("before").alias("before"))
+        .select("day", *PAGE_KEY, "visits", (F.col("visits") - F.col("before")).alias("rise"))
+        .where(F.col("rise") > 0)
+        .join(reported, on=["day", "language"], how="left_semi")
+        .withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("day", "language", F.col("rank").cast("int").alias("rank"), "title", "visits", "rise")
+    )
+
+
+def page_visit_cells(first: DataFrame, line_col: str = "line") -> DataFrame:
+    """Hourly page totals as puts to a cell table, so that a page's history can be read by its key.
+
+    A page's row key is ``language title``. Its columns ``stats:n_records`` and
+    ``stats:visits`` hold the kept lines and their visits as decimal text, with
+    the hour in milliseconds since 1970 as their version. ``first`` holds one row
+    per log line; lines whose file carries no hour are left out.
+    """
+    hours = F.datediff("file_hour", F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour("file_hour")
+    timed = first.where(F.col("file_hour").isNotNull()).withColumn("version", hours * 3_600_000)
+    totals = clean_pageviews(timed, line_col, keep=["version"]).groupBy("version", *PAGE_KEY).agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum("visits").cast("long").alias("visits"))
+    counts = F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).cast("string").alias("value"))
+                       for c in ("n_records", "visits")])
+    return totals.select(F.concat_ws(" ", *PAGE_KEY).alias("row_key"), F.lit("stats").alias("family"), "version",
+                         F.inline(counts)).select("row_key", "family", "qualifier", "version", "value")

@@ -228,3 +228,35 @@ def approx_top_words(lines: DataFrame, line_col: str = "line", k: int = 100) ->
         "word", F.col("n").alias("n_approx")
     )
 
+
+def next_word_frequencies(lines: DataFrame, line_col: str = "line", parts: int = 16) -> DataFrame:
+    """For every word, which words follow it within a line: ``(word, next_word, n, share)``.
+
+    ``share`` is ``n`` divided by all pairs that start with the word. A frequent
+    word is followed by a large part of the vocabulary, so its followers meet
+    its total in ``parts`` groups instead of one; the totals, one row per
+    word, are copied to each group.
+    """
+    t = tokens(line_col)
+    pair = F.transform(F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))),
+                       lambda after, i: F.struct(F.get("t", i).alias("word"), after.alias("next_word")))
+    counts = (lines.select(t.alias("t")).select(F.inline(pair))
+              .groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n")))
+    totals = (counts.groupBy("word").agg(F.sum("n").alias("total"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    return (counts.withColumn("part", F.pmod(F.hash("next_word"), F.lit(parts)))
+            .join(totals, on=["word", "part"])
+            .select("word", "next_word", "n", (F.col("n") / F.col("total")).alias("share")))
+
+
+def word_index(lines: DataFrame, file_col: str, line_col: str = "line") -> DataFrame:
+    """For every word, the files that hold it and how typical it is of each: ``(word, file_col, n, weight)``.
+
+    Words are folded to upper case. ``weight`` is ``n * ln(F / f)`` for a word
+    in ``f`` of ``F`` files, so a word that every file holds weighs nothing.
+    """
+    words = lines.select(file_col, F.explode(F.transform(tokens(line_col), F.upper)).alias("word"))
+    counts = words.groupBy("word", file_col).agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("f"))
+    files = lines.agg(F.count_distinct(file_col)).scalar()
+    return counts.join(spread, on="word").select("word", file_col, "n", (F.col("n") * F.log(files / F.col("f"))).alias("weight"))

@@ -43,10 +43,8 @@ def delete_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the mixed delete batch; ignored requests are reported with their reason."""
-    deletes = inputs.cell_deletes(spark, folder)
     root = fresh_dir(spark, "apply_deletes")
-    cell_jobs.commit_cells(ops.apply_deletes(_cells(spark, folder), deletes), root, "deletes",
-                           {"ignored_deletes": ops.ignored_deletes(deletes)})
+    cell_jobs.delete_changes_job(spark, inputs.cells_path(folder), inputs.cell_deletes(spark, folder), root, "deletes")
     return read_cells(spark, root)
 
 
@@ -114,6 +112,11 @@ def cell_version_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.version_counts(_cells(spark, folder))
 
 
+def cell_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which value each column held, from which version until which."""
+    return ops.value_history(_cells(spark, folder))
+
+
 def cell_version_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The newest three versions of each column, committed as a new table version."""
     return cell_jobs.cell_version_retention_job(spark, inputs.cells_path(folder), fresh_dir(spark, "retention"), 3,
@@ -171,6 +174,18 @@ def cell_conditional_put_job(spark: SparkSession, folder: str) -> DataFrame:
                                               fresh_dir(spark, "cell_conditional_put_job"), "cell_conditional_put_job")
 
 
+def put_if_absent_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cell table after the puts guarded by a column's absence, applied in order; their outcomes are reported."""
+    return cell_jobs.put_if_absent_job(spark, inputs.cells_path(folder), inputs.cell_checks(spark, folder),
+                                       fresh_dir(spark, "put_if_absent_job"), "put_if_absent_job")
+
+
+def put_if_equals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cell table after the puts guarded by a column's expected value, applied in order; their outcomes are reported."""
+    return cell_jobs.put_if_equals_job(spark, inputs.cells_path(folder), inputs.cell_checks(spark, folder),
+                                       fresh_dir(spark, "put_if_equals_job"), "put_if_equals_job")
+
+
 def cell_change_apply_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_change_apply_job(
         spark, inputs.cells_path(folder), inputs.cell_puts(spark, folder), inputs.cell_deletes(spark, folder),
@@ -342,3 +357,11 @@ SELECT row_key, CAST(count(DISTINCT (family, qualifier)) AS BIGINT) AS n_columns
        CAST(count(*) AS BIGINT) AS n_versions, CAST(coalesce(sum(strlen(value)), 0) AS BIGINT) AS value_bytes
 FROM cells GROUP BY row_key
 """
+
+VALUE_HISTORY_SQL = f"""
+WITH marked AS (
+  SELECT *, lag(version) OVER w IS NULL OR lag(value) OVER w IS DISTINCT FROM value AS starts
+  FROM cells WINDOW w AS (PARTITION BY {_KEY} ORDER BY version))
+SELECT {_KEY}, version AS valid_from, lead(version) OVER (PARTITION BY {_KEY} ORDER BY version) AS valid_to, value
+FROM marked WHERE starts
+"""

@@ -101,6 +101,11 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_top_words(_lines(spark, folder, "line"), k=100)
 
 
+def next_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word, the words that follow it within a line, as counts and shares."""
+    return ops.next_word_frequencies(_lines(spark, folder, "line"))
+
+
 # --- jobs that write text -------------------------------------------------------------
 
 def write_kv_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +114,11 @@ def write_kv_text(spark: SparkSession, folder: str) -> DataFrame:
     return text_jobs.word_count_text_positions(_lines(spark, folder, "line"), out)
 
 
+def word_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The search index of the corpus: for every word, the files that hold it and its weight in each."""
+    return text_jobs.word_index_job(_lines(spark, folder, "file_name", "line"), fresh_dir(spark, "word_index"))
+
+
 def word_length_report(spark: SparkSession, folder: str) -> DataFrame:
     """Mean token length per initial, written as one sorted text file and read back."""
     return text_jobs.word_length_report(_lines(spark, folder, "line"), fresh_dir(spark, "word_length_report"))
@@ -256,3 +266,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY collection ORDER BY n DESC, word
       FROM ({WORD_COUNT_PER_COLLECTION_SQL}))
 WHERE rank <= 20
 """
+
+NEXT_WORDS_SQL = """
+WITH lines AS (SELECT regexp_extract_all(line, '[A-Za-z0-9_]+') AS t FROM corpus_lines),
+pairs AS (SELECT t[i] AS word, t[i + 1] AS next_word FROM (SELECT t, unnest(range(1, len(t))) AS i FROM lines))
+SELECT word, next_word, CAST(count(*) AS BIGINT) AS n, count(*) / sum(count(*)) OVER (PARTITION BY word) AS share
+FROM pairs GROUP BY word, next_word
+"""
+WORD_INDEX_SQL = """
+WITH words AS (SELECT file_name, upper(unnest(regexp_extract_all(line, '[A-Za-z0-9_]+'))) AS word FROM corpus_lines)
+SELECT word, file_name, CAST(count(*) AS BIGINT) AS n,
+       count(*) * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM words GROUP BY word, file_name
+"""

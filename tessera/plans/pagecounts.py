@@ -141,6 +141,11 @@ def hourly_language_visits(spark: SparkSession, folder: str) -> DataFrame:
     return pv.hourly_language_visits(pv.hourly_page_totals(pv.first_arrivals(_raw(spark, folder))))
 
 
+def hourly_visit_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and language, visits and their change from exactly one hour before."""
+    return pv.hourly_visit_trend(hourly_language_visits(spark, folder))
+
+
 def hourly_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour and language, the ten most visited pages, each log line counted once."""
     return pv.hourly_top_pages(pv.hourly_page_totals(pv.first_arrivals(_raw(spark, folder))), k=10)
@@ -159,6 +164,17 @@ def page_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return pageview_jobs.page_totals_job(_raw(spark, folder, "line"), fresh_dir(spark, "page_totals_job"), "page_totals_job")
 
 
+def trending_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and language, the ten pages whose visits rose most over the day before."""
+    return pageview_jobs.trending_pages_job(_raw(spark, folder), fresh_dir(spark, "trending_pages"), "trending_pages")
+
+
+def page_visits_cell_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cell table with each page's hourly totals loaded into it."""
+    return pageview_jobs.page_visits_cell_load_job(_raw(spark, folder), inputs.cells_path(folder),
+                                                   fresh_dir(spark, "page_visit_cells"), "page_visit_cells")
+
+
 def page_totals_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Page totals written as staged text lines and loaded back into typed rows."""
     return pageview_jobs.page_totals_job(_raw(spark, folder, "line"), fresh_dir(spark, "page_totals_text"), "page_totals_text")
@@ -322,3 +338,32 @@ PROJECT_VISIT_SHARE_SQL = f"""
 SELECT language, project, visits, visits / nullif(sum(visits) OVER (PARTITION BY language), 0) AS visit_share
 FROM ({PROJECT_POPULARITY_SQL})
 """
+
+HOURLY_VISIT_TREND_SQL = f"""
+WITH v AS ({HOURLY_LANGUAGE_VISITS_SQL})
+SELECT v.file_hour, v.language, v.visits, v.visits - b.visits AS change
+FROM v LEFT JOIN v b ON b.language = v.language AND b.file_hour + INTERVAL 1 HOUR = v.file_hour
+"""
+TRENDING_PAGES_SQL = f"""
+WITH v AS (SELECT CAST(file_hour AS DATE) AS day, language, title, CAST(sum(visits) AS BIGINT) AS visits
+           FROM ({HOURLY_PAGE_TOTALS_SQL}) GROUP BY ALL),
+rises AS (
+  SELECT v.*, v.visits - coalesce(b.visits, 0) AS rise
+  FROM v LEFT JOIN v b ON b.language = v.language AND b.title = v.title AND b.day + 1 = v.day
+  WHERE EXISTS (SELECT 1 FROM v p WHERE p.language = v.language AND p.day + 1 = v.day))
+SELECT day, language, CAST(rank AS INTEGER) AS rank, title, visits, rise
+FROM (SELECT *, row_number() OVER (PARTITION BY day, language ORDER BY rise DESC, title) AS rank FROM rises WHERE rise > 0)
+WHERE rank <= 10
+"""
+CELLS_WITH_PAGE_VISITS_SQL = f"""
+WITH totals AS (SELECT date_trunc('hour', file_hour) AS h, language, title, sum(n_records) AS n_records, sum(visits) AS visits
+                FROM ({HOURLY_PAGE_TOTALS_SQL}) GROUP BY ALL),
+loaded AS (
+  SELECT concat(language, ' ', title) AS row_key, 'stats' AS family, unnest(['n_records', 'visits']) AS qualifier,
+         epoch_ms(h) AS version, unnest([CAST(n_records AS VARCHAR), CAST(visits AS VARCHAR)]) AS value
+  FROM totals)
+SELECT row_key, family, qualifier, version, value FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.row_key = c.row_key AND l.family = c.family
+                  AND l.qualifier = c.qualifier AND l.version = c.version)
+UNION ALL SELECT * FROM loaded
+"""

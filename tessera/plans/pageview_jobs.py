@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import field, parse_double_or_zero, parse_int64_or_zero, whitespace_fields
 from tessera.operators import pageviews as pv
+from tessera.plans import cell_jobs
 from tessera.sources import fs, tables
+from tessera.sources.sums import read_sums
 from tessera.sources.staged import read_named, read_page_totals, write_named, write_page_totals
 from tessera.sources.text import kv_line, read_lines, write_sorted_text
 
@@ -121,6 +123,31 @@ def validation_job(lines: DataFrame, quarantine_path: str, line_col: str = "line
     return statuses.select(*keep, "status")
 
 
+TRENDING_SCHEMA = "language string, rank int, title string, visits bigint, rise bigint, day date"
+
+
+def trending_pages_job(lines: DataFrame, out_path: str, run_id: str, k: int = 10) -> DataFrame:
+    """Write the daily report of rising pages to ``out_path``, one folder per day, and return it as read back.
+
+    A filter on ``day`` opens only that day's folder.
+    """
+    spark = lines.sparkSession
+    report = pv.trending_pages(pv.daily_page_visits(pv.first_arrivals(lines)), k)
+    publish(spark, out_path, run_id, lambda p: report.repartition("day").write.partitionBy("day").parquet(p))
+    return spark.read.schema(TRENDING_SCHEMA).parquet(out_path).select("day", "language", "rank", "title", "visits", "rise")
+
+
+def page_visits_cell_load_job(lines: DataFrame, cells_path: str, out_root: str, load_id: str) -> DataFrame:
+    """Load hourly page totals into the cell table at ``cells_path`` and commit them to ``out_root``.
+
+    Returns the table with them. An hour's totals have the hour as their version,
+    so loading the same logs again, under any ``load_id``, replaces them by themselves.
+    """
+    spark = lines.sparkSession
+    totals = pv.page_visit_cells(pv.first_arrivals(lines)).withColumn("seq", F.lit(0))
+    return cell_jobs.cell_put_list_job(spark, cells_path, totals, out_root, load_id)
+
+
 # --- incremental totals -------------------------------------------------------------
 
 TOTALS_PART = "totals"
@@ -137,10 +164,10 @@ def _ledger_bucket(file_name: str = "file_name") -> F.Column:
 
 
 def upsert_page_totals(batch: DataFrame, store_root: str, batch_tag: str, line_col: str = "line") -> int:
-    """Merge one batch of newly arrived log lines into a stored page-totals table.
+    """Add one batch of newly arrived log lines to a stored page-totals table.
 
-    The store is a versioned table; each version holds the full ``totals``
-    and the keys of the lines that batch merged, partitioned by a hash
+    The store is a versioned table; each version holds the ``totals`` of its
+    batch and the keys of the lines that it merged, partitioned by a hash
     bucket of the file name so that a batch reads only its files' buckets. A line ``(file_name,
     line_no)`` merged by any earlier version is skipped, so redelivered files
     and repeated rows count once; within the batch only the earliest copy of
@@ -154,17 +181,14 @@ def upsert_page_totals(batch: DataFrame, store_root: str, batch_tag: str, line_c
         return done
     versions = tables.committed_versions(spark, store_root)
     if versions:
-        current = tables.version_path(spark, store_root)
-        stored = spark.read.schema(_TOTALS_SCHEMA).parquet(f"{current}/{TOTALS_PART}")
         # At most LEDGER_BUCKETS values: the ledger buckets this batch's files fall in.
         buckets = sorted(r[0] for r in batch.select(_ledger_bucket().alias("b")).distinct().collect())
-        pattern = f"{store_root}/v-*/{MERGED_LINES_PART}/bucket={{{','.join(map(str, buckets))}}}"
+        pattern = f"{store_root}/[vc]-*/{MERGED_LINES_PART}/bucket={{{','.join(map(str, buckets))}}}"
         if buckets and fs.matches_any(spark, pattern):
             merged_before = spark.read.schema(_LINES_SCHEMA).parquet(pattern)
         else:
             merged_before = spark.createDataFrame([], _LINES_SCHEMA)
     else:
-        stored = spark.createDataFrame([], _TOTALS_SCHEMA)
         merged_before = spark.createDataFrame([], _LINES_SCHEMA)
 
     first = pv.first_arrivals(batch)
@@ -174,15 +198,15 @@ def upsert_page_totals(batch: DataFrame, store_root: str, batch_tag: str, line_c
     seen = merged_before.join(keys, on=list(pv.LINE_KEY), how="left_semi")
     fresh = first.join(seen, on=list(pv.LINE_KEY), how="left_anti")
     batch_totals = pv.page_totals(pv.clean_pageviews(fresh, line_col))
-    new_totals = pv.merge_page_totals(stored, batch_totals)
 
-    def write(path: str) -> None:
-        new_totals.write.parquet(f"{path}/{TOTALS_PART}")
+    def write(path: str, _: int) -> None:
+        batch_totals.write.parquet(f"{path}/{TOTALS_PART}")
         ledger = fresh.select(*pv.LINE_KEY, _ledger_bucket().alias("bucket"))
         ledger.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{MERGED_LINES_PART}")
 
-    return tables.commit_with(spark, store_root, write, tag=batch_tag)
+    return tables.commit_changes(spark, store_root, write, tag=batch_tag)
 
 
 def read_upserted_totals(spark: SparkSession, store_root: str) -> DataFrame:
-    return spark.read.schema(_TOTALS_SCHEMA).parquet(f"{tables.version_path(spark, store_root)}/{TOTALS_PART}")
+    """The page totals of all batches merged so far."""
+    return read_sums(spark, store_root, _TOTALS_SCHEMA, pv.PAGE_KEY, TOTALS_PART)

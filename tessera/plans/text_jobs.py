@@ -130,3 +130,35 @@ def line_routing_job(lines: DataFrame, out_path: str, line_col: str = "line", id
     routed = ops.route_lines(lines, line_col, keep=[id_col])
     routed.select("case_class", F.col(line_col)).write.mode("errorifexists").partitionBy("case_class").text(out_path)
     return routed.select(F.col(id_col).alias("line_id"), "case_class", F.col(line_col).alias("line"))
+
+
+INDEX_SCHEMA = "word string, file_name string, n bigint, weight double"
+
+
+def _index_shard(word) -> F.Column:
+    return F.pmod(F.xxhash64(word), F.lit(64)).cast("int")
+
+
+def word_index_job(lines: DataFrame, out_path: str, file_col: str = "file_name", line_col: str = "line") -> DataFrame:
+    """Build the word index of a corpus and write it to ``out_path``; returns the whole index as read back.
+
+    The index lies in folders by a hash of the word and is sorted by word within
+    them, so :func:`index_entries` opens one folder and reads only the row
+    groups that hold its word. A word that very many files hold is spread over
+    several files of its folder.
+    """
+    index = ops.word_index(lines, file_col, line_col).withColumnRenamed(file_col, "file_name")
+    order = ["shard", "word", "file_name"]
+    (index.withColumn("shard", _index_shard("word")).repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.partitionBy("shard").parquet(out_path))
+    return _read_index(lines.sparkSession, out_path).drop("shard")
+
+
+def _read_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{INDEX_SCHEMA}, shard int").parquet(path)
+
+
+def index_entries(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """The files that hold ``word`` (in any case), from an index written by :func:`word_index_job`."""
+    wanted = F.lit(word.upper())
+    return _read_index(spark, path).where((F.col("shard") == _index_shard(wanted)) & (F.col("word") == wanted)).drop("shard")

@@ -18,13 +18,13 @@ twice or left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import pageviews as pv
-from tessera.sources import tables
-from tessera.streaming.sinks import batch_tag, open_or_empty, run_to_end
+from tessera.sources.sums import read_sums
+from tessera.streaming.sinks import run_to_end, sums_sink
 
 HOURLY_TOTALS_SCHEMA = "file_hour timestamp_ntz, language string, title string, n_records bigint, visits bigint"
 KEY = ("file_hour", "language", "title")
@@ -61,39 +61,23 @@ def earliest_copies(lines: DataFrame, lateness_hours: int = 25) -> DataFrame:
     )
 
 
-def _hourly_sink(root: str, lateness_hours: int):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = batch_tag(batch_id)
-        if tables.find_tag(spark, root, tag) is not None:
-            return
-        _merge_batch(spark, batch, root, tag, lateness_hours)
-
-    return handle
-
-
-def _merge_batch(spark, batch: DataFrame, root: str, tag: str, lateness_hours: int) -> None:
-    """Merge one batch of earliest copies into the stored hourly totals and commit it under ``tag``."""
+def _on_time_totals(batch: DataFrame, lateness_hours: int) -> DataFrame:
+    """Hourly totals of the lines that a batch of earliest copies shows for the first time and in time."""
     fresh = batch.where(F.col("first_batch") == F.col("last_batch")).select("first.*")
-    on_time = fresh.where(
-        F.col("file_hour").isNotNull()
-        & (F.col("received_at") <= F.col("file_hour") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-    )
-    parsed = pv.clean_pageviews(on_time, keep=["file_hour"])
-    hourly = parsed.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_records"), F.sum("visits").cast("long").alias("visits")
-    )
-    stored = open_or_empty(spark, root, HOURLY_TOTALS_SCHEMA)
-    merged = stored.unionByName(hourly).groupBy(*KEY).agg(
-        F.sum("n_records").cast("long").alias("n_records"), F.sum("visits").cast("long").alias("visits")
-    )
-    tables.commit_with(spark, root, merged.write.parquet, tag=tag)
+    on_time = fresh.where(F.col("received_at") <= F.col("file_hour") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    return pv.hourly_page_totals(on_time)
 
 
 def hourly_page_totals_stream(lines: DataFrame, table_root: str, checkpoint: str,
                               lateness_hours: int = 25) -> StreamingQuery:
-    """Keep hourly page totals of a log-line stream in the table at ``table_root``."""
+    """Keep hourly page totals of a log-line stream under ``table_root``."""
     stream = earliest_copies(
         lines.select("file_name", "line_no", "file_hour", "received_at", "line"), lateness_hours
     )
-    return run_to_end(stream, _hourly_sink(table_root, lateness_hours), checkpoint, output_mode="update")
+    sink = sums_sink(table_root, lambda batch: _on_time_totals(batch, lateness_hours))
+    return run_to_end(stream, sink, checkpoint, output_mode="update")
+
+
+def read_hourly_totals(spark: SparkSession, table_root: str) -> DataFrame:
+    """The totals kept by :func:`hourly_page_totals_stream`: ``(file_hour, language, title, n_records, visits)``."""
+    return read_sums(spark, table_root, HOURLY_TOTALS_SCHEMA, KEY)

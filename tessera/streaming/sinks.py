@@ -1,65 +1,39 @@
 """Exactly-once stored results for Structured Streaming jobs.
 
 A stream's result lives in a versioned table (see
-:mod:`tessera.sources.tables`). Each micro-batch merges into the latest
-version and commits the next one, tagged with the batch id. The stream's
-checkpoint keeps the source offsets, so after a stop the job resumes at the
-first batch not yet committed; if the stop fell between the commit and the
-checkpoint, the replayed batch finds its tag and changes nothing.
+:mod:`tessera.sources.tables`). Each micro-batch commits only what it changes,
+tagged with the batch id. The stream's checkpoint keeps the source offsets, so
+after a stop the job resumes at the first batch not yet committed; if the stop
+fell between the commit and the checkpoint, the replayed batch finds its tag and
+changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources import tables
 
-REPORTS = "_reports"
-
-Merge = Callable[[DataFrame, DataFrame], "tuple[DataFrame, dict[str, DataFrame]]"]
-
 
 def batch_tag(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def open_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    if tables.latest_version(spark, root) is None:
-        return spark.createDataFrame([], schema)
-    return tables.open_table(spark, root, schema=schema)
-
-
-def seed_table(df: DataFrame, root: str, tag: str = "seed") -> int:
-    """Commit a starting table once; later calls find the tag and do nothing."""
-    return tables.commit(df, root, tag=tag)
-
-
-def versioned_sink(root: str, schema: str, merge: Merge) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into the table at ``root``.
-
-    ``merge(stored, batch)`` returns the new table and optional reports, which
-    are written inside the committed version under ``_reports/<name>``.
-    """
+def changes_sink(root: str, write: Callable[[DataFrame, str, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function committing what ``write(batch, path, version_number)`` writes as changes to ``root``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = batch_tag(batch_id)
-        if tables.find_tag(spark, root, tag) is not None:
-            return
-        stored = open_or_empty(spark, root, schema)
-        table, reports = merge(stored, batch)
+        tables.commit_changes(batch.sparkSession, root, lambda path, number: write(batch, path, number), batch_tag(batch_id))
 
-        def write(path: str) -> None:
-            table.write.parquet(path)
-            for name, report in reports.items():
-                report.write.parquet(f"{path}/{REPORTS}/{name}")
+    return handle
 
-        tables.commit_with(spark, root, write, tag=tag)
 
-    return handle
+def sums_sink(root: str, totals: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function adding each batch's ``totals`` to those under ``root`` (see :mod:`tessera.sources.sums`)."""
+    return changes_sink(root, lambda batch, path, _: totals(batch).write.parquet(path))
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,

@@ -1,44 +1,41 @@
 """Running word counts and case counters over a stream of lines.
 
-Each micro-batch is counted with the batch operators and added to the stored
-result, so the stored table after the last batch equals the batch count over
-all lines, whatever the batch sizes.
+Each micro-batch is counted with the batch operators and stores its own counts;
+reading adds them up, so the result after the last batch equals the batch count
+over all lines, whatever the batch sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import text as ops
-from tessera.streaming.sinks import run_to_end, versioned_sink
+from tessera.sources.sums import read_sums
+from tessera.streaming.sinks import run_to_end, sums_sink
 
 WORD_COUNT_SCHEMA = "word string, n bigint"
 CASE_COUNTERS_SCHEMA = "n_upper bigint, n_lower bigint"
 
 
-def _add_word_counts(stored: DataFrame, batch: DataFrame):
-    both = stored.unionByName(ops.word_count(batch))
-    return both.groupBy("word").agg(F.sum("n").cast("long").alias("n")), {}
+def word_count_stream(lines: DataFrame, table_root: str, checkpoint: str, line_col: str = "line") -> StreamingQuery:
+    """Keep running case-sensitive word counts of a line stream under ``table_root``."""
+    stream = lines.select(F.col(line_col).alias("line"))
+    return run_to_end(stream, sums_sink(table_root, ops.word_count), checkpoint)
 
 
-def _add_case_counters(stored: DataFrame, batch: DataFrame):
-    both = stored.unionByName(ops.case_counters(batch))
-    totals = both.agg(
-        F.coalesce(F.sum("n_upper"), F.lit(0)).cast("long").alias("n_upper"),
-        F.coalesce(F.sum("n_lower"), F.lit(0)).cast("long").alias("n_lower"),
-    )
-    return totals, {}
+def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The counts kept by :func:`word_count_stream`: ``(word, n)``."""
+    return read_sums(spark, table_root, WORD_COUNT_SCHEMA, ("word",))
 
 
-def word_count_stream(lines: DataFrame, table_root: str, checkpoint: str, line_col: str = "line") -> StreamingQuery:
-    """Keep running case-sensitive word counts of a line stream in the table at ``table_root``."""
+def case_counters_stream(lines: DataFrame, table_root: str, checkpoint: str, line_col: str = "line") -> StreamingQuery:
+    """Keep running totals of tokens starting A-Z and a-z under ``table_root``."""
     stream = lines.select(F.col(line_col).alias("line"))
-    return run_to_end(stream, versioned_sink(table_root, WORD_COUNT_SCHEMA, _add_word_counts), checkpoint)
+    return run_to_end(stream, sums_sink(table_root, ops.case_counters), checkpoint)
 
 
-def case_counters_stream(lines: DataFrame, table_root: str, checkpoint: str, line_col: str = "line") -> StreamingQuery:
-    """Keep running totals of tokens starting A-Z and a-z in the table at ``table_root``."""
-    stream = lines.select(F.col(line_col).alias("line"))
-    return run_to_end(stream, versioned_sink(table_root, CASE_COUNTERS_SCHEMA, _add_case_counters), checkpoint)
+def read_case_counters(spark: SparkSession, table_root: str) -> DataFrame:
+    """The totals kept by :func:`case_counters_stream`: one row ``(n_upper, n_lower)``."""
+    return read_sums(spark, table_root, CASE_COUNTERS_SCHEMA, ())

@@ -12,6 +12,7 @@ from tessera.operators import cells as ops
 from tessera.operators import text as text_ops
 from tessera.plans import cell_jobs, inputs, pageview_jobs
 from tessera.sources import tables
+from tessera.sources.cells import read_cells
 
 PUTS = f"seq bigint, {CELLS}"
 
@@ -74,7 +75,7 @@ def test_ignored_deletes_are_reported(spark):
                              deletes, root, "monday")
     report = cell_jobs.read_report(spark, root, "ignored_deletes").collect()
     assert sorted((r["request_id"], r["reason"]) for r in report) == [(1, "unknown kind"), (2, "missing qualifier")]
-    assert _values(tables.open_table(spark, root)) == [("a", 1, "x")]
+    assert _values(read_cells(spark, root)) == [("a", 1, "x")]
 
 
 def test_short_and_excluded_lines_are_quarantined(spark):

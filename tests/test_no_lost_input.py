@@ -13,7 +13,7 @@ from tessera.operators import cells as ops
 from tessera.plans import cell_jobs, pageview_jobs
 from tessera.sources import tables
 from tessera.sources.streams import parquet_stream
-from tessera.streaming.pageviews import hourly_page_totals_stream
+from tessera.streaming.pageviews import hourly_page_totals_stream, read_hourly_totals
 
 LOG = "file_name string, line_no long, file_hour timestamp_ntz, received_at timestamp_ntz, line string"
 
@@ -33,7 +33,7 @@ def test_streamed_lines_with_equal_arrival_times_count_once_each(spark):
     for n, rows in enumerate(batches):  # each run restarts from the checkpoint
         spark.createDataFrame(rows, LOG).coalesce(1).write.parquet(os.path.join(source, f"arrival-{n}"))
         hourly_page_totals_stream(parquet_stream(spark, os.path.join(source, "*"), LOG), result, checkpoint)
-    row = tables.open_table(spark, result).collect()
+    row = read_hourly_totals(spark, result).collect()
     assert [(r["title"], r["n_records"], r["visits"]) for r in row] == [("Tea", 3, 12)]
 
 

@@ -10,6 +10,7 @@ from support import assert_same_rows
 from tessera.operators import cells as cell_ops
 from tessera.operators import text as text_ops
 from tessera.sources import tables
+from tessera.sources.cells import read_cells
 from tessera.sources.streams import parquet_stream
 from tessera.streaming import cells as cell_streams
 from tessera.streaming import text as text_streams
@@ -43,7 +44,7 @@ def test_word_count_stream_restarts_without_double_counting(spark):
     assert tables.committed_versions(spark, result) == versions
 
     everything = spark.createDataFrame([r for b in first + second for r in b], LINES)
-    got = [tuple(r) for r in tables.open_table(spark, result).select("word", "n").collect()]
+    got = [tuple(r) for r in text_streams.read_word_counts(spark, result).collect()]
     assert_same_rows(got, [tuple(r) for r in text_ops.word_count(everything).collect()])
 
 
@@ -70,5 +71,5 @@ def test_cell_put_stream_matches_the_batch_upsert(spark):
     run()
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     want = cell_ops.put_cells(start, everything)
-    got = tables.open_table(spark, result).select(*cell_ops.CELL_COLUMNS)
+    got = read_cells(spark, result)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
