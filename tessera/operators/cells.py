@@ -473,19 +473,23 @@ def _guard_passes(expected, present, value):
     )
 
 
+def _judged(checks: DataFrame, guards: DataFrame) -> DataFrame:
+    """Outcome of each conditional put by the stored value of its guard column: ``(seq, status)``."""
+    status = (
+        F.when(F.col("row_key") != F.col("check_row_key"), F.lit(REJECTED))
+        .when(_guard_passes(F.col("expected"), F.col("guard_present"), F.col("guard_value")), F.lit(APPLIED))
+        .otherwise(F.lit(SKIPPED))
+    )
+    return checks.join(guards, on=list(_GUARD_KEY), how="left").select(F.col("seq").cast("bigint").alias("seq"), status.alias("status"))
+
+
 def check_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
     """Outcome of each conditional put judged alone against ``cells``: ``(seq, status)``.
 
     ``rejected`` when the put targets another row than its guard; else
     ``applied`` when the guard passes; else ``skipped``.
     """
-    joined = checks.join(_guard_values(cells, checks), on=list(_GUARD_KEY), how="left")
-    status = (
-        F.when(F.col("row_key") != F.col("check_row_key"), F.lit(REJECTED))
-        .when(_guard_passes(F.col("expected"), F.col("guard_present"), F.col("guard_value")), F.lit(APPLIED))
-        .otherwise(F.lit(SKIPPED))
-    )
-    return joined.select("seq", status.alias("status"))
+    return _judged(checks, _guard_values(cells, checks))
 
 
 def put_if_absent(cells: DataFrame, checks: DataFrame) -> DataFrame:
@@ -596,10 +600,11 @@ def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
     rows are independent, and within a row a column touched only by
     requests that guard and write that same column (a compare-and-set log)
     is independent of the rest of the row. Each such column is one replay
-    group, and the other requests of a row form another. Requests are
-    shuffled by group and sorted by ``seq`` after the stored latest values of
-    the group's guard columns; one pass over each sorted partition replays
-    them. Spark's sort spills to disk and the replay keeps one value per
+    group, and the other requests of a row form another. A request alone in
+    its group depends on no other and is judged as in :func:`check_outcomes`.
+    The rest are shuffled by group and sorted by ``seq`` after the stored latest
+    values of the group's guard columns; one pass over each sorted partition
+    replays them. Spark's sort spills to disk and the replay keeps one value per
     column the group touches, so a long log streams through its task
     instead of being gathered into memory, and a row with many independent
     columns is spread over many tasks.
@@ -609,9 +614,32 @@ def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
     )
     active = checks.where(F.col("row_key") == F.col("check_row_key"))
     independent = _independent_columns(active)
+    guards = _guard_values(cells, active)
     none = F.lit(None).cast("string")
 
-    seeds = _guard_values(cells, active).select(
+    guard_key = [F.col("r.row_key") == F.col("i.row_key"), F.col("r.check_family") == F.col("i.family"),
+                 F.col("r.check_qualifier") == F.col("i.qualifier")]
+    requests = active.alias("r").join(independent.alias("i"), on=guard_key, how="left").select(
+        F.col("r.row_key").alias("row_key"),
+        F.when(F.col("i._independent"), F.col("r.family")).alias("_group_family"),
+        F.when(F.col("i._independent"), F.col("r.qualifier")).alias("_group_qualifier"),
+        F.lit(_REQUEST).alias("_kind"),
+        F.col("r.seq").cast("bigint").alias("seq"),
+        F.col("r.family").alias("family"),
+        F.col("r.qualifier").alias("qualifier"),
+        F.col("r.version").cast("bigint").alias("version"),
+        F.col("r.value").alias("value"),
+        F.col("r.check_family").alias("check_family"),
+        F.col("r.check_qualifier").alias("check_qualifier"),
+        F.col("r.expected").alias("expected"),
+    )
+    group = ["row_key", "_group_family", "_group_qualifier"]
+    lone = (requests.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("seq"))
+            .where(F.col("n") == 1).select("seq"))
+    alone = _judged(active.join(lone, on="seq", how="left_semi"), guards)
+    requests = requests.join(lone, on="seq", how="left_anti")
+    asked = requests.select(F.col("row_key").alias("check_row_key"), "check_family", "check_qualifier")
+    seeds = guards.join(asked, on=list(_GUARD_KEY), how="left_semi").select(
         F.col("check_row_key").alias("row_key"),
         F.col("check_family").alias("family"),
         F.col("check_qualifier").alias("qualifier"),
@@ -631,29 +659,12 @@ def conditional_put_outcomes(cells: DataFrame, checks: DataFrame) -> DataFrame:
         none.alias("check_qualifier"),
         none.alias("expected"),
     )
-    guard_key = [F.col("r.row_key") == F.col("i.row_key"), F.col("r.check_family") == F.col("i.family"),
-                 F.col("r.check_qualifier") == F.col("i.qualifier")]
-    requests = active.alias("r").join(independent.alias("i"), on=guard_key, how="left").select(
-        F.col("r.row_key").alias("row_key"),
-        F.when(F.col("i._independent"), F.col("r.family")).alias("_group_family"),
-        F.when(F.col("i._independent"), F.col("r.qualifier")).alias("_group_qualifier"),
-        F.lit(_REQUEST).alias("_kind"),
-        F.col("r.seq").cast("bigint").alias("seq"),
-        F.col("r.family").alias("family"),
-        F.col("r.qualifier").alias("qualifier"),
-        F.col("r.version").cast("bigint").alias("version"),
-        F.col("r.value").alias("value"),
-        F.col("r.check_family").alias("check_family"),
-        F.col("r.check_qualifier").alias("check_qualifier"),
-        F.col("r.expected").alias("expected"),
-    )
-    group = ["row_key", "_group_family", "_group_qualifier"]
     streams = (
         seeds.unionByName(requests)
         .repartition(*group)
         .sortWithinPartitions(*group, "_kind", "seq")
     )
-    return streams.mapInPandas(_replay_logs, schema="seq bigint, status string").unionByName(rejected)
+    return streams.mapInPandas(_replay_logs, schema="seq bigint, status string").unionByName(alone).unionByName(rejected)
 
 
 def apply_conditional_puts(cells: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -42,7 +42,11 @@ CASES = {
     "cell_version_counts": (c.cell_version_counts, c.VERSION_COUNTS_SQL),
     "cell_row_sizes": (c.cell_row_sizes, c.ROW_SIZES_SQL),
     "cell_version_retention": (c.cell_version_retention, c.NEWEST_THREE_VERSIONS_SQL),
+    "cell_value_history": (c.cell_value_history, c.VALUE_HISTORY_SQL),
     # page-view logs
+    "hourly_visit_trend": (p.hourly_visit_trend, p.HOURLY_VISIT_TREND_SQL),
+    "trending_pages_job": (p.trending_pages_job, p.TRENDING_PAGES_SQL),
+    "page_visits_cell_load_job": (p.page_visits_cell_load_job, p.CELLS_WITH_PAGE_VISITS_SQL),
     "page_totals_job": (p.page_totals_job, p.PAGE_TOTALS_SQL),
     "language_popularity_job": (p.language_popularity_job, p.LANGUAGE_POPULARITY_SQL),
     "language_average_job": (p.language_average_job, p.LANGUAGE_AVERAGE_RANKING_SQL),
@@ -71,6 +75,8 @@ CASES = {
     "language_visit_share": (p.language_visit_share, p.LANGUAGE_VISIT_SHARE_SQL),
     "top_pages_per_language": (p.top_pages_per_language, p.TOP_PAGES_PER_LANGUAGE_SQL),
     # text corpus
+    "next_word_frequencies": (t.next_word_frequencies, t.NEXT_WORDS_SQL),
+    "word_index_job": (t.word_index_job, t.WORD_INDEX_SQL),
     "word_length_report": (t.word_length_report, t.AVG_LENGTH_BY_INITIAL_SQL),
     "word_length_grouped_report": (t.word_length_grouped_report, t.MACRO_AVG_LENGTH_SQL),
     "word_count_case_option_report": (t.word_count_case_option_report, t.WORD_COUNT_FOLDED_SQL),

@@ -75,6 +75,16 @@ def test_cell_conditional_put_job(spark, folder):
     assert_same_rows(got, stored + applied)
 
 
+@FOLDERS
+@pytest.mark.parametrize("job, guarded_by_absence", [(c.put_if_absent_job, True), (c.put_if_equals_job, False)])
+def test_guarded_put_jobs(spark, folder, job, guarded_by_absence):
+    con = duck(folder)
+    stored = _table_rows(con, "cells", _CELL_COLUMNS)
+    checks = [r for r in _table_rows(con, "cell_checks", _CHECK_COLUMNS) if (r[4] is None) == guarded_by_absence]
+    _, applied = replay_conditional_puts(stored, checks)
+    assert_same_rows([tuple(r) for r in job(spark, folder).collect()], stored + applied)
+
+
 @FOLDERS
 def test_cell_change_apply_job(spark, folder):
     con = duck(folder)
