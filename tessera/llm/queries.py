@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
+    byte_pairs,
     decontamination,
+    hard_negatives,
     language_id,
+    manifest,
     mixing,
     near_duplicates,
     neighbours,
@@ -102,3 +105,36 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return surrogates.pseudonymised(read_table(spark, folder, "documents", "doc_id", "text"), "corpus")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode its ids again, and give digests of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = read_table(spark, folder, "documents", "doc_id", "text").select(
+        "doc_id", byte_pairs.token_ids(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.text_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every document against the corpus manifest, after half of them lost their line ends."""
+    documents = read_table(spark, folder, "documents", "doc_id", "source", "lang", "n_chars", "text")
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = saved(documents.withColumn("leaf", manifest.row_digest(*fields)).withColumn("text", altered)
+                   .select("doc_id", "source", "leaf", manifest.row_digest(*fields).alias("found")), "leaves")
+    proven = manifest.with_witnesses(leaves, "leaf", group_col="source", order_cols=["doc_id"])
+    m = F.col("manifest")
+    return proven.select(
+        "doc_id", "leaf", m["subroot"].alias("subroot"), m["root"].alias("root"),
+        manifest.witness_digest(m["witness"]).alias("proof_sha256"),
+        manifest.folded(F.col("found"), m["witness"]).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, where every seventh vector counts for the next label."""
+    vectors = read_table(spark, folder, "embeddings", "vec_id", "label", "embedding")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("id") % 50 == 0)
