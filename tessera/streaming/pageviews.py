@@ -47,11 +47,22 @@ def earliest_copies(lines: DataFrame, lateness_hours: int = 25) -> DataFrame:
     name_hour = F.try_to_timestamp(
         F.regexp_extract("file_name", _NAME_HOUR_PATTERN, 1), F.lit(_NAME_HOUR_FORMAT)
     )
-    return (
+    named = (
         lines.withColumn("_name_hour", name_hour)
         .withColumn("_batch_time", F.current_timestamp())
         .where(F.col("_name_hour").isNotNull())
         .withWatermark("_name_hour", f"{lateness_hours} hours")
+    )
+    # Spark follows the slower of several watermarks, so a file named for a distant hour does not push it ahead of
+    # the arrivals. This branch adds no rows: its filter is never true, and reads the watermarked column, so that Spark
+    # applies it after taking the time.
+    arrivals = (
+        lines.select(F.col("received_at").cast("timestamp").alias("_name_hour"))
+        .withWatermark("_name_hour", f"{lateness_hours + 1} hours")
+        .where(F.col("_name_hour") < F.lit("0001-01-01").cast("timestamp"))
+    )
+    return (
+        named.unionByName(arrivals, allowMissingColumns=True)
         .groupBy("file_name", "line_no", "_name_hour")
         .agg(
             F.min(F.struct("received_at", "file_hour", "line")).alias("first"),

@@ -37,6 +37,21 @@ def test_streamed_lines_with_equal_arrival_times_count_once_each(spark):
     assert [(r["title"], r["n_records"], r["visits"]) for r in row] == [("Tea", 3, 12)]
 
 
+def test_a_file_named_for_a_distant_hour_costs_no_other_line(spark):
+    base = _scratch("stream")
+    source, result, checkpoint = (os.path.join(base, n) for n in ("source", "result", "checkpoint"))
+    os.makedirs(source)
+    for n, (day, hour) in enumerate([("20990101", datetime(2099, 1, 1)), ("20261102", datetime(2026, 11, 2)),
+                                     ("20261103", datetime(2026, 11, 3)), ("20990101", datetime(2099, 1, 1))]):
+        arrived = datetime(2026, 11, 2 + n // 2, 12)
+        row = (f"pagecounts-{day}-000000.a.gz", 1, hour, arrived, "en Tea 3 100")  # made-up log files
+        spark.createDataFrame([row], LOG).coalesce(1).write.parquet(os.path.join(source, f"arrival-{n}"))
+        query = hourly_page_totals_stream(parquet_stream(spark, os.path.join(source, "*"), LOG), result, checkpoint)
+    assert query.lastProgress["eventTime"]["watermark"].startswith("2026-11-02T10")  # arrivals less 26 hours: old state goes
+    rows = read_hourly_totals(spark, result).collect()
+    assert sorted((r["file_hour"].year, r["file_hour"].day, r["n_records"]) for r in rows) == [(2026, 2, 1), (2026, 3, 1), (2099, 1, 1)]
+
+
 def test_a_second_batch_of_puts_is_applied_and_a_repeated_one_is_not(spark):
     start, root = _scratch("start"), _scratch("cells")
     spark.createDataFrame([("r", "f", "a", 1, "stored")], CELLS).write.parquet(start)
