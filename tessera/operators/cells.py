@@ -276,6 +276,46 @@ def value_history(cells: DataFrame) -> DataFrame:
     )
 
 
+# The columns of an account row by family, and the text that a typed column may hold.
+ACCOUNT_TEXTS = {"info": PROFILE_FIELDS, "prefs": ("theme", "tz", "lang")}
+ACCOUNT_NUMBERS = {"logins": ("bigint", r"-?[0-9]+"), "score": ("double", r"-?[0-9]+(\.[0-9]+)?"),
+                   "last_seen": ("timestamp_ntz", r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z")}
+
+
+def _typed(qualifier: str):
+    """The value of a ``stats`` column in its type; null if it does not fit."""
+    kind, pattern = ACCOUNT_NUMBERS[qualifier]
+    text = F.when(F.col("value").rlike(f"\\A{pattern}\\z"), F.rtrim("value", F.lit("Z")))
+    if kind != "timestamp_ntz":
+        return text.try_cast(kind)
+    # An hour of 24 or a second of 60 is no time of day.
+    return F.when(F.substring(text, 12, 2) < "24", text).try_cast(kind)
+
+
+def unfit_values(newest: DataFrame) -> DataFrame:
+    """Latest cells (see :func:`latest`) of typed account columns whose value does not fit the type."""
+    bad = F.lit(False)
+    for qualifier in ACCOUNT_NUMBERS:
+        bad = bad | ((F.col("qualifier") == qualifier) & _typed(qualifier).isNull())
+    return newest.where((F.col("family") == "stats") & bad)
+
+
+def account_rows(newest: DataFrame) -> DataFrame:
+    """Latest cells (see :func:`latest`) as one typed row per row key.
+
+    Names, contact and preferences stay text; a value of ``logins``, ``score``
+    or ``last_seen`` that does not fit its type gives null. ``tags`` lists the
+    row's ``t:`` qualifiers without that prefix, in order.
+    """
+    def held(family: str, qualifier: str, value):
+        return F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), value)).alias(qualifier)
+
+    texts = [held(family, q, F.col("value")) for family, names in ACCOUNT_TEXTS.items() for q in names]
+    numbers = [held("stats", q, _typed(q)) for q in ACCOUNT_NUMBERS]
+    tag = F.when((F.col("family") == "tags") & F.col("qualifier").startswith("t:"), F.substring("qualifier", 3, 1 << 30))
+    return newest.groupBy("row_key").agg(*texts, *numbers, F.array_sort(F.collect_set(tag)).alias("tags"))
+
+
 # --- comparing two tables -------------------------------------------------------------
 
 def range_digests(cells: DataFrame, prefix: int = 2) -> DataFrame:

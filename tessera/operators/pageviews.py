@@ -391,3 +391,45 @@ def page_visit_cells(first: DataFrame, line_col: str = "line") -> DataFrame:
                        for c in ("n_records", "visits")])
     return totals.select(F.concat_ws(" ", *PAGE_KEY).alias("row_key"), F.lit("stats").alias("family"), "version",
                          F.inline(counts)).select("row_key", "family", "qualifier", "version", "value")
+
+
+def missing_hours(lines: DataFrame) -> DataFrame:
+    """Unbroken runs of hours for which a log host delivered no file: ``(host, gap_start, gap_end, n_hours)``.
+
+    Every host is expected to deliver each hour from the first to the last one
+    seen. A file's host is the part of its name between the last two dots; files
+    without host or hour are left out. Only the hours delivered are ever sorted,
+    one row per host and hour: a gap lies between two neighbours of them, or
+    before the first or after the last.
+    """
+    parts = F.split("file_name", r"\.")
+    hour = F.datediff("file_hour", F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour("file_hour")
+    delivered = (lines.where(F.col("file_hour").isNotNull() & (F.size(parts) > 2))
+                 .select(F.element_at(parts, -2).alias("host"), hour.alias("hour")).distinct())
+    span = delivered.agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
+    by_hour = Window.partitionBy("host").orderBy("hour")
+    after = F.struct((F.col("hour") + 1).alias("start"), (F.coalesce(F.lead("hour").over(by_hour), F.col("span.last") + 1) - 1).alias("end"))
+    before = F.when(F.lag("hour").over(by_hour).isNull(), F.struct(F.col("span.first").alias("start"), (F.col("hour") - 1).alias("end")))
+    at = lambda hours: F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=hours.cast("int"))
+    return (delivered.withColumn("span", span).select("host", F.array(before, after).alias("gaps"))
+            .select("host", F.explode("gaps").alias("gap"))
+            .where(F.col("gap.start") <= F.col("gap.end"))
+            .select("host", at(F.col("gap.start")).alias("gap_start"), at(F.col("gap.end")).alias("gap_end"),
+                    (F.col("gap.end") - F.col("gap.start") + 1).alias("n_hours")))
+
+
+def daily_visits_by_arrival(first: DataFrame, line_col: str = "line", hours_open: int = 6) -> DataFrame:
+    """Per day and language, visits as published and as known since: ``(day, language, published_visits,
+    corrected_visits, n_in_time, n_late)``.
+
+    A day's report is published ``hours_open`` hours after the day ends; lines
+    that arrive later are late. ``first`` holds one row per log line.
+    """
+    day = F.to_date("file_hour")
+    published = F.date_add(day, 1).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hours_open))
+    dated = (first.where(F.col("file_hour").isNotNull())
+             .withColumn("late", F.coalesce(F.col("received_at") >= published, F.lit(False))).withColumn("day", day))
+    return clean_pageviews(dated, line_col, keep=["day", "late"]).groupBy("day", "language").agg(
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("visits"))), F.lit(0)).cast("long").alias("published_visits"),
+        F.sum("visits").cast("long").alias("corrected_visits"),
+        F.count_if(~F.col("late")).alias("n_in_time"), F.count_if("late").alias("n_late"))

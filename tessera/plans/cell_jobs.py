@@ -88,6 +88,15 @@ def cell_put_list_job(spark: SparkSession, cells_path: str, puts: DataFrame, out
     return read_cells(spark, out_root, v, _value_type(puts))
 
 
+def account_table_job(spark: SparkSession, cells_path: str, out_dir: str) -> DataFrame:
+    """Write one typed row per account, and the values that don't fit their type to a quarantine table beside them."""
+    newest = ops.latest(read_cells(spark, cells_path))
+    ops.unfit_values(newest).write.parquet(f"{out_dir}/quarantine")
+    accounts = ops.account_rows(newest)
+    accounts.write.parquet(f"{out_dir}/accounts")
+    return spark.read.schema(accounts.schema).parquet(f"{out_dir}/accounts")
+
+
 def cell_get_job(spark: SparkSession, cells_path: str, row_key: str, family: str, qualifier: str) -> DataFrame:
     """Open the stored table and read the latest ``(version, value)`` of one column."""
     return ops.get_cell(read_cells(spark, cells_path), row_key, family, qualifier)

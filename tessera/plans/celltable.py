@@ -146,6 +146,11 @@ def cell_put_job(spark: SparkSession, folder: str) -> DataFrame:
                                   fresh_dir(spark, "cell_put_job"), "cell_put_job")
 
 
+def account_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per account, for analysts."""
+    return cell_jobs.account_table_job(spark, inputs.cells_path(folder), fresh_dir(spark, "accounts"))
+
+
 def cell_put_list_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_jobs.cell_put_list_job(spark, inputs.cells_path(folder), inputs.cell_puts(spark, folder),
                                        fresh_dir(spark, "cell_put_list_job"), "cell_put_list_job")
@@ -365,3 +370,19 @@ WITH marked AS (
 SELECT {_KEY}, version AS valid_from, lead(version) OVER (PARTITION BY {_KEY} ORDER BY version) AS valid_to, value
 FROM marked WHERE starts
 """
+
+
+def _account_column_sql(family: str, qualifier: str, value: str = "value") -> str:
+    return f"max({value}) FILTER (family = '{family}' AND qualifier = '{qualifier}') AS {qualifier}"
+
+
+ACCOUNTS_SQL = f"""
+SELECT row_key, {", ".join(_account_column_sql("info", q) for q in ("name", "email", "city", "plan", "locale", "bio"))},
+       {", ".join(_account_column_sql("prefs", q) for q in ("theme", "tz", "lang"))},
+       {_account_column_sql("stats", "logins", "CASE WHEN regexp_full_match(value, '-?[0-9]+') THEN TRY_CAST(value AS BIGINT) END")},
+       {_account_column_sql("stats", "score",
+                            "CASE WHEN regexp_full_match(value, '-?[0-9]+([.][0-9]+)?') THEN TRY_CAST(value AS DOUBLE) END")},
+       {_account_column_sql("stats", "last_seen", "try_strptime(value, '%Y-%m-%dT%H:%M:%SZ')")},
+       coalesce(list_sort(list(DISTINCT substr(qualifier, 3)) FILTER (family = 'tags' AND starts_with(qualifier, 't:'))), []) AS tags
+FROM ({_LATEST}) GROUP BY row_key
+"""

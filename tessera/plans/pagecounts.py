@@ -169,6 +169,16 @@ def trending_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     return pageview_jobs.trending_pages_job(_raw(spark, folder), fresh_dir(spark, "trending_pages"), "trending_pages")
 
 
+def missing_log_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period for which a log host delivered no hourly file."""
+    return pv.missing_hours(_raw(spark, folder, "file_name", "file_hour"))
+
+
+def late_visit_correction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days and languages whose published visits were corrected for lines that arrived too late."""
+    return pageview_jobs.late_visit_correction_job(_raw(spark, folder), fresh_dir(spark, "late_visits"), "late_visits")
+
+
 def page_visits_cell_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """The cell table with each page's hourly totals loaded into it."""
     return pageview_jobs.page_visits_cell_load_job(_raw(spark, folder), inputs.cells_path(folder),
@@ -367,3 +377,21 @@ WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.row_key = c.row_key AND l.famil
                   AND l.qualifier = c.qualifier AND l.version = c.version)
 UNION ALL SELECT * FROM loaded
 """
+MISSING_LOG_FILES_SQL = """
+WITH rows AS (SELECT string_split(file_name, '.') AS parts, date_trunc('hour', file_hour) AS h FROM pageview_lines
+              WHERE file_hour IS NOT NULL),
+delivered AS (SELECT DISTINCT parts[-2] AS host, h FROM rows WHERE len(parts) > 2),
+expected AS (SELECT host, unnest(generate_series((SELECT min(h) FROM delivered), (SELECT max(h) FROM delivered), INTERVAL 1 HOUR)) AS h
+             FROM (SELECT DISTINCT host FROM delivered)),
+missing AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY h) AS n FROM (SELECT * FROM expected EXCEPT SELECT * FROM delivered))
+SELECT host, min(h)::TIMESTAMP AS gap_start, max(h)::TIMESTAMP AS gap_end, CAST(count(*) AS BIGINT) AS n_hours
+FROM missing GROUP BY host, h - n * INTERVAL 1 HOUR
+"""
+LATE_VISIT_CORRECTIONS_SQL = f"""
+SELECT CAST(file_hour AS DATE) AS day, language,
+       CAST(coalesce(sum(visits) FILTER (received_at < published), 0) AS BIGINT) AS published_visits,
+       CAST(sum(visits) AS BIGINT) AS corrected_visits, count(*) FILTER (received_at >= published) AS n_late
+FROM (SELECT *, CAST(file_hour AS DATE) + INTERVAL 30 HOUR AS published FROM ({_FIRST_PARSED})
+      WHERE file_hour IS NOT NULL AND NOT {_EXCLUDED})
+GROUP BY ALL HAVING n_late > 0
+"""

@@ -137,6 +137,26 @@ def trending_pages_job(lines: DataFrame, out_path: str, run_id: str, k: int = 10
     return spark.read.schema(TRENDING_SCHEMA).parquet(out_path).select("day", "language", "rank", "title", "visits", "rise")
 
 
+def late_visit_correction_job(lines: DataFrame, out_dir: str, run_id: str) -> DataFrame:
+    """Write the published report of every day, and corrected ones for the days with late lines; return what changed.
+
+    Reports lie in ``published`` and ``corrected`` under ``out_dir``, one folder per
+    day; a day without late lines has no corrected one and keeps its published report.
+    """
+    spark = lines.sparkSession
+    days_path = f"{out_dir}/by_arrival"
+    by_arrival = pv.daily_visits_by_arrival(pv.first_arrivals(lines))
+    publish(spark, days_path, run_id, lambda p: by_arrival.write.parquet(p))
+    days = spark.read.schema(by_arrival.schema).parquet(days_path)
+    late = days.where(F.col("n_late") > 0)
+    reports = {"published": days.where(F.col("n_in_time") > 0).select("day", "language", F.col("published_visits").alias("visits")),
+               "corrected": days.join(late.select("day").distinct(), on="day", how="left_semi")
+               .select("day", "language", F.col("corrected_visits").alias("visits"))}
+    for name, report in reports.items():
+        publish(spark, f"{out_dir}/{name}", run_id, lambda p, r=report: r.repartition("day").write.partitionBy("day").parquet(p))
+    return late.select("day", "language", "published_visits", "corrected_visits", "n_late")
+
+
 def page_visits_cell_load_job(lines: DataFrame, cells_path: str, out_root: str, load_id: str) -> DataFrame:
     """Load hourly page totals into the cell table at ``cells_path`` and commit them to ``out_root``.
 

@@ -42,9 +42,12 @@ CASES = {
     "cell_version_counts": (c.cell_version_counts, c.VERSION_COUNTS_SQL),
     "cell_row_sizes": (c.cell_row_sizes, c.ROW_SIZES_SQL),
     "cell_version_retention": (c.cell_version_retention, c.NEWEST_THREE_VERSIONS_SQL),
+    "account_table_job": (c.account_table_job, c.ACCOUNTS_SQL),
     "cell_value_history": (c.cell_value_history, c.VALUE_HISTORY_SQL),
     # page-view logs
     "hourly_visit_trend": (p.hourly_visit_trend, p.HOURLY_VISIT_TREND_SQL),
+    "missing_log_files_job": (p.missing_log_files_job, p.MISSING_LOG_FILES_SQL),
+    "late_visit_correction_job": (p.late_visit_correction_job, p.LATE_VISIT_CORRECTIONS_SQL),
     "trending_pages_job": (p.trending_pages_job, p.TRENDING_PAGES_SQL),
     "page_visits_cell_load_job": (p.page_visits_cell_load_job, p.CELLS_WITH_PAGE_VISITS_SQL),
     "page_totals_job": (p.page_totals_job, p.PAGE_TOTALS_SQL),
