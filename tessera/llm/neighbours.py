@@ -4,12 +4,15 @@ A unit vector is turned by a fast pseudo-random rotation (random signs and a Had
 to its nearest signed axis. Each of several tables turns it differently. A query looks into the buckets of the axes
 nearest to it, in every table, and what it finds is ranked by exact inner products.
 
-Buckets are packed into cells of bounded size, and the queries of a cell into blocks, so no task holds a whole bucket,
-however many vectors fall into it. Of equal vectors only as many as can be an answer are indexed.
+Queries are held in blocks of bounded size, and the indexed vectors stream past each block in a fixed number of slices, so
+no task holds a whole bucket, however many vectors fall into it. Of equal vectors only as many as can be an answer are
+indexed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +20,70 @@ from pyspark.sql import functions as F
 
 from tessera.llm.storage import saved
 
-_CELL = 8192
+_BLOCK = 8192
+_SLICES = 4
+
+
+class _Best:
+    """The ``k`` nearest vectors met so far by each query of a block."""
+
+    def __init__(self, ids: np.ndarray, v: np.ndarray, open_buckets: np.ndarray, k: int):
+        self.ids, self.v, self.open, self.k = ids, v, open_buckets, k
+        self.found = np.full((len(ids), k), -1)
+        self.score = np.full((len(ids), k), -np.inf)
+        self.length = np.linalg.norm(v, axis=1)
+
+    def meet(self, ids: np.ndarray, v: np.ndarray, buckets: np.ndarray) -> None:
+        """Compare all queries with some vectors, each in its bucket."""
+        longest = np.linalg.norm(v, axis=1).max()
+        for a in range(0, len(self.ids), 256):
+            part = slice(a, a + 256)
+            rough = self.v[part] @ v.T  # correct but for its last digits, which depend on a vector's place in the matrix
+            rough[~self.open[part][:, buckets] | (self.ids[part, None] == ids)] = -np.inf
+            bar = self.score[part, -1]
+            if len(ids) > self.k:
+                bar = np.maximum(bar, np.partition(rough, -self.k, axis=1)[:, -self.k])
+            bar = bar - 1e-12 * self.length[part] * longest
+            row, place = np.nonzero((rough >= bar[:, None]) & (rough > -np.inf))
+            held = np.repeat(np.arange(len(bar)), self.k)
+            rows = np.concatenate([held, row])
+            found = np.concatenate([self.found[part].ravel(), ids[place]])
+            score = np.concatenate([self.score[part].ravel(), (self.v[a + row] * v[place]).sum(1)])
+            order = np.lexsort((found, -score, rows))
+            rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+            first = order[rank < self.k]
+            self.found[part], self.score[part] = found[first].reshape(-1, self.k), score[first].reshape(-1, self.k)
+
+    def rows(self) -> pd.DataFrame:
+        row, place = np.nonzero(self.score > -np.inf)
+        return pd.DataFrame({"query_id": self.ids[row], "vec_id": self.found[row, place], "score": self.score[row, place]})
+
+
+def _search(batches: Iterator[pd.DataFrame], k: int, n_buckets: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` nearest per query and group. Of each group, all queries come before the first indexed vector."""
+    group, asking, best = None, [], None
+    for batch in batches:
+        for key, rows in batch.groupby(["table", "block", "slice", "indexed"], sort=False):
+            if key[:3] != group:
+                if best is not None:
+                    yield best.rows()
+                group, asking, best = key[:3], [], None
+            if not key[3]:
+                asking.append(rows)
+                continue
+            if best is None:
+                if not asking:
+                    continue
+                queries = pd.concat(asking)
+                open_buckets = np.zeros((len(queries), n_buckets), bool)
+                for row, buckets in zip(open_buckets, queries["buckets"], strict=True):
+                    row[buckets] = True
+                best = _Best(queries["id"].to_numpy(), np.stack(queries["v"].to_numpy()), open_buckets, k)
+            for a in range(0, len(rows), 4096):
+                some = rows[a:a + 4096]
+                best.meet(some["id"].to_numpy(), np.stack(some["v"].to_numpy()), np.concatenate(some["buckets"].to_numpy()))
+    if best is not None:
+        yield best.rows()
 
 
 def _rotations(dim: int, tables: int, seed: int) -> np.ndarray:
@@ -82,20 +148,12 @@ def nearest(vectors: DataFrame, is_query: Column, *, id_col: str = "vec_id", vec
     sizes = np.zeros((tables, n_buckets), np.int64)  # fixed by the parameters, not by the data
     for r in placed.groupBy("table", "bucket").count().collect():
         sizes[r["table"], r["bucket"]] = r["count"]
-    # Small buckets share a cell, a large one fills several: its first cell and how many it has.
-    ends = np.cumsum(sizes, axis=1)
-    n_cells = np.maximum(1, -(-sizes // _CELL))
-    first_cell = (ends - sizes) // _CELL * 1_000_000 + np.where(n_cells > 1, np.arange(n_buckets)[None] * 1000 + 1, 0)
-
     n_queries = valid.filter(is_query).count()
-    blocks = max(1, -(-n_queries // _CELL))
-    wide = F.lit(first_cell.ravel().tolist()), F.lit(n_cells.ravel().tolist())
-    at = F.col("table") * n_buckets + F.col("bucket") + 1
-    spread = F.pmod(F.xxhash64("id"), F.element_at(wide[1], at))
-    members = placed.select("id", "v", "table", "bucket", (F.element_at(wide[0], at) + spread).alias("cell"),
-                            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-
-    @F.pandas_udf("array<struct<table:int,cell:bigint,buckets:array<int>>>")
+    blocks = max(1, -(-n_queries // _BLOCK))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    @F.pandas_udf("array<struct<table:int,buckets:array<int>>>")
     def probed(v: pd.Series) -> pd.Series:
         x = np.stack(v.to_numpy())
         out: list[list[dict]] = [[] for _ in x]
@@ -103,42 +161,18 @@ def nearest(vectors: DataFrame, is_query: Column, *, id_col: str = "vec_id", vec
             order = np.argsort(-_nearness(x, s), axis=1, kind="stable")
             met = np.cumsum(sizes[t][order], axis=1) - sizes[t][order]
             for row, buckets, before in zip(out, order, met, strict=True):
-                chosen = buckets[(np.arange(n_buckets) < probes) | (before < least)]
-                chosen = chosen[sizes[t][chosen] > 0]
-                cells: dict[int, list[int]] = {}
-                for b in chosen:
-                    for part in range(n_cells[t, b]):
-                        cells.setdefault(int(first_cell[t, b]) + part, []).append(int(b))
-                row.extend({"table": t, "cell": c, "buckets": b} for c, b in cells.items())
+                row.append({"table": t, "buckets": buckets[(np.arange(n_buckets) < probes) | (before < least)]})
         return pd.Series(out)
 
-    asked = (valid.filter(is_query).select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), probed("v").alias("p"))
-             .select("id", "v", "block", F.explode("p").alias("p")).select("id", "v", "block", "p.*"))
-
-    def rank(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or found.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        q, x = np.stack(queries["v"].to_numpy()), np.stack(found["v"].to_numpy())
-        ids, asker = found["id"].to_numpy(), queries["id"].to_numpy()
-        open_ = np.zeros((len(q), n_buckets), bool)
-        for row, buckets in zip(open_, queries["buckets"], strict=True):
-            row[buckets] = True
-        order = np.argsort(ids, kind="stable")  # so that ties go to the smaller id
-        x, ids, own = x[order], ids[order], found["bucket"].to_numpy()[order]
-        parts = []
-        for a in range(0, len(q), 256):
-            scores = np.round(q[a:a + 256] @ x.T, 12)
-            scores[~open_[a:a + 256][:, own] | (asker[a:a + 256, None] == ids)] = -np.inf
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            row, place = np.nonzero(np.take_along_axis(scores, top, 1) > -np.inf)
-            hit = top[row, place]
-            parts.append(pd.DataFrame({"query_id": asker[a + row], "vec_id": ids[hit], "score": (q[a + row] * x[hit]).sum(1)}))
-        return pd.concat(parts)
-
-    cell = ["table", "cell", "block"]
+    columns = ["table", "block", "slice", "indexed", "id", "v", "buckets"]
+    members = (placed.withColumn("block", every(blocks)).withColumn("slice", own(_SLICES)).withColumn("indexed", F.lit(True))
+               .withColumn("buckets", F.array("bucket")).select(columns))
+    asked = (valid.filter(is_query).select("id", "v", F.explode(probed("v")).alias("p")).select("id", "v", "p.*")
+             .withColumn("block", own(blocks)).withColumn("slice", every(_SLICES)).withColumn("indexed", F.lit(False)).select(columns))
+    group = ["table", "block", "slice"]
+    met = asked.unionByName(members).repartition(*group).sortWithinPartitions(*group, "indexed")
     kind = valid.schema["id"].dataType.simpleString()
-    found = asked.groupBy(*cell).cogroup(members.groupBy(*cell)).applyInPandas(
-        rank, f"query_id {kind}, vec_id {kind}, score double")
+    found = met.mapInPandas(lambda batches: _search(batches, k, n_buckets), f"query_id {kind}, vec_id {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.dense_rank().over(best)).filter(F.col("rank") <= k)
             .dropDuplicates(["query_id", "rank"]).select("query_id", "rank", "vec_id", "score"))
