@@ -156,7 +156,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # One row per file: bounded by the number of files, not by the rows in them.
     parts = (rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
              .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before")))
-    return rows.join(parts, "part").select(
+    return rows.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "tokens")
 
 
