@@ -375,6 +375,16 @@ def trending_pages(daily_visits: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _hour_number(hour_col: str = "file_hour") -> F.Column:
+    """Full hours since 1970."""
+    return F.datediff(hour_col, F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(hour_col)
+
+
+def _hour_time(number: F.Column) -> F.Column:
+    """The time at which an hour numbered by :func:`_hour_number` begins."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=number.cast("int"))
+
+
 def page_visit_cells(first: DataFrame, line_col: str = "line") -> DataFrame:
     """Hourly page totals as puts to a cell table, so that a page's history can be read by its key.
 
@@ -383,8 +393,7 @@ def page_visit_cells(first: DataFrame, line_col: str = "line") -> DataFrame:
     the hour in milliseconds since 1970 as their version. ``first`` holds one row
     per log line; lines whose file carries no hour are left out.
     """
-    hours = F.datediff("file_hour", F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour("file_hour")
-    timed = first.where(F.col("file_hour").isNotNull()).withColumn("version", hours * 3_600_000)
+    timed = first.where(F.col("file_hour").isNotNull()).withColumn("version", _hour_number() * 3_600_000)
     totals = clean_pageviews(timed, line_col, keep=["version"]).groupBy("version", *PAGE_KEY).agg(
         F.count(F.lit(1)).alias("n_records"), F.sum("visits").cast("long").alias("visits"))
     counts = F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).cast("string").alias("value"))
@@ -403,18 +412,16 @@ def missing_hours(lines: DataFrame) -> DataFrame:
     before the first or after the last.
     """
     parts = F.split("file_name", r"\.")
-    hour = F.datediff("file_hour", F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour("file_hour")
     delivered = (lines.where(F.col("file_hour").isNotNull() & (F.size(parts) > 2))
-                 .select(F.element_at(parts, -2).alias("host"), hour.alias("hour")).distinct())
+                 .select(F.element_at(parts, -2).alias("host"), _hour_number().alias("hour")).distinct())
     span = delivered.agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
     by_hour = Window.partitionBy("host").orderBy("hour")
     after = F.struct((F.col("hour") + 1).alias("start"), (F.coalesce(F.lead("hour").over(by_hour), F.col("span.last") + 1) - 1).alias("end"))
     before = F.when(F.lag("hour").over(by_hour).isNull(), F.struct(F.col("span.first").alias("start"), (F.col("hour") - 1).alias("end")))
-    at = lambda hours: F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=hours.cast("int"))
     return (delivered.withColumn("span", span).select("host", F.array(before, after).alias("gaps"))
             .select("host", F.explode("gaps").alias("gap"))
             .where(F.col("gap.start") <= F.col("gap.end"))
-            .select("host", at(F.col("gap.start")).alias("gap_start"), at(F.col("gap.end")).alias("gap_end"),
+            .select("host", _hour_time(F.col("gap.start")).alias("gap_start"), _hour_time(F.col("gap.end")).alias("gap_end"),
                     (F.col("gap.end") - F.col("gap.start") + 1).alias("n_hours")))
 
 
@@ -433,3 +440,47 @@ def daily_visits_by_arrival(first: DataFrame, line_col: str = "line", hours_open
         F.coalesce(F.sum(F.when(~F.col("late"), F.col("visits"))), F.lit(0)).cast("long").alias("published_visits"),
         F.sum("visits").cast("long").alias("corrected_visits"),
         F.count_if(~F.col("late")).alias("n_in_time"), F.count_if("late").alias("n_late"))
+
+
+def visit_forecast(hourly_visits: DataFrame, weeks: int = 4, near: int = 2) -> DataFrame:
+    """Forecast visits of the last known day and of the day after it: ``(file_hour, language, visits, day_before, forecast)``.
+
+    Takes :func:`hourly_language_visits`. The last known day is the 24 hours that
+    end with the newest hour; its forecasts learn from earlier hours only, so
+    ``visits`` shows how well they did. ``day_before`` is what the language had 24
+    hours earlier. Languages first seen on the last day are left out, and an hour
+    without lines counts as 0 visits.
+
+    A forecast is the median over the past ``weeks`` of all hours at most ``near``
+    hours away in the day, so single odd hours don't move it. The work grows with
+    languages times hours of those weeks, whatever the size of the logs.
+    """
+    seen = hourly_visits.groupBy(_hour_number().alias("hour"), "language").agg(F.sum("visits").alias("visits"))
+    span = seen.agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
+    test, following = F.col("span.last") - 23, F.col("span.last") + 1
+    begin = F.greatest(F.least("span.first", test - 24), test - weeks * 7 * 24)
+    languages = seen.withColumn("span", span).where(F.col("hour") < test).select("language", "span").distinct()
+    known = (languages.select("language", "span", F.explode(F.sequence(begin, F.col("span.last"))).alias("hour"))
+             .join(seen, on=["language", "hour"], how="left").withColumn("visits", F.coalesce("visits", F.lit(0))))
+
+    day = F.explode(F.array_compact(F.array(F.when(F.col("hour") < test, test), following)))
+    away = F.explode(F.sequence(F.lit(-near), F.lit(near)))
+    forecasts = (known.withColumn("start", day).withColumn("away", away)
+                 .groupBy("language", (F.col("start") + F.pmod(F.col("hour") + F.col("away") - F.col("start"), F.lit(24))).alias("hour"))
+                 .agg(F.median(F.greatest("visits", F.lit(0))).alias("forecast")))
+    visits = known.select("language", "hour", "visits")
+    before = visits.select("language", (F.col("hour") + 24).alias("hour"), F.col("visits").alias("day_before"))
+    return (forecasts.join(visits, on=["language", "hour"], how="left").join(before, on=["language", "hour"], how="left")
+            .select(_hour_time(F.col("hour")).alias("file_hour"), "language", "visits", "day_before", "forecast"))
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """One row: summed error of :func:`visit_forecast` on the last known day, and that of repeating the day before.
+
+    An error is the distance between the logarithms of one plus the visits, so a
+    small language counts as much as a large one.
+    """
+    size = lambda visits: F.log1p(F.greatest(F.col(visits), F.lit(0)).cast("double"))
+    error = lambda guess: F.coalesce(F.sum(F.abs(size("visits") - size(guess))), F.lit(0.0))
+    return forecasts.where(F.col("visits").isNotNull()).agg(
+        error("forecast").alias("forecast_error"), error("day_before").alias("day_before_error"))

@@ -260,3 +260,37 @@ def word_index(lines: DataFrame, file_col: str, line_col: str = "line") -> DataF
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("f"))
     files = lines.agg(F.count_distinct(file_col)).scalar()
     return counts.join(spread, on="word").select("word", file_col, "n", (F.col("n") * F.log(files / F.col("f"))).alias("weight"))
+
+
+def misspelled_words(lines: DataFrame, line_col: str = "line", times: int = 20, min_letters: int = 4) -> DataFrame:
+    """Rare words one letter away from a word at least ``times`` as frequent: ``(word, n, suggestion, suggestion_n)``.
+
+    Words are tokens folded to upper case that consist of ``min_letters`` letters or
+    more. One letter away means one letter added, removed or replaced, or two
+    neighbouring letters swapped. The suggestion is the most frequent such word,
+    ties by word.
+
+    No two words are compared directly. Each word is looked up under the forms that
+    one change can give it, and only the most frequent word of each form is kept, so
+    no form gathers many words in one task.
+    """
+    words = (word_count_folded(lines, line_col).where(F.col("word").rlike(f"^[A-Z]{{{min_letters},}}$")))
+    at, word = F.col("at"), F.col("word")
+    start, end = F.substr(word, F.lit(1), at - 1), F.substr(word, at + 1)
+    letter, after = F.substr(word, at, F.lit(1)), F.substr(word, at + 1, F.lit(1))
+    whole, gap, shorter = word, F.concat(start, F.lit("_"), end), F.concat(start, end)
+    swapped = F.concat(start, after, letter, F.substr(word, at + 2))
+    # A mark in front keeps a word with a letter removed apart from whole words.
+    longer = lambda form: F.concat(F.lit("+"), form)
+    placed = words.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    once = lambda form: F.when(at == 1, form)
+
+    def forms(*each: F.Column) -> DataFrame:
+        return placed.select("word", "n", F.explode(F.array_compact(F.array(*each))).alias("form"))
+
+    frequent = (forms(once(whole), gap, longer(shorter)).where(F.col("n") >= times).groupBy("form")
+                .agg(F.min(F.struct((-F.col("n")).alias("order"), F.col("word").alias("suggestion"))).alias("best")))
+    return (forms(shorter, F.when(after != "", swapped), gap, once(longer(whole)))
+            .join(frequent, on="form").where(-F.col("best.order") >= F.col("n") * times)
+            .groupBy("word", "n").agg(F.min("best").alias("best"))
+            .select("word", "n", "best.suggestion", (-F.col("best.order")).alias("suggestion_n")))

@@ -106,6 +106,11 @@ def next_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return ops.next_word_frequencies(_lines(spark, folder, "line"))
 
 
+def misspelled_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely typing and scanning errors: rare words one letter away from a much more frequent one."""
+    return ops.misspelled_words(_lines(spark, folder, "line"))
+
+
 # --- jobs that write text -------------------------------------------------------------
 
 def write_kv_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,3 +284,10 @@ SELECT word, file_name, CAST(count(*) AS BIGINT) AS n,
        count(*) * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / count(*) OVER (PARTITION BY word)) AS weight
 FROM words GROUP BY word, file_name
 """
+MISSPELLED_WORDS_SQL = f"""
+WITH words AS (SELECT * FROM ({WORD_COUNT_FOLDED_SQL}) WHERE regexp_full_match(word, '[A-Z]{{4,}}'))
+SELECT w.word, w.n, arg_min(f.word, (-f.n, f.word)) AS suggestion, max(f.n) AS suggestion_n
+FROM words w JOIN words f ON f.n >= 20 * w.n AND abs(length(w.word) - length(f.word)) <= 1
+     AND damerau_levenshtein(w.word, f.word) = 1
+GROUP BY w.word, w.n
+"""

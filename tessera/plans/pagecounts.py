@@ -179,6 +179,11 @@ def late_visit_correction_job(spark: SparkSession, folder: str) -> DataFrame:
     return pageview_jobs.late_visit_correction_job(_raw(spark, folder), fresh_dir(spark, "late_visits"), "late_visits")
 
 
+def visit_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's hourly visits forecast for the last known day and for the day after it."""
+    return pageview_jobs.visit_forecast_job(_raw(spark, folder), fresh_dir(spark, "visit_forecast"), "visit_forecast")
+
+
 def page_visits_cell_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """The cell table with each page's hourly totals loaded into it."""
     return pageview_jobs.page_visits_cell_load_job(_raw(spark, folder), inputs.cells_path(folder),
@@ -395,3 +400,19 @@ FROM (SELECT *, CAST(file_hour AS DATE) + INTERVAL 30 HOUR AS published FROM ({_
       WHERE file_hour IS NOT NULL AND NOT {_EXCLUDED})
 GROUP BY ALL HAVING n_late > 0
 """
+VISIT_FORECAST_SQL = f"""
+WITH seen AS (SELECT date_trunc('hour', file_hour) AS h, language, sum(visits) AS visits FROM ({HOURLY_LANGUAGE_VISITS_SQL}) GROUP BY ALL),
+span AS (SELECT max(h) - INTERVAL 23 HOUR AS test, min(h) AS first FROM seen),
+days AS (SELECT test, test AS start FROM span UNION ALL SELECT test, test + INTERVAL 24 HOUR FROM span),
+known AS (
+  SELECT language, h, coalesce(visits, 0) AS visits
+  FROM (SELECT DISTINCT language FROM seen, span WHERE h < test)
+  CROSS JOIN (SELECT unnest(generate_series(greatest(least(first, test - INTERVAL 24 HOUR), test - INTERVAL 28 DAY),
+                                             test + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS h FROM span)
+  LEFT JOIN seen USING (language, h)),
+wanted AS (SELECT start, start + to_hours(i) AS file_hour FROM days, range(24) AS r(i))
+SELECT file_hour, k.language, CAST(max(v.visits) AS BIGINT) AS visits, median(greatest(k.visits, 0)) AS forecast
+FROM wanted JOIN known k ON k.h < start AND (abs(hour(k.h) - hour(file_hour)) <= 2 OR abs(hour(k.h) - hour(file_hour)) >= 22)
+LEFT JOIN known v ON v.language = k.language AND v.h = file_hour
+GROUP BY file_hour, k.language
+"""

@@ -157,6 +157,20 @@ def late_visit_correction_job(lines: DataFrame, out_dir: str, run_id: str) -> Da
     return late.select("day", "language", "published_visits", "corrected_visits", "n_late")
 
 
+def visit_forecast_job(lines: DataFrame, out_dir: str, run_id: str) -> DataFrame:
+    """Write hourly forecasts and how well they did on the last known day; return the forecasts as read back.
+
+    ``forecasts`` under ``out_dir`` holds the last known day and the one after it, whose ``visits`` are null. ``errors``
+    holds the summed error of the known day beside that of repeating the day before.
+    """
+    spark = lines.sparkSession
+    forecasts = pv.visit_forecast(pv.hourly_language_visits(pv.hourly_page_totals(pv.first_arrivals(lines))))
+    publish(spark, f"{out_dir}/forecasts", run_id, lambda p: forecasts.write.parquet(p))
+    written = spark.read.schema(forecasts.schema).parquet(f"{out_dir}/forecasts")
+    publish(spark, f"{out_dir}/errors", run_id, lambda p: pv.forecast_errors(written).write.parquet(p))
+    return written.select("file_hour", "language", "visits", "forecast")
+
+
 def page_visits_cell_load_job(lines: DataFrame, cells_path: str, out_root: str, load_id: str) -> DataFrame:
     """Load hourly page totals into the cell table at ``cells_path`` and commit them to ``out_root``.
 

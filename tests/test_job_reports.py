@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from support import CELLS, CHECKS
 from tessera.operators import cells as ops
@@ -100,3 +100,51 @@ def test_words_are_counted_by_case_on_request(spark):
     lines = spark.createDataFrame([("Tea tea",)], "line string")
     assert {tuple(r) for r in text_ops.word_count_folded(lines).collect()} == {("TEA", 2)}
     assert {tuple(r) for r in text_ops.word_count_folded(lines, sensitive=True).collect()} == {("Tea", 1), ("tea", 1)}
+
+
+def _hourly_lines(spark, visits: dict[int, int]):
+    """One log line for each hour number and its visits."""
+    start = datetime(2026, 11, 2)
+    return spark.createDataFrame(
+        [(f"log-{h}", 1, start + timedelta(hours=h), start + timedelta(hours=h + 1), f"en Tea {n} 1") for h, n in visits.items()],
+        "file_name string, line_no long, file_hour timestamp_ntz, received_at timestamp_ntz, line string")
+
+
+def test_forecasts_learn_from_earlier_hours_only(spark):
+    usual = {h: 100 + 10 * (h % 24) for h in range(120)}
+    usual[80] = 1_000_000  # a single odd hour on the day before the last
+    forecasts = {}
+    for name, last_day in (("as usual", 1), ("doubled", 2)):
+        out = _scratch(name.replace(" ", "_"))
+        lines = _hourly_lines(spark, {h: n * (last_day if h >= 96 else 1) for h, n in usual.items()})
+        rows = pageview_jobs.visit_forecast_job(lines, out, "monday").orderBy("file_hour").collect()
+        assert len(rows) == 48 and [r["visits"] is None for r in rows] == [False] * 24 + [True] * 24
+        forecasts[name] = [r["forecast"] for r in rows[:24]]
+        errors = spark.read.parquet(f"{out}/errors").collect()
+        assert len(errors) == 1
+        if name == "as usual":
+            assert errors[0]["forecast_error"] < 0.9 * errors[0]["day_before_error"]
+    assert forecasts["as usual"] == forecasts["doubled"]
+    assert max(forecasts["as usual"]) < 400
+
+
+def test_forecast_beats_the_day_before_on_the_log_tables(spark, small_dir):
+    out = _scratch("forecast")
+    pageview_jobs.visit_forecast_job(inputs.pageview_lines(spark, small_dir), out, "monday")
+    errors = spark.read.parquet(f"{out}/errors").first()
+    assert 0 < errors["forecast_error"] <= 0.9 * errors["day_before_error"]
+
+
+def test_short_logs_and_empty_ones_still_give_forecasts(spark):
+    few = pageview_jobs.visit_forecast_job(_hourly_lines(spark, {0: 5, 30: 7}), _scratch("few"), "monday")
+    assert few.count() == 48 and few.where("forecast is null").isEmpty()
+    none = pageview_jobs.visit_forecast_job(_hourly_lines(spark, {0: 5}).limit(0), _scratch("none"), "monday")
+    assert none.isEmpty()
+
+
+def test_misspelled_words_are_one_change_away_from_a_frequent_word(spark):
+    texts = ["house " * 40, "mouse " * 40, "there " * 60, "huose hous houses hause", "rouse", "theer", "hoouuse", "hous3 hou"]
+    found = text_ops.misspelled_words(spark.createDataFrame([(t,) for t in [*texts, None]], "line string"))
+    assert {(r["word"], r["suggestion"], r["suggestion_n"]) for r in found.collect()} == {
+        ("HUOSE", "HOUSE", 40), ("HOUS", "HOUSE", 40), ("HOUSES", "HOUSE", 40), ("HAUSE", "HOUSE", 40),
+        ("ROUSE", "HOUSE", 40), ("THEER", "THERE", 60)}

@@ -49,6 +49,7 @@ CASES = {
     "missing_log_files_job": (p.missing_log_files_job, p.MISSING_LOG_FILES_SQL),
     "late_visit_correction_job": (p.late_visit_correction_job, p.LATE_VISIT_CORRECTIONS_SQL),
     "trending_pages_job": (p.trending_pages_job, p.TRENDING_PAGES_SQL),
+    "visit_forecast_job": (p.visit_forecast_job, p.VISIT_FORECAST_SQL),
     "page_visits_cell_load_job": (p.page_visits_cell_load_job, p.CELLS_WITH_PAGE_VISITS_SQL),
     "page_totals_job": (p.page_totals_job, p.PAGE_TOTALS_SQL),
     "language_popularity_job": (p.language_popularity_job, p.LANGUAGE_POPULARITY_SQL),
@@ -80,6 +81,7 @@ CASES = {
     # text corpus
     "next_word_frequencies": (t.next_word_frequencies, t.NEXT_WORDS_SQL),
     "word_index_job": (t.word_index_job, t.WORD_INDEX_SQL),
+    "misspelled_words_job": (t.misspelled_words_job, t.MISSPELLED_WORDS_SQL),
     "word_length_report": (t.word_length_report, t.AVG_LENGTH_BY_INITIAL_SQL),
     "word_length_grouped_report": (t.word_length_grouped_report, t.MACRO_AVG_LENGTH_SQL),
     "word_count_case_option_report": (t.word_count_case_option_report, t.WORD_COUNT_FOLDED_SQL),
