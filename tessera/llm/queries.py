@@ -76,8 +76,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the labelled texts of two documents in three."""
     documents = read_table(spark, folder, "documents", "doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    learned = documents.filter(~held_out & F.col("lang").isNotNull())
-    model = language_id.calibrated(language_id.fit(learned), learned, F.col("doc_id"))
+    model = language_id.fit(documents.filter(~held_out))
     return language_id.with_language(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
 
 
