@@ -26,6 +26,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
+def length_odds(size: Column) -> Column:
+    """Factor on the inclusion odds of a text of ``size`` words, from 0 to 2: stubs and menus are taken less often than prose."""
+    return 2 * size / (size + 100.0)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """``sizes`` (source, source_size) with each source's ``target`` words.
 
@@ -107,22 +112,32 @@ def with_copies(docs: DataFrame, *, id_col: str = "doc_id", source_col: str = "s
     measured = saved(docs.select(F.col(source_col).alias("source"), F.col(size).alias("size"), F.col(u).alias("u"),
                                  F.col(odds).alias("odds")), "mix-sizes")
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = _sample_cuts(measured, source_targets(sizes, weights, share, most)).withColumnRenamed("source", source)
-    at = _interval(F.col(u), F.col(odds), F.col("chance"))
-    sampled = F.exists("cuts", lambda c: (at >= c["low"]) & (at < c["high"]) & (F.col(size) <= c["most"]))
-    copies = F.col("certain") + ((F.col(size) > 0) & (F.col("chance") > 0) & sampled).cast("long")
-    return (docs.join(plan, F.col(source_col).eqNullSafe(F.col(source)))
-            .withColumn("copies", copies).drop(source, u, odds, size, "certain", "chance", "cuts"))
+    plan = free_name(docs, "mix_plan")
+    plans = _sample_cuts(measured, source_targets(sizes, weights, share, most)).select(
+        F.col("source").alias(source), F.struct("source_size", "target", "certain", "chance", "cuts").alias(plan))
+    p = F.col(plan)
+    at = _interval(F.col(u), F.col(odds), p["chance"])
+    sampled = F.exists(p["cuts"], lambda c: (at >= c["low"]) & (at < c["high"]) & (F.col(size) <= c["most"]))
+    copies = p["certain"] + ((F.col(size) > 0) & (p["chance"] > 0) & sampled).cast("long")
+    return (docs.join(plans, F.col(source_col).eqNullSafe(F.col(source)))
+            .withColumns({"source_size": p["source_size"], "target": p["target"], "copies": copies}).drop(source, u, odds, size, plan))
 
 
 def mixed(docs: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
-    """The mix itself: each document as many times as it is taken, with its own columns only."""
-    size = free_name(docs, "words")
+    """The mix itself: each document as many times as it is taken, with its own columns only.
+
+    Documents of a source are drawn by :func:`length_odds`, unless ``odds_col`` names other odds.
+    """
+    size, odds = free_name(docs, "words"), free_name(docs, "odds")
     kept = docs.columns
     clash = {c: f"kept_{i}" for i, c in enumerate(kept)}
     plain = docs.select(*(F.col(f"`{c}`").alias(clash[c]) for c in kept), word_count(F.col(text_col)).alias(size))
+    if "odds_col" in options:
+        odds = clash[options.pop("odds_col")]
+    else:
+        plain = plain.withColumn(odds, length_odds(F.col(size)))
     named = {k: clash[options.pop(k, d)] for k, d in (("id_col", "doc_id"), ("source_col", "source"))}
-    taken = with_copies(plain, size_col=size, **named, **options)
+    taken = with_copies(plain, size_col=size, odds_col=odds, **named, **options)
     repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     return (taken.filter(F.col("copies") > 0).withColumn("repeat", repeats)
             .select(*(F.col(clash[c]).alias(c) for c in kept)))

@@ -18,12 +18,15 @@ _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 def _rendered(turns: Column, speaker: Column, instructions: tuple[str, ...]) -> Column:
     """Each turn as ``head``, ``body`` and whether it is learned."""
 
+    # A mark that a speaker typed must not end a turn, and a name stays in its line.
+    unmarked = lambda typed: F.regexp_replace(typed, r"<\|(im_start|im_end)\|>", "<$1>")
+
     def render(turn: Column) -> Column:
         mine = turn["speaker"].eqNullSafe(speaker)
         role = (F.when(turn["speaker"].isin(*instructions), F.lit("system")).when(mine, F.lit("assistant"))
-                .otherwise(F.concat(F.lit("user name="), F.coalesce(turn["speaker"], F.lit("unknown")))))
-        # A mark that a speaker typed must not end a turn.
-        said = F.regexp_replace(F.coalesce(turn["text"], F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
+                .otherwise(F.concat(F.lit("user name="), F.regexp_replace(
+                    unmarked(F.coalesce(turn["speaker"], F.lit("unknown"))), r"\R", " "))))
+        said = unmarked(F.coalesce(turn["text"], F.lit("")))
         return F.struct(F.concat(F.lit(_OPEN), role, F.lit("\n")).alias("head"),
                         F.concat(said, F.lit(_CLOSE)).alias("body"), mine.alias("learned"))
 
@@ -67,15 +70,10 @@ def perspectives(turns: DataFrame, *, conversation_col: str = "conv_id", turn_co
     said = turns.select(F.col(conversation_col).alias("conv_id"), F.col(turn_col).alias("turn"),
                         F.col(speaker_col).alias("speaker"), F.col(text_col).alias("text"))
     takes_part = lambda speaker: ~F.coalesce(speaker.isin(*instructions), F.lit(False))
-    cut = not said.groupBy("conv_id").count().filter(F.col("count") > part_turns).isEmpty()
-    placed = _in_parts(said, part_turns) if cut else said.withColumn("part", F.lit(0).cast("long"))
-    parts = placed.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
-    if cut:
-        participants = said.filter(takes_part(F.col("speaker"))).select(F.col("conv_id").alias("of"), "speaker").distinct()
-        each = parts.join(participants, F.col("conv_id").eqNullSafe(F.col("of")))
-    else:  # whole conversations hold all their participants
-        each = parts.withColumn("speaker", F.explode(F.array_distinct(F.transform(
-            F.filter("turns", lambda t: takes_part(t["speaker"])), lambda t: t["speaker"]))))
+    parts = _in_parts(said, part_turns).groupBy("conv_id", "part").agg(
+        F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    participants = said.filter(takes_part(F.col("speaker"))).select(F.col("conv_id").alias("of"), "speaker").distinct()
+    each = parts.join(participants, F.col("conv_id").eqNullSafe(F.col("of")))
     each = each.withColumn("rendered", _rendered(F.col("turns"), F.col("speaker"), instructions))
     return each.select(
         "conv_id", "part", F.coalesce("speaker", F.lit("unknown")).alias("speaker"), F.size("turns").alias("n_turns"),

@@ -52,7 +52,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words that a mix of one and a half times the corpus takes from it."""
     documents = read_table(spark, folder, "documents", "doc_id", "source", "text")
     sized = saved(documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
-    return mixing.with_copies(sized).select(
+    return mixing.with_copies(sized.withColumn("odds", mixing.length_odds(F.col("size"))), odds_col="odds").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 

@@ -174,7 +174,15 @@ def pseudonymised(docs: DataFrame, key: str, *, text_col: str = "text", count_co
     a column already named ``count_col`` is replaced. A given name right before a family name is one mention with it.
     """
     docs = docs.drop(count_col)
-    text = F.col(text_col)
+    # Columns go by number meanwhile, so that none can clash with those made here.
+    names = [c for c in docs.columns if c != text_col]
+    plain = docs.select(*(F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(names)), F.col(text_col).alias("text"))
+    return _replaced(plain, key).toDF(*names, text_col, count_col)
+
+
+def _replaced(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with its last column ``text`` pseudonymised and then the number of mentions."""
+    text = F.col("text")
     # All kinds but names hold a digit or an @, which is quick to rule out.
     named = F.coalesce(text.rlike(_KINDS["name"]), F.lit(False))
     has = F.coalesce(text.rlike("[0-9@]") & text.rlike(_NUMBERS), F.lit(False)) | named
@@ -207,6 +215,6 @@ def pseudonymised(docs: DataFrame, key: str, *, text_col: str = "text", count_co
         fill["other"], F.when(before_family(fill, at), fill["given"]), fill["family"], fill["given"], fill["value"]))
     counted = F.filter("fills", lambda fill, at: F.coalesce(fill["other"], fill["family"], fill["given"]).isNotNull() & ~before_family(fill, at))
     whole = F.array_join(F.zip_with("gaps", chosen, lambda gap, fill: F.concat(gap, F.coalesce(fill, F.lit("")))), "")
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    return (touched.select(*columns, whole.alias(text_col), F.size(counted).alias(count_col))
-            .unionByName(docs.filter(~has).select(*columns, text, F.lit(0).alias(count_col))))
+    columns = docs.columns[:-1]
+    return (touched.select(*columns, whole.alias("text"), F.size(counted).alias("n"))
+            .unionByName(docs.filter(~has).select(*columns, text, F.lit(0).alias("n"))))
