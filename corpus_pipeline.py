@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, mixing, near_duplicates, quality, token_table
-from tessera.llm.storage import saved
+from tessera.llm.storage import free_name, saved
 from tessera.plans.inputs import read_table
 from tessera.session import fresh_dir
 
@@ -30,14 +30,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Repeated rows and rows without an id are in groups like all others. Texts without words are a group where id and text
     are the same.
     """
-    rows = saved(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates.near_duplicates(rows, id_col="row", shingle_words=5, percent=80)
+    row = free_name(docs, "row")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    known = rows.select(F.col(row).alias("row"), "doc_id", "text")
+    groups = near_duplicates.near_duplicates(known.select("row", "text"), id_col="row", shingle_words=5, percent=80)
     worded = F.col("n_shingles") > 0
-    known = rows.select("row", "doc_id", F.xxhash64("text").alias("print"), F.col("text").isNull().alias("missing"))
-    kept = (known.join(groups, "row")
+    kept = (known.select("row", "doc_id", F.xxhash64("text").alias("print"), F.col("text").isNull().alias("missing")).join(groups, "row")
             .groupBy(F.when(worded, F.col("component_id")), *(F.when(~worded, F.col(c)) for c in ("doc_id", "print", "missing")))
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print", "row")).alias("first")))
-    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
+    return rows.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
