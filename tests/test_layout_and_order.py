@@ -84,6 +84,20 @@ def test_sharded_outputs_are_disjoint_sorted_and_complete(spark, small_dir):
     assert all(shard_of[r["word"]] == r["shard"] for r in rows)
 
 
+def test_routed_copies_of_long_lines_take_little_space(spark):
+    line = " ".join(f"{w}{i}" for i in range(500) for w in ("low", "Up"))
+    lines = spark.createDataFrame([(1, line), (2, "7 é"), (3, "...")], "line_id bigint, line string")
+    out = os.path.join(_scratch(), "routed")
+    got = text_jobs.line_routing_job(lines, out)
+    want = {("lower", line): 500, ("upper", line): 500, ("other", "7 é"): 1}
+    written = spark.read.text(out).groupBy("case_class", "value").count().collect()
+    assert {(r[0], r[1]): r[2] for r in written} == want
+    assert {(r[0], r[1]): r[2] for r in got.groupBy("case_class", "line").count().collect()} == want
+    assert sum(os.path.getsize(path) for path in _data_files(out)) < 20 * len(line)
+    with pytest.raises(FileExistsError):
+        text_jobs.line_routing_job(lines, out)
+
+
 def test_cell_job_rerun_finds_its_commit(spark, small_dir):
     root = os.path.join(_scratch(), "cells")
     puts = inputs.cell_puts(spark, small_dir)
