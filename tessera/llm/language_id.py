@@ -218,23 +218,25 @@ def _models(counts: DataFrame, block_runs: int) -> LanguageModels:
     return model
 
 
-def fit(labelled: DataFrame, *, limit_rows: int = 20_000, usual: float = 0.995, block_runs: int = 1 << 21) -> LanguageModels:
+def fit(labelled: DataFrame, *, usual: float = 0.995, block_runs: int = 1 << 21) -> LanguageModels:
     """Models of all languages in ``labelled`` (lang, text), from every one of its rows and all their character runs.
 
-    A language's rejection limit is the cross-entropy that a share ``usual`` of its texts stays below. It is found on
-    about ``limit_rows`` rows, a tenth of all at most, with models that did not learn from those; the final models do.
-    A language with too few such rows to tell that share has no limit. Rows without a language or text are left out.
+    A language's rejection limit is the cross-entropy that a share ``usual`` of its texts stays below. Every row counts
+    for it, judged by models that learned from the other half of the rows; copies of a text lie in one half. The final
+    models learn from both halves. A language with too few rows to tell that share has no limit. Rows without a language
+    or text are left out.
 
     About ``block_runs`` runs are in memory at once, or those around one character, if they are more.
     """
     labelled = labelled.select("lang", "text").filter("lang is not null and text is not null")
-    share = min(0.1, limit_rows / max(labelled.count(), 1))
-    kept_back = F.pmod(F.xxhash64("lang", "text"), F.lit(1_000_000)) < share * 1_000_000
-    others = saved(run_counts(labelled.filter(~kept_back)), "runs")
-    every = others.unionByName(run_counts(labelled.filter(kept_back))).groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    halves = [labelled.filter(F.pmod(F.xxhash64("lang", "text"), F.lit(2)) == k) for k in range(2)]
+    counts = [saved(run_counts(half), "runs") for half in halves]
+    every = counts[0].unionByName(counts[1]).groupBy("lang", "run").agg(F.sum("n").alias("n"))
     model = _models(saved(every, "runs"), block_runs)
-    judged = with_language(labelled.filter(kept_back), _models(others, block_runs)).filter("lang = lang_pred")
-    limits = judged.groupBy("lang").agg(F.percentile_approx("entropy", usual, 1000).alias("limit"), F.count(F.lit(1)).alias("n"))
+    judged = [with_language(half, _models(others, block_runs)).filter("lang = lang_pred").select("lang", "entropy")
+              for half, others in zip(halves, reversed(counts))]
+    limits = judged[0].unionByName(judged[1]).groupBy("lang").agg(
+        F.percentile_approx("entropy", usual, 10_000).alias("limit"), F.count(F.lit(1)).alias("n"))
     model.limits = dict(limits.filter(F.col("n") * (1 - usual) >= usual).select("lang", "limit").collect())
     return model
 
