@@ -388,11 +388,15 @@ def _column_targets(deletes):
     return valid_deletes(deletes, "column").select(*COLUMN_KEY).distinct()
 
 
+def latest_delete_columns(deletes: DataFrame) -> DataFrame:
+    """The columns named by ``latest`` requests, the only ones that :func:`delete_changes` looks into."""
+    return valid_deletes(deletes, "latest").select(*COLUMN_KEY).distinct()
+
+
 def _latest_targets(cells, deletes):
     """(column, version) of the newest stored version of each column named by a 'latest' request."""
-    wanted = valid_deletes(deletes, "latest").select(*COLUMN_KEY).distinct()
     return (
-        cells.join(wanted, on=list(COLUMN_KEY), how="left_semi")
+        cells.join(latest_delete_columns(deletes), on=list(COLUMN_KEY), how="left_semi")
         .groupBy(*COLUMN_KEY)
         .agg(F.max("version").alias("version"))
     )
@@ -495,10 +499,14 @@ def with_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
 _GUARD_KEY = ("check_row_key", "check_family", "check_qualifier")
 
 
+def guard_columns(checks: DataFrame) -> DataFrame:
+    """The guard columns named by the requests, the only ones that :func:`conditional_put_outcomes` looks into."""
+    return checks.select(*[F.col(g).alias(c) for g, c in zip(_GUARD_KEY, COLUMN_KEY)]).dropna().distinct()
+
+
 def _guard_values(cells: DataFrame, checks: DataFrame) -> DataFrame:
     """Latest stored value of every guard column named by the requests."""
-    guards = checks.select(*[F.col(g).alias(c) for g, c in zip(_GUARD_KEY, COLUMN_KEY)]).dropna().distinct()
-    return latest(cells.join(guards, on=list(COLUMN_KEY), how="left_semi")).select(
+    return latest(cells.join(guard_columns(checks), on=list(COLUMN_KEY), how="left_semi")).select(
         *[F.col(c).alias(g) for g, c in zip(_GUARD_KEY, COLUMN_KEY)],
         F.col("value").alias("guard_value"),
         F.col("version").alias("guard_version"),

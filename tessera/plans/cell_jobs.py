@@ -62,7 +62,8 @@ def put_changes_job(spark: SparkSession, cells_path: str, puts: DataFrame, root:
 def delete_changes_job(spark: SparkSession, cells_path: str, deletes: DataFrame, root: str, tag: str) -> int:
     """Commit a batch of deletes as changes to the table at ``cells_path``; ignored requests are reported."""
     return _commit_changes(spark, cells_path, root, tag, lambda: (
-        ops.delete_changes(read_cells(spark, cells_path), deletes), {"ignored_deletes": ops.ignored_deletes(deletes)}))
+        ops.delete_changes(read_cells(spark, cells_path, columns=ops.latest_delete_columns(deletes)), deletes),
+        {"ignored_deletes": ops.ignored_deletes(deletes)}))
 
 
 def compaction_job(spark: SparkSession, root: str, tag: str) -> DataFrame:
@@ -174,7 +175,8 @@ def _commit_conditional_puts(spark: SparkSession, cells_path: str, checks: DataF
     """
     def write(path: str, number: int) -> None:
         report = f"{path}/{REPORTS}/outcomes"
-        ops.conditional_put_outcomes(read_cells(spark, cells_path), checks).write.parquet(report)
+        guarded = read_cells(spark, cells_path, columns=ops.guard_columns(checks))
+        ops.conditional_put_outcomes(guarded, checks).write.parquet(report)
         outcomes = spark.read.schema("seq bigint, status string").parquet(report)
         write_changes(ops.as_put_changes(ops.applied_puts(checks, outcomes)), path, number)
 

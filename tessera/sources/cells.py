@@ -18,25 +18,36 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import CELL_COLUMNS, cell_schema, with_changes
+from tessera.operators.cells import CELL_COLUMNS, COLUMN_KEY, cell_schema, with_changes
 from tessera.sources import tables
 
 _STORE_ORDER = ("row_key", "family", "qualifier", "version")
 
 
-def read_cells(spark: SparkSession, path: str, version: int | None = None, value_type: str = "string") -> DataFrame:
-    """Open a stored cell table: a committed version (the latest by default), or a plain Parquet path."""
+def read_cells(spark: SparkSession, path: str, version: int | None = None, value_type: str = "string",
+               columns: DataFrame | None = None) -> DataFrame:
+    """Open a stored cell table: a committed version (the latest by default), or a plain Parquet path.
+
+    With ``columns`` (row_key, family, qualifier) only their cells are read and merged with the changes.
+    """
     schema = cell_schema(value_type)
+
+    def asked(found: DataFrame) -> DataFrame:
+        return found if columns is None else found.join(columns, on=list(COLUMN_KEY), how="left_semi")
+
     if not tables.is_versioned(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return asked(spark.read.schema(schema).parquet(path))
     whole, changes = tables.lineage(spark, path, version)
     cells = spark.read.schema(schema).parquet(whole) if whole else spark.createDataFrame([], schema)
     if not changes:
-        return cells
+        return asked(cells)
     # Commit numbers count within one folder of versions; later folders come after all commits of earlier ones.
     logs = [spark.read.schema(f"{schema}, deleted boolean, commit bigint").parquet(*paths)
             .withColumn("commit", F.col("commit") + (n << 40)) for n, paths in enumerate(changes)]
-    return with_changes(cells, reduce(DataFrame.unionByName, logs))
+    log = reduce(DataFrame.unionByName, logs)
+    if columns is not None:  # marks without a qualifier cover whole rows and families
+        log = asked(log).unionByName(log.where(F.col("qualifier").isNull()))
+    return with_changes(asked(cells), log)
 
 
 def store_order(cells: DataFrame) -> DataFrame:

@@ -66,6 +66,21 @@ def test_deletes_remove_only_cells_of_earlier_batches(spark):
     assert _rows(read_cells(spark, root)) == [("s", "f", "a", 5, "s")]
 
 
+def test_asked_columns_read_as_in_the_whole_table(spark):
+    stored, root = _scratch("stored"), _scratch("cells")
+    rows = [(r, f, q, v, f"{r}{q}{v}") for r in "rst" for f in "fg" for q in "ab" for v in (1, 2)]
+    spark.createDataFrame(rows, CELLS).write.parquet(stored)
+    deletes = [(1, "row", "s", None, None), (2, "family", "r", "g", None), (3, "latest", "t", "f", "a"), (4, "column", "t", "g", "b")]
+    cell_jobs.delete_changes_job(spark, stored, spark.createDataFrame(deletes, DELETES), root, "1")
+    puts = [(1, "s", "f", "a", 1, "back"), (2, "r", "f", "a", 2, "new"), (3, "u", "f", "a", 1, "first"), (4, "t", "f", "b", 3, "other")]
+    cell_jobs.put_changes_job(spark, root, spark.createDataFrame(puts, PUTS), root, "2")
+    asked = [(r, f, q) for r in "rstu" for f, q in (("f", "a"), ("g", "b"))]
+    columns = spark.createDataFrame(asked, "row_key string, family string, qualifier string")
+    for path in (stored, root):
+        want = [r for r in _rows(read_cells(spark, path)) if r[:3] in asked]
+        assert want and _rows(read_cells(spark, path, columns=columns)) == want
+
+
 def test_changes_on_a_table_elsewhere_keep_to_the_version_they_saw(spark):
     first, second = _scratch("first"), _scratch("second")
     put = lambda q: spark.createDataFrame([(1, "r", "f", q, 1, q)], PUTS)
