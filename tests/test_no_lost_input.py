@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import CELLS, CHECKS
 from tessera.operators import cells as ops
@@ -52,6 +53,24 @@ def test_a_file_named_for_a_distant_hour_costs_no_other_line(spark):
     assert sorted((r["file_hour"].year, r["file_hour"].day, r["n_records"]) for r in rows) == [(2026, 2, 1), (2026, 3, 1), (2099, 1, 1)]
 
 
+def test_a_stream_remembers_lines_without_their_text(spark):
+    base = _scratch("stream")
+    source, result, checkpoint = (os.path.join(base, n) for n in ("source", "result", "checkpoint"))
+    os.makedirs(source)
+    name, hour = "pagecounts-20261102-030000.a.gz", datetime(2026, 11, 2, 3)  # a made-up log file
+    digits = F.concat(*(F.sha2(F.concat("id", F.lit(f"-{n}")).cast("string"), 512) for n in range(4)))
+    for n in range(2):  # the second delivery repeats the first and adds as many lines
+        spark.range((n + 1) * 3000).select(
+            F.lit(name).alias("file_name"), F.col("id").alias("line_no"), F.lit(hour).cast("timestamp_ntz").alias("file_hour"),
+            F.lit(datetime(2026, 11, 2, 4 + n)).cast("timestamp_ntz").alias("received_at"),
+            F.concat(F.lit("en "), digits, F.lit(" 2 100")).alias("line"),
+        ).coalesce(1).write.parquet(os.path.join(source, f"arrival-{n}"))
+        hourly_page_totals_stream(parquet_stream(spark, os.path.join(source, "*"), LOG), result, checkpoint)
+    assert read_hourly_totals(spark, result).agg(F.sum("n_records"), F.sum("visits")).first()[:] == (6000, 12000)
+    kept = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(checkpoint) for f in files)
+    assert kept < 6000 * 512 // 10  # the lines hold 512 random digits each
+
+
 def test_a_second_batch_of_puts_is_applied_and_a_repeated_one_is_not(spark):
     start, root = _scratch("start"), _scratch("cells")
     spark.createDataFrame([("r", "f", "a", 1, "stored")], CELLS).write.parquet(start)
