@@ -9,13 +9,16 @@ around those documents.
 
 from __future__ import annotations
 
-import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,16 +28,15 @@ from pyspark.sql import types as T
 from tessera.llm.words import slices
 
 #: Characters of Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LONG_SPACE = re.compile(f"[{_SPACE}][{_SPACE}](?:[{_SPACE}]|$)")
-
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = rf"[{_SPACE}][{_SPACE}]([{_SPACE}]|\z)"
 
 #: How a byte-level tokenizer cuts text into words, and the characters that stand for the bytes of a word:
 #: printable Latin-1 characters for themselves, the other bytes from U+0100 on.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_AS_CHARACTER = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
-_AFTER_SPACE = chr(_AS_CHARACTER[0x20])
+_OTHERS = [b for b in range(256) if b not in _PRINTED]
+_CHARACTERS = "".join(chr(b if b in _PRINTED else 256 + _OTHERS.index(b)) for b in range(256))
 
 
 class _Known(dict):
@@ -62,8 +64,8 @@ class Encoder:
     """Encodes texts with a tokenizer file, reusing the ids of words already seen.
 
     A byte-level tokenizer always cuts a text before a space or line end that follows a character of another
-    kind, or that is the last of a run of white space. So a text without longer runs can be cut before each of
-    them, and the pieces looked up one by one. Other texts and other tokenizers are encoded whole.
+    kind, or that is the last of a run of white space. So texts without longer runs can be cut before each of
+    them, and every different piece looked up once. Other texts and other tokenizers are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -76,29 +78,46 @@ class Encoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.words = _Known(self._word, 300_000)
-        self.pieces = _Known(self._later_piece, 300_000)
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            characters = word
-        else:
-            characters = word.encode().decode("latin-1").translate(_AS_CHARACTER)
+        characters, _ = charmap_decode(word.encode(), "strict", _CHARACTERS)
         return array("i", [t.id for t in self.model.tokenize(characters)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, _WORDS.findall(piece)))
-
-    def _later_piece(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha():  # one word, and most pieces are
-            return array("i", [t.id for t in self.model.tokenize(_AFTER_SPACE + piece)]).tobytes()
-        return self._piece(piece if piece[:1] == "\n" else f" {piece}")
-
-    def __call__(self, text: str) -> np.ndarray:
-        """The ids of a text, the same as encoding it whole."""
-        if not self.by_piece or any(t in text for t in self.added) or _LONG_SPACE.search(text):
-            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-        first, *later = text.replace("\n", " \n").split(" ")
-        return np.frombuffer(self._piece(first) + b"".join(map(self.pieces.__getitem__, later)), np.int32)
+        """The ids of a piece that follows a space, or of one that begins with a line end."""
+        line_end = piece[:1] == "\n"
+        text = piece[1:] if line_end else f" {piece}"
+        word = text.rstrip(punctuation)
+        if word[word[:1] == " ":].isalpha():  # one word and its punctuation, as most pieces are
+            ids = self.words[word]
+            if len(word) < len(text):
+                ids += self.words[text[len(word):]]
+        else:
+            ids = b"".join(map(self.words.__getitem__, _WORDS.findall(text)))
+        return self.words["\n"] + ids if line_end else ids
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, the same as encoding it whole."""
+        if not self.by_piece:
+            return [self._whole(text) for text in texts.to_pylist()]
+        whole = pc.match_substring_regex(texts, _LONG_SPACE)
+        for token in self.added:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        # A line end in front of each text makes its first piece one like the others; its ids are left out below.
+        spaced = pc.replace_substring(pc.if_else(whole, "", texts), "\n", " \n")
+        pieces = pc.split_pattern(pc.binary_join_element_wise("\n", spaced, ""), " ")
+        different = pieces.flatten().dictionary_encode()
+        known = [self._piece(piece) for piece in different.dictionary.to_numpy(zero_copy_only=False)]
+        _, ends, ids = pa.array(known, pa.large_binary()).take(different.indices).buffers()
+        ids, ends = np.frombuffer(ids, np.int32), np.frombuffer(ends, np.int64)[pieces.offsets.to_numpy()] // 4
+        skipped = len(self.words["\n"]) // 4
+        found = [ids[a + skipped:b] for a, b in pairwise(ends)]
+        for n in np.flatnonzero(whole):
+            found[n] = self._whole(texts[n].as_py())
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -123,8 +142,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, id_col: str
         encoder, part, place = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch.column(1).fill_null("")
-            for a, b in slices(texts, 1 << 20):
-                ids = [np.append(encoder(text), np.int32(end_id)) for text in texts[a:b].to_pylist()]
+            for a, b in slices(texts, 8 << 20):
+                ids = [np.append(x, np.int32(end_id)) for x in encoder(texts[a:b])]
                 ends = np.cumsum([len(x) for x in ids])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[a:b], pa.array(np.full(b - a, part, np.int32)),
